@@ -32,7 +32,7 @@ def string_hash31(key: Column | str) -> Column:
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:
     """Bucket number in ``[0, buckets)``: the hash masked to 31 bits, modulo ``buckets``."""
-    return (F.bitwise_and(string_hash31(key), F.lit(_MASK_31)) % buckets).cast("int")
+    return (string_hash31(key).bitwiseAND(F.lit(_MASK_31)) % buckets).cast("int")
 
 
 def utf16_sort_key(key: Column | str) -> Column:
