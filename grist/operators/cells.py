@@ -13,7 +13,7 @@ copies) are table-to-table transforms that produce a new store.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -135,31 +135,6 @@ def copy_column(
     return keep.unionByName(copies)
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one coordinate's versions and ordered mutations (puts and deletes)."""
-    versions: dict[int, object] = {}
-    base = pdf[pdf["_kind"] == 0]
-    for ts, value in zip(base["ts"].tolist(), base["value"].tolist()):
-        versions[int(ts)] = value
-    muts = pdf[pdf["_kind"] == 1].sort_values(["batch_id", "mutation_id"], kind="mergesort")
-    for op, ts, value in zip(muts["op"].tolist(), muts["ts"].tolist(), muts["value"].tolist()):
-        if op == "put":
-            versions[int(ts)] = value
-        elif op == "delete" and versions:
-            del versions[max(versions)]
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        {
-            "table_name": first["table_name"],
-            "row_key": first["row_key"],
-            "family": first["family"],
-            "qualifier": first["qualifier"],
-            "ts": pd.Series(list(versions.keys()), dtype="int64"),
-            "value": pd.Series(list(versions.values()), dtype="object"),
-        }
-    )
-
-
 def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Apply puts and deletes in (batch_id, mutation_id) order and return the new store.
 
@@ -188,7 +163,33 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"),
     )
     staged = base.unionByName(muts.withColumn("_kind", F.lit(1)))
-    replayed = staged.groupBy(*COORDINATE).applyInPandas(_replay, CELL_SCHEMA)
+
+    # Defined here so that it is shipped to the workers by value.
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Replay one coordinate's versions and ordered mutations (puts and deletes)."""
+        versions: dict[int, object] = {}
+        base = pdf[pdf["_kind"] == 0]
+        for ts, value in zip(base["ts"].tolist(), base["value"].tolist()):
+            versions[int(ts)] = value
+        muts = pdf[pdf["_kind"] == 1].sort_values(["batch_id", "mutation_id"], kind="mergesort")
+        for op, ts, value in zip(muts["op"].tolist(), muts["ts"].tolist(), muts["value"].tolist()):
+            if op == "put":
+                versions[int(ts)] = value
+            elif op == "delete" and versions:
+                del versions[max(versions)]
+        first = pdf.iloc[0]
+        return pd.DataFrame(
+            {
+                "table_name": first["table_name"],
+                "row_key": first["row_key"],
+                "family": first["family"],
+                "qualifier": first["qualifier"],
+                "ts": pd.Series(list(versions.keys()), dtype="int64"),
+                "value": pd.Series(list(versions.values()), dtype="object"),
+            }
+        )
+
+    replayed = staged.groupBy(*COORDINATE).applyInPandas(replay, CELL_SCHEMA)
     return untouched.unionByName(replayed)
 
 
@@ -250,8 +251,3 @@ def table_summary(cells: DataFrame) -> DataFrame:
         F.sum("_v").cast("bigint").alias("versions"),
         F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
-
-
-def cells_from_rows(rows: Iterable[tuple], spark) -> DataFrame:
-    """Small helper for building a store from Python tuples (tests, examples)."""
-    return spark.createDataFrame(list(rows), CELL_SCHEMA)
