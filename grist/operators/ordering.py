@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grist.operators.joins import broadcast_if_bounded
+from grist.session import cut_lineage
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -40,7 +41,8 @@ def with_positions(
 
     ``group`` columns lead the sort, so each group's rows are contiguous.
     The sorted, numbered data is checkpointed to the session's checkpoint
-    folder once; positions are then offsets from a table with one row per
+    folder once (when one is configured; otherwise the deterministic sort is
+    recomputed); positions are then offsets from a table with one row per
     (partition, group), which is broadcast after a size check.
     """
     keys = [F.col(g) for g in group] + [F.col(c) if isinstance(c, str) else c for c in order]
@@ -49,7 +51,7 @@ def with_positions(
     numbered = numbered.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
-    numbered = numbered.checkpoint(eager=True)
+    numbered = cut_lineage(numbered)
 
     counts = numbered.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffle
 # partitions, splitting skewed ones), UTC wall clock, and no web UI.
@@ -36,23 +37,61 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, creating a private one only for local sessions.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; a local
+    session without one (a test, a laptop run) gets a fresh folder of its own.
+    """
+    if has_checkpoint_dir(spark):
+        return checkpoint_root(spark)
+    if not spark.sparkContext.master.startswith("local"):
+        return checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grist-checkpoints-"))
+    return checkpoint_root(spark)
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder when one is configured.
+
+    Later stages then read the written data instead of recomputing it, and
+    lost executors cost a re-read, not a recomputation. Without a checkpoint
+    folder (possible only on a cluster that names none) the plan is returned
+    as is; callers only rely on it being deterministic, which every caller in
+    this library is.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark) or spark.sparkContext.master.startswith("local"):
+        ensure_checkpoint_dir(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs keep streaming progress, lineage cuts and staged outputs below it.
-    It must be a shared file system path on a cluster; callers set it when
-    the cluster does not.
+    Jobs keep streaming progress, lineage cuts and staged outputs below it,
+    so the setting must stay the same across restarts of a job. It must be a
+    shared file system path on a cluster; callers set it when the cluster
+    does not.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with --conf spark.checkpoint.dir=...)"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a shared folder "
+        "(for example with --conf spark.checkpoint.dir=...)"
+    )
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
