@@ -168,13 +168,12 @@ def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.groupBy("url").agg(F.count_if("_ok").alias("views")).where(F.col("views") > 0)
 
 
-def top_urls_per_province(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_urls(judged: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most viewed urls of each province, ties by url in byte order.
 
     The rank filter becomes a per-partition group limit before the shuffle,
     so a large province sends only its local top rows to the final ranking.
     """
-    judged = judge_lines(_log(spark, data_dir, "line"))
     pairs = judged.select("province_id", field("_f", URL_AT).alias("url"), _valid().alias("_ok"))
     counts = (
         pairs.groupBy("province_id", "url")
@@ -186,6 +185,11 @@ def top_urls_per_province(spark: SparkSession, data_dir: str, top: int = 10) ->
     return ranked.select("province_id", "rank", "url", "views")
 
 
+def top_urls_per_province(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten most viewed urls in each province: ``province_id, rank, url, views``."""
+    return top_urls(judge_lines(_log(spark, data_dir, "line")), top)
+
+
 def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines arrived, valid and rejected."""
     judged = judge_lines(_log(spark, data_dir, "file_name", "line"))
