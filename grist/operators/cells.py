@@ -135,15 +135,18 @@ def copy_column(
     return keep.unionByName(copies)
 
 
-def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Apply puts and deletes in (batch_id, mutation_id) order and return the new store.
 
     A put writes version (coordinate, ts or arrived_ms) with its value; a
     delete removes the newest version present at that moment. Coordinates
-    without mutations pass through untouched. Touched coordinates are
-    replayed in order per coordinate with ``applyInPandas``; the replay is
-    sequential by nature, since which version a delete removes depends on
-    the puts before it.
+    without mutations pass through untouched (an anti join, no Python).
+    Touched coordinates are hash-partitioned by coordinate and sorted, so
+    each task replays its coordinates one after another in a single ordered
+    pass (``mapInPandas``); the replay is sequential by nature, since which
+    version a delete removes depends on the puts before it. A max-heap keeps
+    each delete at logarithmic cost even for a coordinate with very many
+    versions.
     """
     muts = mutations.select(
         *COORDINATE,
@@ -163,33 +166,58 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"),
     )
     staged = base.unionByName(muts.withColumn("_kind", F.lit(1)))
+    n = num_partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = staged.repartition(n, *COORDINATE).sortWithinPartitions(
+        *COORDINATE, "_kind", "batch_id", "mutation_id"
+    )
 
     # Defined here so that it is shipped to the workers by value.
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Replay one coordinate's versions and ordered mutations (puts and deletes)."""
-        versions: dict[int, object] = {}
-        base = pdf[pdf["_kind"] == 0]
-        for ts, value in zip(base["ts"].tolist(), base["value"].tolist()):
-            versions[int(ts)] = value
-        muts = pdf[pdf["_kind"] == 1].sort_values(["batch_id", "mutation_id"], kind="mergesort")
-        for op, ts, value in zip(muts["op"].tolist(), muts["ts"].tolist(), muts["value"].tolist()):
-            if op == "put":
-                versions[int(ts)] = value
-            elif op == "delete" and versions:
-                del versions[max(versions)]
-        first = pdf.iloc[0]
-        return pd.DataFrame(
-            {
-                "table_name": first["table_name"],
-                "row_key": first["row_key"],
-                "family": first["family"],
-                "qualifier": first["qualifier"],
-                "ts": pd.Series(list(versions.keys()), dtype="int64"),
-                "value": pd.Series(list(versions.values()), dtype="object"),
-            }
-        )
-
-    replayed = staged.groupBy(*COORDINATE).applyInPandas(replay, CELL_SCHEMA)
+    def replay(batches):
+        import heapq
+
+        out = {c: [] for c in CELL_COLUMNS}
+
+        def flush(key, versions):
+            for ts, value in versions.items():
+                out["table_name"].append(key[0])
+                out["row_key"].append(key[1])
+                out["family"].append(key[2])
+                out["qualifier"].append(key[3])
+                out["ts"].append(ts)
+                out["value"].append(value)
+
+        def emit():
+            frame = pd.DataFrame(
+                {c: pd.Series(v, dtype="int64" if c == "ts" else "object") for c, v in out.items()}
+            )
+            for v in out.values():
+                v.clear()
+            return frame
+
+        key, versions, heap = None, {}, []
+        for pdf in batches:
+            columns = [pdf[c].tolist() for c in (*COORDINATE, "ts", "value", "op", "_kind")]
+            for t, r, f, q, ts, value, op, kind in zip(*columns):
+                if (t, r, f, q) != key:
+                    if key is not None:
+                        flush(key, versions)
+                    key, versions, heap = (t, r, f, q), {}, []
+                if kind == 0 or op == "put":
+                    if ts not in versions:
+                        heapq.heappush(heap, -ts)
+                    versions[ts] = value
+                elif op == "delete":
+                    while heap and -heap[0] not in versions:
+                        heapq.heappop(heap)
+                    if heap:
+                        del versions[-heapq.heappop(heap)]
+            if len(out["ts"]) >= 50_000:
+                yield emit()
+        if key is not None:
+            flush(key, versions)
+        yield emit()
+
+    replayed = ordered.mapInPandas(replay, CELL_SCHEMA)
     return untouched.unionByName(replayed)
 
 

@@ -15,6 +15,21 @@ def with_fields(df: DataFrame, sep: str, line: str = "line", out: str = "fields"
     return df.withColumn(out, split_fields(line, sep))
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds (null counts as false).
+
+    Unlike ``where``, this is not pushed below the projection that computed
+    the condition's inputs. Spark moves an ordinary filter next to the scan
+    by inlining the columns it reads, so a filter on split fields would
+    split every line again for each field it touches (filters get no common
+    subexpression elimination). Emitting each row zero or one times with
+    ``explode`` keeps the condition where it is written, over columns that
+    were computed once.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", keep).drop("_keep")
+
+
 def field(fields: Column | str, index: int) -> Column:
     """Field ``index`` (0-based), or null when the record is shorter."""
     fields = F.col(fields) if isinstance(fields, str) else fields

@@ -21,7 +21,7 @@ from grist.functions.hashing import hash_bucket, utf16_sort_key
 from grist.functions.text import parse_int32, split_fields
 from grist.operators.aggregates import sorted_values
 from grist.operators.ordering import with_positions
-from grist.operators.records import field, require
+from grist.operators.records import field, keep_rows, require
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
 
@@ -37,12 +37,13 @@ def parse_pairs(lines: DataFrame, strict: bool) -> DataFrame:
     With ``strict`` a bad value fails the job; otherwise such lines get a
     null value and the ``bad`` flag so callers can drop and count them.
     """
-    f = split_fields("line", SEP)
-    two = lines.withColumn("_f", f).where(F.size("_f") == 2)
+    split = lines.withColumn("_f", split_fields("line", SEP))
+    two = keep_rows(split, F.size("_f") == 2)
     key = field("_f", 0)
     value = parse_int32(field("_f", 1))
     if strict:
-        value = require(value.isNotNull(), value, "pair with a non-integer value")
+        usable = (F.size("_f") != 2) | value.isNotNull()
+        value = require(usable, value, "pair with a non-integer value")
     return two.select(
         key.alias("key"), value.alias("value"), value.isNull().alias("bad")
     )
@@ -50,7 +51,7 @@ def parse_pairs(lines: DataFrame, strict: bool) -> DataFrame:
 
 def kept_pairs(lines: DataFrame) -> DataFrame:
     """Lenient parse with the unusable lines removed: ``key, value``."""
-    return parse_pairs(lines, strict=False).where(~F.col("bad")).select("key", "value")
+    return keep_rows(parse_pairs(lines, strict=False), ~F.col("bad")).select("key", "value")
 
 
 def bucketed_order(pairs: DataFrame, buckets: int = BUCKETS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grist.functions.text import is_blank, parse_int32, split_fields
 from grist.functions.timeparse import parse_event_time
 from grist.operators.aggregates import approx_heavy_hitters, hll_distinct
-from grist.operators.records import field, first_failure
+from grist.operators.records import field, first_failure, keep_rows
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def log_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines exactly as read, with file and reason, for later inspection."""
     judged = judge_lines(_log(spark, data_dir, "line_id", "file_name", "line"))
-    return judged.where(~_valid()).select("line_id", "file_name", "line", "reason")
+    return keep_rows(judged, ~_valid()).select("line_id", "file_name", "line", "reason")
 
 
 def log_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def typed_lines(judged: DataFrame) -> DataFrame:
     """Valid judged lines as typed rows of the page-view table."""
     f = F.col("_f")
     event_time = parse_event_time(field(f, EVENT_TIME_AT))
-    return judged.where(_valid()).select(
+    return keep_rows(judged, _valid()).select(
         "line_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         field(f, URL_AT).alias("url"),
@@ -204,9 +204,7 @@ def _visitor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines with a non-blank guid: ``province_id, guid``."""
     judged = judge_lines(_log(spark, data_dir, "line"))
     guid = field("_f", GUID_AT)
-    return judged.select(
-        "province_id", F.when(_valid() & ~is_blank(guid), guid).alias("guid")
-    )
+    return keep_rows(judged, _valid() & ~is_blank(guid)).select("province_id", guid.alias("guid"))
 
 
 def distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +217,7 @@ def distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFra
     lines = _visitor_lines(spark, data_dir)
     per_guid = lines.groupBy("province_id", "guid").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_guid.where(F.col("guid").isNotNull())
-        .groupBy("province_id")
+        per_guid.groupBy("province_id")
         .agg(F.count(F.lit(1)).alias("visitors"), F.sum("_n").cast("bigint").alias("views"))
     )
 
@@ -228,11 +225,8 @@ def distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFra
 def approx_distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct guids per province from mergeable HyperLogLog sketches."""
     lines = _visitor_lines(spark, data_dir)
-    return (
-        lines.groupBy("province_id")
-        .agg(hll_distinct("guid").alias("visitors_estimate"), F.count("guid").alias("_n"))
-        .where(F.col("_n") > 0)
-        .select("province_id", F.col("visitors_estimate").cast("bigint").alias("visitors_estimate"))
+    return lines.groupBy("province_id").agg(
+        hll_distinct("guid").cast("bigint").alias("visitors_estimate")
     )
 
 
@@ -243,13 +237,13 @@ def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.0045) -
     number of valid lines comes from the same aggregate.
     """
     judged = judge_lines(_log(spark, data_dir, "line"))
-    urls = judged.where(_valid()).select(field("_f", URL_AT).alias("url"))
+    urls = keep_rows(judged, _valid()).select(field("_f", URL_AT).alias("url"))
     return approx_heavy_hitters(urls, "url", share, out_item="url", out_count="views_estimate")
 
 
 def visitor_view_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of lines per visitor, per province."""
-    lines = _visitor_lines(spark, data_dir).where(F.col("guid").isNotNull())
+    lines = _visitor_lines(spark, data_dir)
     per_guid = lines.groupBy("province_id", "guid").agg(F.count(F.lit(1)).alias("_n"))
     pct = F.percentile_approx("_n", [0.5, 0.9, 0.99], accuracy)
     return per_guid.groupBy("province_id").agg(pct.alias("_p")).select(

@@ -47,6 +47,12 @@ def test_strict_sort_fails(spark, bad):
         parsed.collect()
 
 
+def test_strict_sort_ignores_lines_that_are_not_pairs(spark):
+    lines = ["a,1", "b,2,3", "x", "", "c,d,e,f", "b,5"]
+    out = pairs.bucketed_order(pairs.parse_pairs(_lines(spark, lines), strict=True).select("key", "value"))
+    assert sorted((r.key, r.value) for r in out.collect()) == [("a", 1), ("b", 5)]
+
+
 def test_groups(spark):
     lines = ["a,1", "a,4", "b,3", "b,1", "a,2", "c,1", "a,4"]
     got = {r.key: (r.key_values, r.n) for r in sorted_values(pairs.kept_pairs(_lines(spark, lines)), "key", "value", out="key_values").collect()}
