@@ -109,6 +109,18 @@ def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     return untouched.unionByName(kept.select(*CELL_COLUMNS))
 
 
+def retain_versions(cells: DataFrame, keep: int) -> DataFrame:
+    """Only the newest ``keep`` versions of every coordinate.
+
+    The rank filter runs as a group limit on each task before the shuffle,
+    so a coordinate with very many versions sends at most ``keep`` rows per
+    task to the final ranking.
+    """
+    newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
+    ranked = cells.withColumn("_r", F.row_number().over(newest_first))
+    return ranked.where(F.col("_r") <= keep).select(*CELL_COLUMNS)
+
+
 def delete_all_versions(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Remove every version of each coordinate named by at least one delete."""
     return cells.join(deletes.select(*COORDINATE).distinct(), COORDINATE, "left_anti")

@@ -28,6 +28,7 @@ FAMILY = "info"
 RANGE_START = "20260305"
 RANGE_STOP = "20260308"
 AS_OF_MS = 1772928000000  # 2026-03-08 00:00 UTC
+RETAIN_VERSIONS = 3
 COPY_SOURCE = "student_info"
 COPY_TARGET = "student_names"
 COPY_FAMILY = "info"
@@ -120,6 +121,11 @@ def cell_mutations_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.apply_mutations(_cells(spark, data_dir), _mutations(spark, data_dir))
 
 
+def cell_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store keeping only the newest ``RETAIN_VERSIONS`` versions of every cell."""
+    return ops.retain_versions(_cells(spark, data_dir), RETAIN_VERSIONS)
+
+
 def cell_copy_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the target table after copying ``info:name`` into it."""
     cells = _cells(spark, data_dir)
@@ -219,3 +225,10 @@ WITH src AS (
 SELECT * FROM tgt ANTI JOIN src USING (row_key, family, qualifier, ts)
 UNION ALL SELECT * FROM src
 """
+
+CELL_RETAIN_VERSIONS_SQL = f"""
+SELECT table_name, row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC) AS r
+  FROM cells
+) WHERE r <= {RETAIN_VERSIONS}
+"""

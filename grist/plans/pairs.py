@@ -78,8 +78,8 @@ def secondary_sort_pairs_lenient(spark: SparkSession, data_dir: str) -> DataFram
     return bucketed_order(kept_pairs(_pairs(spark, data_dir)))
 
 
-def dropped_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-field lines dropped by the lenient sort: ``reason, n``."""
+def secondary_sort_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-field lines the lenient sort drops for a non-integer value: ``reason, n``."""
     parsed = parse_pairs(_pairs(spark, data_dir), strict=False)
     return parsed.agg(F.count_if("bad").alias("n")).select(F.lit(BAD_VALUE).alias("reason"), "n")
 
@@ -128,3 +128,8 @@ SELECT key, count(*) AS n, min(value) AS min_value, max(value) AS max_value FROM
 PAIR_SORTED_GROUPS_SQL = _KEPT_SQL + """
 SELECT key, list_sort(list(value)) AS key_values, count(*) AS n FROM kept GROUP BY key
 """
+
+SECONDARY_SORT_DROPPED_LINES_SQL = f"""
+WITH s AS (SELECT {q.split_fields('line', "','")} AS f FROM pair_lines)
+SELECT '{BAD_VALUE}' AS reason, count(*) FILTER (WHERE len(f) = 2 AND {q.parse_int('f[2]')} IS NULL) AS n FROM s
+"""

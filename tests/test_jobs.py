@@ -77,7 +77,7 @@ def test_order_join_job_reads_a_folder_and_fails_on_bad_ids(spark, scratch):
 def test_secondary_sort_job_writes_ordered_buckets(spark, sf001, scratch):
     out = os.path.join(scratch, "sorted")
     dropped = jobs.secondary_sort_lenient_job(spark, f"{sf001}/pair_lines.parquet", out)
-    assert dropped == pairs.dropped_pair_count(spark, sf001).first().n
+    assert dropped == pairs.secondary_sort_dropped_lines(spark, sf001).first().n
     expected = pairs.secondary_sort_pairs_lenient(spark, sf001)
     for b in (0, 1):
         want = [f"{r.key}\t{r.value}" for r in expected.where(f"bucket = {b}").orderBy("position").collect()]
