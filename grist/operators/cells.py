@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grist.operators.joins import broadcast_if_bounded
+
 COORDINATE = ["table_name", "row_key", "family", "qualifier"]
 VERSION = COORDINATE + ["ts"]
 CELL_COLUMNS = VERSION + ["value"]
@@ -76,39 +78,33 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
     ``puts`` has the cell columns plus ``batch_id`` and ``mutation_id``;
     among several puts of one version the last in (batch_id, mutation_id)
-    order wins. Store and puts are unioned and each version keeps its
-    highest-priority row in one aggregation, with no join.
+    order wins. Only the puts are shuffled (to pick the last one per
+    version); the store is filtered against the written versions with an
+    anti join that broadcasts them when their number is within the bound,
+    so a small batch never reshuffles a large store.
     """
-    store = cells.select(
-        *VERSION,
-        F.struct(F.lit(0).alias("p"), F.lit(0).alias("b"), F.lit(0).cast("bigint").alias("m"), "value").alias("_w"),
-    )
-    incoming = puts.select(
-        *VERSION,
-        F.struct(
-            F.lit(1).alias("p"), F.col("batch_id").alias("b"), F.col("mutation_id").alias("m"), "value"
-        ).alias("_w"),
-    )
-    merged = store.unionByName(incoming).groupBy(*VERSION).agg(F.max("_w").alias("_w"))
-    return merged.select(*VERSION, F.col("_w.value").alias("value"))
-
+    last = puts.groupBy(*VERSION).agg(
+        F.max(F.struct("batch_id", "mutation_id", "value")).alias("_w")
+    ).select(*VERSION, F.col("_w.value").alias("value"))
+    kept = cells.join(broadcast_if_bounded(last.select(*VERSION)), VERSION, "left_anti")
+    return kept.unionByName(last)
 
 def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete removes the newest remaining version of its coordinate.
 
     ``k`` deletes of one coordinate remove its ``k`` newest versions; a
     coordinate with no versions left ignores further deletes. Only
-    coordinates named by a delete are ranked; the rest pass through a
-    semi/anti split without sorting.
+    coordinates named by a delete are ranked; the rest of the store passes
+    through an anti join against the (size-checked, broadcast) delete counts
+    without being shuffled.
     """
-    counts = deletes.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k"))
+    counts = broadcast_if_bounded(deletes.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k")))
     untouched = cells.join(counts.select(*COORDINATE), COORDINATE, "left_anti")
     touched = cells.join(counts, COORDINATE, "inner")
     newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
     kept = touched.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") > F.col("_k"))
     return untouched.unionByName(kept.select(*CELL_COLUMNS))
 
-
 def retain_versions(cells: DataFrame, keep: int) -> DataFrame:
     """Only the newest ``keep`` versions of every coordinate.
 
@@ -123,8 +119,8 @@ def retain_versions(cells: DataFrame, keep: int) -> DataFrame:
 
 def delete_all_versions(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Remove every version of each coordinate named by at least one delete."""
-    return cells.join(deletes.select(*COORDINATE).distinct(), COORDINATE, "left_anti")
-
+    named = broadcast_if_bounded(deletes.select(*COORDINATE).distinct())
+    return cells.join(named, COORDINATE, "left_anti")
 
 def copy_column(
     source: DataFrame,
@@ -168,7 +164,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         "batch_id",
         "mutation_id",
     )
-    touched_keys = muts.select(*COORDINATE).distinct()
+    touched_keys = broadcast_if_bounded(muts.select(*COORDINATE).distinct())
     untouched = cells.join(touched_keys, COORDINATE, "left_anti").select(*CELL_COLUMNS)
     base = cells.join(touched_keys, COORDINATE, "left_semi").select(
         *CELL_COLUMNS,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from grist.functions.text import is_blank, parse_int32, split_fields
 from grist.functions.timeparse import parse_event_time
 from grist.operators.aggregates import approx_heavy_hitters, hll_distinct
+from grist.operators.joins import broadcast_if_bounded
 from grist.operators.records import field, first_failure, keep_rows
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
@@ -254,10 +255,25 @@ def visitor_view_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line texts delivered two or more times, with copies, first line id and files."""
-    log = _log(spark, data_dir, "line_id", "file_name", "line").where(F.col("line") != "")
-    per_file = log.groupBy("line", "file_name").agg(
+def repeated_line_texts(log: DataFrame) -> DataFrame:
+    """Line texts occurring in two or more rows: ``line, copies, first_line_id, files``.
+
+    Exact, in two steps so that full texts cross the network only for lines
+    that may repeat. First only a 64-bit hash and the length of each line are
+    shuffled to find candidate keys (equal texts always share them). Then the
+    rows with a candidate key - kept by a semi join that broadcasts the
+    candidates after a size check, so the log itself is not shuffled - are
+    grouped by their exact text, which also discards hash collisions.
+    """
+    keyed = log.withColumn("_h", F.xxhash64("line")).withColumn("_len", F.length("line"))
+    candidates = (
+        keyed.groupBy("_h", "_len")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") >= 2)
+        .select("_h", "_len")
+    )
+    repeated = keyed.join(broadcast_if_bounded(candidates), ["_h", "_len"], "left_semi")
+    per_file = repeated.groupBy("line", "file_name").agg(
         F.count(F.lit(1)).alias("_c"), F.min("line_id").alias("_first")
     )
     return (
@@ -271,6 +287,12 @@ def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line texts delivered two or more times, with copies, first line id and files."""
+    log = _log(spark, data_dir, "line_id", "file_name", "line").where(F.col("line") != "")
+    return repeated_line_texts(log)
+
+
 def province_city_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per province and city (city null when absent or not an integer)."""
     judged = judge_lines(_log(spark, data_dir, "line"))
