@@ -17,7 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grist.operators.records import keep_rows
 from grist.plans.weblog import judge_lines, typed_lines
+from grist.session import cut_lineage
 from grist.streaming.common import job_folder, list_committed
 
 RUN_PREFIX = "run="
@@ -56,15 +58,15 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
         new = new.where(after)
     if until is not None:
         new = new.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
-    high = new.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    judged = cut_lineage(judge_lines(new))
+    high = judged.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
     if high["n"] == 0:
         return 0
     tag = f"{number:06d}-{uuid.uuid4().hex[:8]}"
     data = os.path.join(table, "data", tag)
     quarantine = os.path.join(table, "quarantine", tag)
-    judged = judge_lines(new)
     typed_lines(judged).write.mode("errorifexists").partitionBy("event_date").parquet(data)
-    judged.where(F.col("reason").isNotNull()).select(
+    keep_rows(judged, F.col("reason").isNotNull()).select(
         "line_id", "file_name", "received_at", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
     record = spark.createDataFrame(
@@ -96,8 +98,8 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
 
-def log_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``access_log`` in daily arrival slices, one run per received day; return the table.
+def log_ingest_incremental(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+    """Load ``access_log`` in ``runs`` arrival slices (by received day); return the table.
 
     Calling it again resumes from the last committed mark and loads only
     lines that arrived since.
@@ -109,7 +111,8 @@ def log_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         r["d"]
         for r in log.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
     ]
-    for day in days:
+    step = max(1, len(days) // runs)
+    for day in days[step - 1 :: step][: runs - 1]:
         ingest_run(spark, log, table, until=f"{day} 23:59:59.999999")
     ingest_run(spark, log, table)
     return read_loaded(spark, table)
