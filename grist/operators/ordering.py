@@ -23,11 +23,25 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def sort_in_ranges(
-    df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column | str],
+    num_partitions: int | None = None,
+    split_ties: bool = True,
 ) -> DataFrame:
-    """Range-partition on ``order`` and sort each partition, giving a total order."""
+    """Range-partition on ``order`` and sort each partition, giving a total order.
+
+    With ``split_ties`` a row id taken before the shuffle is appended to the
+    range key, so even a single value repeated across a large share of the
+    rows is spread over several tasks; rows equal in ``order`` may then come
+    out in any order among themselves.
+    """
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
+    keys = list(order)
+    if split_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        keys.append(F.col("_tie"))
+    ranged = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
+    return ranged.drop("_tie") if split_ties else ranged
 
 
 def with_positions(
