@@ -2,8 +2,11 @@
 
 Output files of the secondary sort are chosen by ``h = 31*h + unit`` folded
 over the key's UTF-16 code units in 32-bit arithmetic, masked to 31 bits and
-taken modulo the file count. Spark's own ``hash`` is Murmur3, so the fold is
-written with ``aggregate`` over the hex digits of the UTF-16BE encoding.
+taken modulo the file count. That fold is exactly ``java.lang.String.hashCode``,
+so it is evaluated on the JVM through Spark's built-in ``reflect`` (Spark's own
+``hash`` is Murmur3, a different function). The same fold written with
+``aggregate`` over the UTF-16BE code units is kept as
+:func:`string_hash31_fold`; it is several times slower per row.
 """
 
 from __future__ import annotations
@@ -20,7 +23,14 @@ def _sql_name(c: Column | str) -> Column:
 
 
 def string_hash31(key: Column | str) -> Column:
-    """Unsigned 32-bit value of the 31-multiplier hash, as bigint."""
+    """Unsigned 32-bit value of the 31-multiplier hash, as bigint (null for a null key)."""
+    key = _sql_name(key)
+    signed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), key).cast("bigint")
+    return F.when(key.isNotNull(), F.pmod(signed, F.lit(_TWO_POW_32)))
+
+
+def string_hash31_fold(key: Column | str) -> Column:
+    """The same value as :func:`string_hash31`, folded over the UTF-16 code units."""
     key = _sql_name(key)
     units = F.regexp_extract_all(F.hex(F.encode(key, "UTF-16BE")), F.lit("[0-9A-F]{4}"), 0)
     return F.aggregate(

@@ -50,6 +50,7 @@ def with_positions(
     group: Sequence[str] = (),
     name: str = "position",
     num_partitions: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` within ``group``.
 
@@ -74,6 +75,9 @@ def with_positions(
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         "_pid", *group, "_offset", "_first"
     )
-    joined = numbered.join(broadcast_if_bounded(offsets), ["_pid", *group])
+    # One offset row per (partition, group): with a known number of groups the
+    # table is provably small; otherwise its size is checked first.
+    small = F.broadcast(offsets) if max_groups is not None else broadcast_if_bounded(offsets)
+    joined = numbered.join(small, ["_pid", *group])
     pos = F.col("_offset") + (F.col("_local") - F.col("_first")) + 1
     return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_local", "_offset", "_first")

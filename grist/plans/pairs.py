@@ -59,7 +59,7 @@ def bucketed_order(pairs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     with_bucket = pairs.withColumn("bucket", hash_bucket("key", buckets)).withColumn(
         "_k16", utf16_sort_key("key")
     )
-    ordered = with_positions(with_bucket, order=["_k16", "value"], group=["bucket"])
+    ordered = with_positions(with_bucket, order=["_k16", "value"], group=["bucket"], max_groups=buckets)
     return ordered.select("bucket", "position", "key", "value")
 
 
@@ -92,7 +92,7 @@ def pair_sorted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kept pairs in one total order (key by UTF-16 units, then value) with positions."""
     pairs = kept_pairs(_pairs(spark, data_dir)).withColumn("_k16", utf16_sort_key("key"))
-    return with_positions(pairs, order=["_k16", "value"]).select("position", "key", "value")
+    return with_positions(pairs, order=["_k16", "value"], max_groups=1).select("position", "key", "value")
 
 
 def pair_key_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
-from grist.functions.hashing import hash_bucket, string_hash31
+from grist.functions.hashing import hash_bucket, string_hash31, string_hash31_fold
 from grist.operators.aggregates import sorted_values
 from grist.plans import pairs
 
@@ -63,9 +63,10 @@ def test_hash_matches_utf16_fold(spark):
     # Keys with case variants, full-width and supplementary characters, made up for the test.
     keys = ["", "a", "misc", "Misc", "ｍｉｓｃ", "𝄞x", "日本", "z" * 40, "", "𐐷"]
     df = spark.createDataFrame([(k,) for k in keys], "key string")
-    got = {r.key: (r.h, r.b) for r in df.select("key", string_hash31("key").alias("h"), hash_bucket("key", 2).alias("b")).collect()}
+    cols = [string_hash31("key").alias("h"), string_hash31_fold("key").alias("f"), hash_bucket("key", 2).alias("b")]
+    got = {r.key: (r.h, r.f, r.b) for r in df.select("key", *cols).collect()}
     for k in keys:
-        assert got[k] == (java_hash(k), (java_hash(k) & 0x7FFFFFFF) % 2)
+        assert got[k] == (java_hash(k), java_hash(k), (java_hash(k) & 0x7FFFFFFF) % 2)
 
 
 def test_global_sort_against_python(spark, sf001):
