@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grist.operators.joins import broadcast_if_bounded
+from grist.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from grist.session import cut_lineage
 
 COORDINATE = ["table_name", "row_key", "family", "qualifier"]
 VERSION = COORDINATE + ["ts"]
@@ -147,14 +148,21 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
     """Apply puts and deletes in (batch_id, mutation_id) order and return the new store.
 
     A put writes version (coordinate, ts or arrived_ms) with its value; a
-    delete removes the newest version present at that moment. Coordinates
-    without mutations pass through untouched (an anti join, no Python).
-    Touched coordinates are hash-partitioned by coordinate and sorted, so
-    each task replays its coordinates one after another in a single ordered
-    pass (``mapInPandas``); the replay is sequential by nature, since which
-    version a delete removes depends on the puts before it. A max-heap keeps
-    each delete at logarithmic cost even for a coordinate with very many
-    versions.
+    delete removes the newest version present at that moment. The replay is
+    sequential by nature - which version a delete removes depends on the
+    puts before it - but only a few stored versions can take part in it:
+    each delete removes one version, so of a coordinate hit by ``d`` deletes
+    only its ``d`` newest stored versions can disappear, and only versions a
+    put rewrites can change value. Everything else (untouched coordinates
+    and the older versions of touched ones) passes through in Spark.
+
+    The candidates are found with a row-number limit that Spark applies on
+    each task before the shuffle, so even a coordinate holding a large share
+    of the store sends only its newest versions. Candidates and mutations are
+    hash-partitioned by coordinate and sorted, and each task replays its
+    coordinates in one ordered pass (``mapInPandas``) with a max-heap for
+    the deletes; the work per coordinate is bounded by its mutations, not by
+    its stored versions.
     """
     muts = mutations.select(
         *COORDINATE,
@@ -164,16 +172,39 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         "batch_id",
         "mutation_id",
     )
-    touched_keys = broadcast_if_bounded(muts.select(*COORDINATE).distinct())
+    # Per touched coordinate, its number of deletes; small, computed once.
+    stats = cut_lineage(
+        muts.groupBy(*COORDINATE).agg(F.count_if(F.col("op") == "delete").alias("_d"))
+    )
+    stats_small = stats.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+
+    def share(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if stats_small else df
+
+    touched_keys = share(stats.select(*COORDINATE))
     untouched = cells.join(touched_keys, COORDINATE, "left_anti").select(*CELL_COLUMNS)
-    base = cells.join(touched_keys, COORDINATE, "left_semi").select(
+    base = cells.join(touched_keys, COORDINATE, "left_semi").select(*CELL_COLUMNS)
+
+    deletes = stats.where(F.col("_d") > 0)
+    most_deletes = stats.agg(F.max("_d")).first()[0] or 0
+    rewritten = muts.where(F.col("op") == "put").select(*VERSION)
+    if most_deletes > 0:
+        newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
+        ranked = base.select(*VERSION, F.row_number().over(newest_first).alias("_r"))
+        newest = ranked.where(F.col("_r") <= most_deletes).join(share(deletes), COORDINATE)
+        candidates = newest.where(F.col("_r") <= F.col("_d")).select(*VERSION).unionByName(rewritten)
+    else:
+        candidates = rewritten
+    candidates = broadcast_if_bounded(cut_lineage(candidates.distinct()))
+    passing = base.join(candidates, VERSION, "left_anti")
+    replayed_base = base.join(candidates, VERSION, "left_semi").select(
         *CELL_COLUMNS,
         F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("int").alias("batch_id"),
         F.lit(None).cast("bigint").alias("mutation_id"),
         F.lit(0).alias("_kind"),
     )
-    staged = base.unionByName(muts.withColumn("_kind", F.lit(1)))
+    staged = replayed_base.unionByName(muts.withColumn("_kind", F.lit(1)))
     n = num_partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = staged.repartition(n, *COORDINATE).sortWithinPartitions(
         *COORDINATE, "_kind", "batch_id", "mutation_id"
@@ -226,7 +257,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         yield emit()
 
     replayed = ordered.mapInPandas(replay, CELL_SCHEMA)
-    return untouched.unionByName(replayed)
+    return untouched.unionByName(passing).unionByName(replayed)
 
 
 def row_view(cells: DataFrame) -> DataFrame:

@@ -120,3 +120,24 @@ def test_row_view(spark):
         ("t", "r1"): ({"f1": {"age": "19", "city": "Oslo"}, "info": {"name": "Ann"}}, 3),
         ("t", "r2"): ({"f1": {"name": "decoy"}, "info": {"age": "30"}}, 2),
     }
+
+
+def test_replay_with_many_old_versions_and_interleaved_mutations(spark):
+    # A hot cell with many stored versions, made up for the test: deletes
+    # interleave with puts, one put rewrites an old version, one a deleted one.
+    rows = [("t", "hot", "f", "q", ts, f"v{ts}") for ts in range(1, 501)] + [("t", "cold", "f", "q", 5, "c")]
+    muts = [
+        (1, 1, 9000, "delete", "t", "hot", "f", "q", None, None),
+        (2, 1, 9001, "put", "t", "hot", "f", "q", 1000, "new"),
+        (3, 1, 9002, "delete", "t", "hot", "f", "q", None, None),
+        (4, 2, 9003, "delete", "t", "hot", "f", "q", None, None),
+        (5, 2, 9004, "put", "t", "hot", "f", "q", 7, "rewritten"),
+        (6, 2, 9005, "put", "t", "hot", "f", "q", 500, "back"),
+        (7, 3, 9006, "delete", "t", "hot", "f", "q", None, None),
+        (8, 3, 9007, "put", "t", "hot", "f", "q", None, "stamped"),
+        (9, 3, 9008, "delete", "t", "nothing", "f", "q", None, None),
+    ]
+    store = spark.createDataFrame(rows, ops.CELL_SCHEMA)
+    mdf = spark.createDataFrame(muts, MUT_SCHEMA)
+    got = collections.Counter(tuple(r) for r in ops.apply_mutations(store, mdf).collect())
+    assert got == _replay_in_python(rows, mdf.collect())
