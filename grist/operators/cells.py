@@ -94,17 +94,29 @@ def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete removes the newest remaining version of its coordinate.
 
     ``k`` deletes of one coordinate remove its ``k`` newest versions; a
-    coordinate with no versions left ignores further deletes. Only
-    coordinates named by a delete are ranked; the rest of the store passes
-    through an anti join against the (size-checked, broadcast) delete counts
-    without being shuffled.
+    coordinate with no versions left ignores further deletes. The removed
+    versions - at most one per delete - are found with a row-number limit
+    applied on each task before the shuffle (so a coordinate with very many
+    versions sends only its newest ones), and the store is then anti-joined
+    against them without being shuffled itself.
     """
-    counts = broadcast_if_bounded(deletes.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k")))
-    untouched = cells.join(counts.select(*COORDINATE), COORDINATE, "left_anti")
-    touched = cells.join(counts, COORDINATE, "inner")
+    counts = cut_lineage(deletes.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k")))
+    most = counts.agg(F.max("_k")).first()[0] or 0
+    if most == 0:
+        return cells.select(*CELL_COLUMNS)
+    counts = broadcast_if_bounded(counts)
     newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
-    kept = touched.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") > F.col("_k"))
-    return untouched.unionByName(kept.select(*CELL_COLUMNS))
+    touched = cells.join(counts.select(*COORDINATE), COORDINATE, "left_semi")
+    ranked = touched.select(*VERSION, F.row_number().over(newest_first).alias("_r"))
+    removed = (
+        ranked.where(F.col("_r") <= most)
+        .join(counts, COORDINATE)
+        .where(F.col("_r") <= F.col("_k"))
+        .select(*VERSION)
+    )
+    removed = broadcast_if_bounded(cut_lineage(removed))
+    return cells.join(removed, VERSION, "left_anti").select(*CELL_COLUMNS)
+
 
 def retain_versions(cells: DataFrame, keep: int) -> DataFrame:
     """Only the newest ``keep`` versions of every coordinate.
