@@ -44,9 +44,9 @@ def page_views_job(spark: SparkSession, input_path: str, output: str, rejects_ou
     """Views per province as ``province<TAB>views`` in ascending province order,
     and reject counters ``reason<TAB>n``, both from one pass over the log."""
     _refuse(spark, output, rejects_output)
-    judged = log_plans.judge_lines(read_lines(spark, input_path).select("line"))
+    validated = log_plans.validate_lines(read_lines(spark, input_path).select("line"))
     counts = cut_lineage(
-        judged.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
+        validated.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
     )
     views = counts.where(F.col("reason").isNull()).select("province_id", F.col("n").alias("views"))
     write_key_values(views.orderBy("province_id"), output, "province_id", "views")
@@ -153,9 +153,9 @@ def name_buckets_job(spark: SparkSession, input_path: str, output: str) -> None:
 def log_table_job(spark: SparkSession, input_path: str, table: str, quarantine: str) -> None:
     """Typed page-view table partitioned by ``event_date`` plus a quarantine table; reruns replace."""
     log = spark.read.parquet(input_path).select("line_id", "file_name", "received_at", "line")
-    judged = cut_lineage(log_plans.judge_lines(log))
-    replace_table(log_plans.typed_lines(judged), table, partition_by=["event_date"])
-    rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
+    validated = cut_lineage(log_plans.validate_lines(log))
+    replace_table(log_plans.typed_lines(validated), table, partition_by=["event_date"])
+    rejected = validated.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
     replace_table(rejected, quarantine)
 
 

@@ -4,7 +4,7 @@ reports built on the same validated lines.
 Each log line is a tab-separated record with a fixed positional layout and no
 header. A line is valid when it has at least 30 fields, its url (field 1) is
 not blank, and its province (field 23) is a non-blank 32-bit integer. The
-first rule a line fails names its reject counter. Every line is judged once,
+first rule a line fails names its reject counter. Every line is validated once,
 so page views plus rejects equal the number of lines.
 """
 
@@ -41,7 +41,7 @@ PROVINCE_BLANK = "PROVINCEVALUE_BLANK_COUNTER"
 PROVINCE_NOT_INT = "PROVINCEID_VALUEOF_COUNTER"
 
 
-def judge_lines(log: DataFrame, line: str = "line") -> DataFrame:
+def validate_lines(log: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_f`` (fields), ``reason`` (first failed rule, null when valid) and
     ``province_id`` (the integer of field 23 for valid lines, else null)."""
     df = log.withColumn("_f", split_fields(line, SEP))
@@ -66,7 +66,7 @@ def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLE).select(*cols)
 
 
-def page_views(judged: DataFrame) -> DataFrame:
+def page_views(validated: DataFrame) -> DataFrame:
     """Valid lines per province.
 
     Counting valid lines inside the aggregate (and dropping empty groups
@@ -75,16 +75,16 @@ def page_views(judged: DataFrame) -> DataFrame:
     every line a second time.
     """
     return (
-        judged.groupBy("province_id")
+        validated.groupBy("province_id")
         .agg(F.count_if(_valid()).alias("views"))
         .where(F.col("views") > 0)
     )
 
 
-def reject_counts(judged: DataFrame) -> DataFrame:
+def reject_counts(validated: DataFrame) -> DataFrame:
     """Rejected lines per reason; a reason that never fires is absent."""
     return (
-        judged.groupBy("reason")
+        validated.groupBy("reason")
         .agg(F.count_if(~_valid()).alias("n"))
         .where(F.col("n") > 0)
     )
@@ -92,24 +92,24 @@ def reject_counts(judged: DataFrame) -> DataFrame:
 
 def page_views_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid tracking-log lines per numeric province id: ``province_id, views``."""
-    return page_views(judge_lines(_log(spark, data_dir, "line")))
+    return page_views(validate_lines(_log(spark, data_dir, "line")))
 
 
 def page_view_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected tracking-log lines per first failed rule: ``reason, n``."""
-    return reject_counts(judge_lines(_log(spark, data_dir, "line")))
+    return reject_counts(validate_lines(_log(spark, data_dir, "line")))
 
 
 def log_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line tagged with its first failed rule (null when valid) and province id."""
-    judged = judge_lines(_log(spark, data_dir, "line_id", "line"))
-    return judged.select("line_id", "reason", "province_id")
+    validated = validate_lines(_log(spark, data_dir, "line_id", "line"))
+    return validated.select("line_id", "reason", "province_id")
 
 
 def log_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines exactly as read, with file and reason, for later inspection."""
-    judged = judge_lines(_log(spark, data_dir, "line_id", "file_name", "line"))
-    return keep_rows(judged, ~_valid()).select("line_id", "file_name", "line", "reason")
+    validated = validate_lines(_log(spark, data_dir, "line_id", "file_name", "line"))
+    return keep_rows(validated, ~_valid()).select("line_id", "file_name", "line", "reason")
 
 
 def log_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +127,11 @@ def log_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_lines(judged: DataFrame) -> DataFrame:
-    """Valid judged lines as typed rows of the page-view table."""
+def typed_lines(validated: DataFrame) -> DataFrame:
+    """Valid validated lines as typed rows of the page-view table."""
     f = F.col("_f")
     event_time = parse_event_time(field(f, EVENT_TIME_AT))
-    return keep_rows(judged, _valid()).select(
+    return keep_rows(validated, _valid()).select(
         "line_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         field(f, URL_AT).alias("url"),
@@ -146,15 +146,15 @@ def typed_lines(judged: DataFrame) -> DataFrame:
 
 def access_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the page-view table: one per valid line, keyed by ``line_id``."""
-    judged = judge_lines(_log(spark, data_dir, "line_id", "received_at", "line"))
-    return typed_lines(judged)
+    validated = validate_lines(_log(spark, data_dir, "line_id", "received_at", "line"))
+    return typed_lines(validated)
 
 
 def page_views_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per province and UTC event day; lines without a readable time are left out."""
-    judged = judge_lines(_log(spark, data_dir, "line"))
+    validated = validate_lines(_log(spark, data_dir, "line"))
     day = F.to_date(parse_event_time(field("_f", EVENT_TIME_AT)))
-    counted = judged.select("province_id", day.alias("day"), _valid().alias("_ok"))
+    counted = validated.select("province_id", day.alias("day"), _valid().alias("_ok"))
     return (
         counted.groupBy("province_id", "day")
         .agg(F.count_if(F.col("_ok") & F.col("day").isNotNull()).alias("views"))
@@ -164,18 +164,18 @@ def page_views_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per url, the untouched text of field 1."""
-    judged = judge_lines(_log(spark, data_dir, "line"))
-    urls = judged.select(F.when(_valid(), field("_f", URL_AT)).alias("url"), _valid().alias("_ok"))
+    validated = validate_lines(_log(spark, data_dir, "line"))
+    urls = validated.select(F.when(_valid(), field("_f", URL_AT)).alias("url"), _valid().alias("_ok"))
     return urls.groupBy("url").agg(F.count_if("_ok").alias("views")).where(F.col("views") > 0)
 
 
-def top_urls(judged: DataFrame, top: int = 10) -> DataFrame:
+def top_urls(validated: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most viewed urls of each province, ties by url in byte order.
 
     The rank filter becomes a per-partition group limit before the shuffle,
     so a large province sends only its local top rows to the final ranking.
     """
-    pairs = judged.select("province_id", field("_f", URL_AT).alias("url"), _valid().alias("_ok"))
+    pairs = validated.select("province_id", field("_f", URL_AT).alias("url"), _valid().alias("_ok"))
     counts = (
         pairs.groupBy("province_id", "url")
         .agg(F.count_if("_ok").alias("views"))
@@ -188,14 +188,14 @@ def top_urls(judged: DataFrame, top: int = 10) -> DataFrame:
 
 def top_urls_per_province(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten most viewed urls in each province: ``province_id, rank, url, views``."""
-    return top_urls(judge_lines(_log(spark, data_dir, "line")), top)
+    return top_urls(validate_lines(_log(spark, data_dir, "line")), top)
 
 
 def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: lines arrived, valid and rejected."""
-    judged = judge_lines(_log(spark, data_dir, "file_name", "line"))
+    validated = validate_lines(_log(spark, data_dir, "file_name", "line"))
     return (
-        judged.groupBy("file_name")
+        validated.groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(_valid()).alias("valid"))
         .withColumn("rejected", F.col("lines") - F.col("valid"))
     )
@@ -203,9 +203,21 @@ def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visitor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines with a non-blank guid: ``province_id, guid``."""
-    judged = judge_lines(_log(spark, data_dir, "line"))
+    validated = validate_lines(_log(spark, data_dir, "line"))
     guid = field("_f", GUID_AT)
-    return keep_rows(judged, _valid() & ~is_blank(guid)).select("province_id", guid.alias("guid"))
+    return keep_rows(validated, _valid() & ~is_blank(guid)).select("province_id", guid.alias("guid"))
+
+
+def log_rejects_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per received hour and reason, to see when a collector broke."""
+    validated = validate_lines(_log(spark, data_dir, "received_at", "line"))
+    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
+    rejected = validated.select(hour.alias("received_hour"), "reason")
+    return (
+        rejected.groupBy("received_hour", "reason")
+        .agg(F.count_if(F.col("reason").isNotNull()).alias("n"))
+        .where(F.col("n") > 0)
+    )
 
 
 def distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +249,8 @@ def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.0045) -
     One pass: a frequent-items sketch per task, merged once; the total
     number of valid lines comes from the same aggregate.
     """
-    judged = judge_lines(_log(spark, data_dir, "line"))
-    urls = keep_rows(judged, _valid()).select(field("_f", URL_AT).alias("url"))
+    validated = validate_lines(_log(spark, data_dir, "line"))
+    urls = keep_rows(validated, _valid()).select(field("_f", URL_AT).alias("url"))
     return approx_heavy_hitters(urls, "url", share, out_item="url", out_count="views_estimate")
 
 
@@ -295,9 +307,9 @@ def repeated_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_city_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per province and city (city null when absent or not an integer)."""
-    judged = judge_lines(_log(spark, data_dir, "line"))
+    validated = validate_lines(_log(spark, data_dir, "line"))
     city = parse_int32(field("_f", CITY_AT))
-    counted = judged.select("province_id", F.when(_valid(), city).alias("city_id"), _valid().alias("_ok"))
+    counted = validated.select("province_id", F.when(_valid(), city).alias("city_id"), _valid().alias("_ok"))
     return (
         counted.groupBy("province_id", "city_id")
         .agg(F.count_if("_ok").alias("views"))
@@ -308,7 +320,7 @@ def province_city_views(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the ``access_log`` view, for testing the queries.
 
-_JUDGED_SQL = f"""
+_VALIDATED_SQL = f"""
 WITH s AS (
   SELECT line_id, file_name, received_at, line, {q.split_fields('line', 'chr(9)')} AS f
   FROM access_log
@@ -326,24 +338,24 @@ WITH s AS (
 """
 
 PAGE_VIEWS_BY_PROVINCE_SQL = (
-    _JUDGED_SQL + "SELECT province_id, count(*) AS views FROM v GROUP BY province_id"
+    _VALIDATED_SQL + "SELECT province_id, count(*) AS views FROM v GROUP BY province_id"
 )
 
 PAGE_VIEW_REJECT_COUNTS_SQL = (
-    _JUDGED_SQL + "SELECT reason, count(*) AS n FROM j WHERE reason IS NOT NULL GROUP BY reason"
+    _VALIDATED_SQL + "SELECT reason, count(*) AS n FROM j WHERE reason IS NOT NULL GROUP BY reason"
 )
 
-LOG_LINE_VALIDATION_SQL = _JUDGED_SQL + f"""
+LOG_LINE_VALIDATION_SQL = _VALIDATED_SQL + f"""
 SELECT line_id, reason,
        CASE WHEN reason IS NULL THEN {q.parse_int(q.field('f', PROVINCE_AT))} END AS province_id
 FROM j
 """
 
 LOG_REJECTS_QUARANTINE_SQL = (
-    _JUDGED_SQL + "SELECT line_id, file_name, line, reason FROM j WHERE reason IS NOT NULL"
+    _VALIDATED_SQL + "SELECT line_id, file_name, line, reason FROM j WHERE reason IS NOT NULL"
 )
 
-LOG_FIELD_SPLIT_SQL = _JUDGED_SQL + f"""
+LOG_FIELD_SPLIT_SQL = _VALIDATED_SQL + f"""
 SELECT line_id, CAST(len(f) AS INTEGER) AS field_count,
        {q.field('f', URL_AT)} AS url, {q.field('f', REFERER_AT)} AS referer,
        {q.field('f', GUID_AT)} AS guid, {q.field('f', EVENT_TIME_AT)} AS event_time_raw,
@@ -351,7 +363,7 @@ SELECT line_id, CAST(len(f) AS INTEGER) AS field_count,
 FROM s
 """
 
-ACCESS_LOG_TO_TABLE_SQL = _JUDGED_SQL + f"""
+ACCESS_LOG_TO_TABLE_SQL = _VALIDATED_SQL + f"""
 SELECT line_id, received_at, {q.field('f', URL_AT)} AS url, {q.field('f', GUID_AT)} AS guid,
        {q.field('f', IP_AT)} AS ip, province_id,
        {q.parse_int(q.field('f', CITY_AT))} AS city_id,
@@ -360,18 +372,18 @@ SELECT line_id, received_at, {q.field('f', URL_AT)} AS url, {q.field('f', GUID_A
 FROM v
 """
 
-PAGE_VIEWS_BY_PROVINCE_DAY_SQL = _JUDGED_SQL + f"""
+PAGE_VIEWS_BY_PROVINCE_DAY_SQL = _VALIDATED_SQL + f"""
 SELECT province_id, CAST({q.event_time(q.field('f', EVENT_TIME_AT))} AS DATE) AS day,
        count(*) AS views
 FROM v WHERE {q.event_time(q.field('f', EVENT_TIME_AT))} IS NOT NULL
 GROUP BY ALL
 """
 
-URL_VIEW_COUNTS_SQL = _JUDGED_SQL + f"""
+URL_VIEW_COUNTS_SQL = _VALIDATED_SQL + f"""
 SELECT {q.field('f', URL_AT)} AS url, count(*) AS views FROM v GROUP BY 1
 """
 
-TOP_URLS_PER_PROVINCE_SQL = _JUDGED_SQL + f"""
+TOP_URLS_PER_PROVINCE_SQL = _VALIDATED_SQL + f"""
 , c AS (SELECT province_id, {q.field('f', URL_AT)} AS url, count(*) AS views FROM v GROUP BY 1, 2)
 SELECT province_id, CAST(rank AS INTEGER) AS rank, url, views FROM (
   SELECT *, row_number() OVER (PARTITION BY province_id ORDER BY views DESC, url ASC) AS rank
@@ -379,13 +391,13 @@ SELECT province_id, CAST(rank AS INTEGER) AS rank, url, views FROM (
 ) WHERE rank <= 10
 """
 
-REJECTS_BY_FILE_SQL = _JUDGED_SQL + """
+REJECTS_BY_FILE_SQL = _VALIDATED_SQL + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM j GROUP BY file_name
 """
 
-DISTINCT_VISITORS_BY_PROVINCE_SQL = _JUDGED_SQL + f"""
+DISTINCT_VISITORS_BY_PROVINCE_SQL = _VALIDATED_SQL + f"""
 SELECT province_id, count(DISTINCT {q.field('f', GUID_AT)}) AS visitors, count(*) AS views
 FROM v WHERE NOT {q.is_blank(q.field('f', GUID_AT))}
 GROUP BY province_id
@@ -397,7 +409,12 @@ FROM access_log WHERE line <> ''
 GROUP BY line HAVING count(*) >= 2
 """
 
-PROVINCE_CITY_VIEWS_SQL = _JUDGED_SQL + f"""
+PROVINCE_CITY_VIEWS_SQL = _VALIDATED_SQL + f"""
 SELECT province_id, {q.parse_int(q.field('f', CITY_AT))} AS city_id, count(*) AS views
 FROM v GROUP BY 1, 2
 """
+
+LOG_REJECTS_BY_HOUR_SQL = _VALIDATED_SQL + """
+SELECT CAST(date_trunc('hour', received_at) AS TIMESTAMP) AS received_hour, reason, count(*) AS n
+FROM j WHERE reason IS NOT NULL GROUP BY ALL
+"""

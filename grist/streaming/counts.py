@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grist.plans.text import count_space_words
-from grist.plans.weblog import judge_lines
+from grist.plans.weblog import validate_lines
 from grist.streaming.common import job_folder, run_until_caught_up, table_stream, write_batch_once
 
 WORD_DELTA_SCHEMA = "word string, n bigint, batch_id bigint"
@@ -54,8 +54,8 @@ def start_page_views(
     """Stream log lines into per-batch counts by (reason, province_id)."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch.select("line"))
-        counts = judged.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
+        validated = validate_lines(batch.select("line"))
+        counts = validated.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
         write_batch_once(counts, deltas, batch_id)
 
     return _start(log_lines, per_batch, checkpoint, available_now, "page_view_stream")

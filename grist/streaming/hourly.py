@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from grist.functions.timeparse import parse_event_time
 from grist.operators.records import field
-from grist.plans.weblog import EVENT_TIME_AT, judge_lines
+from grist.plans.weblog import EVENT_TIME_AT, validate_lines
 from grist.streaming.common import as_instant, job_folder, run_until_caught_up, table_stream
 
 OUTPUT_SCHEMA = "window_start timestamp_ntz, province_id int, views bigint"
@@ -32,11 +32,11 @@ STATE_SCHEMA = "views bigint, deadline_ms bigint"
 
 def countable_lines(log_lines: DataFrame, lateness_hours: int = 2) -> DataFrame:
     """Valid, timed, on-time lines: ``window_start, province_id, received, deadline_ms``."""
-    judged = judge_lines(log_lines.select("received_at", "line"))
+    validated = validate_lines(log_lines.select("received_at", "line"))
     event_time = parse_event_time(field("_f", EVENT_TIME_AT))
     window_start = F.date_trunc("hour", event_time).cast("timestamp_ntz")
     deadline = window_start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
-    rows = judged.where(F.col("reason").isNull()).select(
+    rows = validated.where(F.col("reason").isNull()).select(
         window_start.alias("window_start"),
         "province_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_ntz"),

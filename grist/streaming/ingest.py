@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators.records import keep_rows
-from grist.plans.weblog import judge_lines, typed_lines
+from grist.plans.weblog import validate_lines, typed_lines
 from grist.session import cut_lineage
 from grist.streaming.common import job_folder, list_committed
 
@@ -58,15 +58,15 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
         new = new.where(after)
     if until is not None:
         new = new.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
-    judged = cut_lineage(judge_lines(new))
-    high = judged.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    validated = cut_lineage(validate_lines(new))
+    high = validated.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
     if high["n"] == 0:
         return 0
     tag = f"{number:06d}-{uuid.uuid4().hex[:8]}"
     data = os.path.join(table, "data", tag)
     quarantine = os.path.join(table, "quarantine", tag)
-    typed_lines(judged).write.mode("errorifexists").partitionBy("event_date").parquet(data)
-    keep_rows(judged, F.col("reason").isNotNull()).select(
+    typed_lines(validated).write.mode("errorifexists").partitionBy("event_date").parquet(data)
+    keep_rows(validated, F.col("reason").isNotNull()).select(
         "line_id", "file_name", "received_at", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
     record = spark.createDataFrame(

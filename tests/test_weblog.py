@@ -39,16 +39,16 @@ def _case_lines(spark):
 
 
 def test_validation_reasons(spark):
-    judged = weblog.judge_lines(_case_lines(spark))
-    got = {r.line_id: r.reason for r in judged.select("line_id", "reason").collect()}
+    validated = weblog.validate_lines(_case_lines(spark))
+    got = {r.line_id: r.reason for r in validated.select("line_id", "reason").collect()}
     assert got == {i: c[4] for i, c in enumerate(CASES)}
 
 
 def test_page_views_and_rejects(spark):
-    judged = weblog.judge_lines(_case_lines(spark))
-    views = {r.province_id: r.views for r in weblog.page_views(judged).collect()}
+    validated = weblog.validate_lines(_case_lines(spark))
+    views = {r.province_id: r.views for r in weblog.page_views(validated).collect()}
     assert views == {-1: 1, 7: 3, 2147483647: 1}
-    rejects = {r.reason: r.n for r in weblog.reject_counts(judged).collect()}
+    rejects = {r.reason: r.n for r in weblog.reject_counts(validated).collect()}
     assert rejects == {
         "LENGTH_LT_30_COUNTER": 2,
         "URL_BLANK_COUNTER": 2,
@@ -59,8 +59,8 @@ def test_page_views_and_rejects(spark):
 
 def test_lines_of_only_tabs_and_empty_lines(spark):
     df = spark.createDataFrame([(1, "\t\t\t"), (2, "")], "line_id bigint, line string")
-    judged = weblog.judge_lines(df)
-    assert {r.line_id: r.n for r in judged.select("line_id", F.size("_f").alias("n")).collect()} == {1: 0, 2: 1}
+    validated = weblog.validate_lines(df)
+    assert {r.line_id: r.n for r in validated.select("line_id", F.size("_f").alias("n")).collect()} == {1: 0, 2: 1}
 
 
 def test_views_plus_rejects_equal_lines(spark, sf001):
@@ -109,7 +109,7 @@ def test_approx_top_urls_within_bounds(spark, sf001):
 def test_visitor_quantiles_rank_error(spark, sf001):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW access_log AS SELECT * FROM read_parquet('{sf001}/access_log.parquet')")
-    sql = weblog._JUDGED_SQL + """
+    sql = weblog._VALIDATED_SQL + """
     SELECT province_id, f[6] AS guid, count(*) AS n FROM v
     WHERE NOT regexp_full_match(f[6], '[ \\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}\\x{2028}\\x{2029}\\x{205F}\\x{3000}]*')
     GROUP BY ALL"""
@@ -135,5 +135,5 @@ def test_top_urls_ties_by_url(spark):
     urls = ["/b", "/a", "/c", "/c", "/b", "/a", "/d", "/B"]
     data = [(i, line(u, "1")) for i, u in enumerate(urls)] + [(99, line("/z", "2"))]
     df = spark.createDataFrame(data, "line_id bigint, line string")
-    got = [tuple(r) for r in weblog.top_urls(weblog.judge_lines(df), top=4).orderBy("province_id", "rank").collect()]
+    got = [tuple(r) for r in weblog.top_urls(weblog.validate_lines(df), top=4).orderBy("province_id", "rank").collect()]
     assert got == [(1, 1, "/a", 2), (1, 2, "/b", 2), (1, 3, "/c", 2), (1, 4, "/B", 1), (2, 1, "/z", 1)]
