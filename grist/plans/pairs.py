@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.functions.hashing import hash_bucket, utf16_sort_key
-from grist.functions.text import parse_int32, split_fields
+from grist.functions.text import parse_int32
 from grist.operators.aggregates import sorted_values
 from grist.operators.ordering import with_positions
-from grist.operators.records import field, keep_rows, require
+from grist.operators.records import field, keep_rows, require, with_fields
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def parse_pairs(lines: DataFrame, strict: bool) -> DataFrame:
     With ``strict`` a bad value fails the job; otherwise such lines get a
     null value and the ``bad`` flag so callers can drop and count them.
     """
-    split = lines.withColumn("_f", split_fields("line", SEP))
+    split = with_fields(lines, SEP, "line", "_f")
     two = keep_rows(split, F.size("_f") == 2)
     key = field("_f", 0)
     value = parse_int32(field("_f", 1))

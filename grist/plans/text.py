@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grist.functions.case import convert_case
 from grist.functions.text import space_words, whitespace_tokens
-from grist.operators.aggregates import approx_heavy_hitters
+from grist.operators.aggregates import approx_heavy_hitters, count_by_key
 from grist.operators.joins import exclude_listed
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
@@ -29,13 +29,13 @@ WORD_LIST_TABLE = "stop_words"
 def count_space_words(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``word, n`` (plus ``by`` columns) over space words of ``line``."""
     words = lines.select(*by, F.explode(space_words("line")).alias("word"))
-    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(words, *by, "word")
 
 
 def count_tokens(lines: DataFrame) -> DataFrame:
     """``word, n`` over whitespace tokens of ``line``."""
     tokens = lines.select(F.explode(whitespace_tokens("line")).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(tokens, "word")
 
 
 def count_tokens_excluding(lines: DataFrame, word_list: DataFrame) -> DataFrame:

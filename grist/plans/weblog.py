@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grist.functions.text import is_blank, parse_int32, split_fields
+from grist.functions.text import is_blank, parse_int32
 from grist.functions.timeparse import parse_event_time
 from grist.operators.aggregates import approx_heavy_hitters, hll_distinct
 from grist.operators.joins import broadcast_if_bounded
-from grist.operators.records import field, first_failure, keep_rows
+from grist.operators.records import field, first_failure, keep_rows, with_fields
 from grist.plans import sqlbits as q
 from grist.sources.tables import read_table
 
@@ -44,7 +44,7 @@ PROVINCE_NOT_INT = "PROVINCEID_VALUEOF_COUNTER"
 def validate_lines(log: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_f`` (fields), ``reason`` (first failed rule, null when valid) and
     ``province_id`` (the integer of field 23 for valid lines, else null)."""
-    df = log.withColumn("_f", split_fields(line, SEP))
+    df = with_fields(log, SEP, line, "_f")
     f = F.col("_f")
     rules = [
         (LENGTH_LT_30, F.size(f) < MIN_FIELDS),
@@ -114,7 +114,7 @@ def log_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional fields of every line: count and the named raw fields (null when absent)."""
-    df = _log(spark, data_dir, "line_id", "line").withColumn("_f", split_fields("line", SEP))
+    df = with_fields(_log(spark, data_dir, "line_id", "line"), SEP, "line", "_f")
     f = F.col("_f")
     return df.select(
         "line_id",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +92,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         "(for example with --conf spark.checkpoint.dir=...)"
     )
 
-
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the checkpoint folder for one job's own staged data."""
-    return os.path.join(checkpoint_root(spark), *parts)
