@@ -123,3 +123,19 @@ def test_emp_case_job(spark, sf001, scratch):
     jobs.emp_case_job(spark, f"{sf001}/emp.parquet", out)
     got = spark.read.parquet(out)
     assert got.columns == ["ename", "low_ename"] and got.count() == spark.read.parquet(f"{sf001}/emp.parquet").count()
+
+
+def test_command_line(scratch):
+    import subprocess
+    import sys
+
+    src = os.path.join(scratch, "books")
+    _write_text(src, "a.txt", ["b a", "a"])
+    out = os.path.join(scratch, "counts")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "grist", "word-count", src, out],
+        cwd=root, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert _text_lines(out) == ["a\t2", "b\t1"]
