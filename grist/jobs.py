@@ -93,8 +93,12 @@ def order_join_lenient_job(spark: SparkSession, input_path: str, output: str, qu
 
 
 def shop_tables_job(spark: SparkSession, input_path: str, customers: str, orders: str, quarantine: str) -> dict:
-    """Typed customer and order tables plus quarantine; a rerun replaces all three."""
-    c = cut_lineage(shop_plans.classify(_numbered_lines(spark, input_path).select("line_id", "line")))
+    """Typed customer and order tables plus quarantine; a rerun replaces all three.
+
+    Each output reads the input again: rescanning compressed lines is cheaper
+    than writing and rereading the split records.
+    """
+    c = shop_plans.classify(_numbered_lines(spark, input_path).select("line_id", "line"))
     replace_table(shop_plans.latest_customers(shop_plans.customers_of(c)), customers)
     replace_table(shop_plans.orders_of(c), orders)
     replace_table(shop_plans.quarantined_of(c), quarantine)
@@ -121,7 +125,7 @@ def secondary_sort_lenient_job(
 ) -> int:
     """The bucket outputs with bad values dropped; returns how many lines were dropped."""
     _refuse(spark, output)
-    parsed = cut_lineage(pair_plans.parse_pairs(read_lines(spark, input_path).select("line"), strict=False))
+    parsed = pair_plans.parse_pairs(read_lines(spark, input_path).select("line"), strict=False)
     _bucketed_text(parsed.where(~F.col("bad")).select("key", "value"), output, buckets)
     return parsed.where(F.col("bad")).count()
 
@@ -151,9 +155,13 @@ def name_buckets_job(spark: SparkSession, input_path: str, output: str) -> None:
 
 
 def log_table_job(spark: SparkSession, input_path: str, table: str, quarantine: str) -> None:
-    """Typed page-view table partitioned by ``event_date`` plus a quarantine table; reruns replace."""
+    """Typed page-view table partitioned by ``event_date`` plus a quarantine table; reruns replace.
+
+    The two outputs are two passes over the log: rescanning the compressed
+    lines is cheaper than writing and rereading every split line.
+    """
     log = spark.read.parquet(input_path).select("line_id", "file_name", "received_at", "line")
-    validated = cut_lineage(log_plans.validate_lines(log))
+    validated = log_plans.validate_lines(log)
     replace_table(log_plans.typed_lines(validated), table, partition_by=["event_date"])
     rejected = validated.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
     replace_table(rejected, quarantine)

@@ -58,6 +58,8 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
         new = new.where(after)
     if until is not None:
         new = new.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
+    # One snapshot of the slice feeds the mark and both outputs, so lines that
+    # arrive while the run is writing cannot slip between them.
     validated = cut_lineage(validate_lines(new))
     high = validated.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
     if high["n"] == 0:
