@@ -52,6 +52,19 @@ def select_cells(
     return cells.where(cond)
 
 
+def get_rows(cells: DataFrame, keys: DataFrame, family: str | None = None) -> DataFrame:
+    """Visible cells of the rows named in ``keys`` (optionally one family only).
+
+    ``keys`` holds ``row_key`` and, optionally, ``table_name``; unknown rows
+    give nothing. The keys are broadcast after a size check, so a batch of
+    gets reads the store once without shuffling it.
+    """
+    on = [c for c in ("table_name", "row_key") if c in keys.columns]
+    wanted = broadcast_if_bounded(keys.select(*on).distinct())
+    picked = select_cells(cells, family=family).join(wanted, on, "left_semi")
+    return visible(picked)
+
+
 def scan_range(cells: DataFrame, start_row: str | None, stop_row: str | None) -> DataFrame:
     """Rows with ``start_row <= row_key < stop_row`` in binary (UTF-8 byte) order."""
     cond = F.lit(True)

@@ -37,6 +37,12 @@ def test_scan_and_get(spark):
     assert _get_r1_f1(store) == ["19", "Oslo"]
 
 
+def test_get_rows_by_key_frame(spark):
+    keys = spark.createDataFrame([("r1",), ("r9",)], "row_key string")
+    got = [(r.row_key, r.family, r.qualifier, r.value) for r in ops.get_rows(_store(spark), keys, "f1").orderBy("qualifier").collect()]
+    assert got == [("r1", "f1", "age", "19"), ("r1", "f1", "city", "Oslo")]
+
+
 def test_puts(spark):
     store = _store(spark)
     for (ts, value), expected in [((300, "20"), ["20", "Oslo"]), ((200, "21"), ["21", "Oslo"]), ((50, "17"), ["19", "Oslo"])]:
