@@ -127,3 +127,26 @@ def test_incremental_ingest_runs(spark, sf001, scratch):
     assert collections.Counter(tuple(r) for r in rejected.collect()) == collections.Counter(
         tuple(r) for r in weblog.page_view_reject_counts(spark, sf001).collect()
     )
+
+
+def test_hourly_lateness_rule(spark):
+    # Log lines made up for the test: only fields 1 (url), 17 (event time) and 23 (province) matter.
+    def line(event_time, province="7"):
+        fields = ["x"] * 30
+        fields[1], fields[17], fields[23] = "/a", event_time, province
+        return "\t".join(fields)
+
+    rows = [
+        ("2026-03-02 10:59:59", line("2026-03-02 10:15:00.123456")),  # on time
+        ("2026-03-02 13:00:00", line("2026-03-02 10:30:00")),  # exactly at the allowance: kept
+        ("2026-03-02 13:00:00.000001", line("2026-03-02 10:45:00")),  # just past it: late
+        ("2026-03-02 11:00:00", line("2026-03-02 10:61:00")),  # not a real time: left out
+        ("2026-03-02 11:00:00", line("2026/03/02 10:00:00")),  # other form: left out
+        ("2026-03-02 11:00:00", line("2026-02-27 09:00:00")),  # clock skew, days late: late
+        ("2026-03-02 11:30:00", line("2026-03-02 11:10:00", "+7")),  # next hour, same province
+    ]
+    df = spark.createDataFrame(rows, "received_at string, line string").selectExpr(
+        "cast(received_at as timestamp_ntz) as received_at", "line"
+    )
+    got = {(str(r.window_start), r.province_id): r["count"] for r in hourly.countable_lines(df).groupBy("window_start", "province_id").count().collect()}
+    assert got == {("2026-03-02 10:00:00", 7): 2, ("2026-03-02 11:00:00", 7): 1}
