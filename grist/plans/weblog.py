@@ -235,6 +235,23 @@ def distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def url_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors and views per url within each province.
+
+    Lines are first reduced per (province, url, guid), evenly keyed, so a
+    heavy url or province is aggregated partially before its final count.
+    """
+    validated = validate_lines(_log(spark, data_dir, "line"))
+    guid = field("_f", GUID_AT)
+    lines = keep_rows(validated, _valid() & ~is_blank(guid)).select(
+        "province_id", field("_f", URL_AT).alias("url"), guid.alias("guid")
+    )
+    per_guid = lines.groupBy("province_id", "url", "guid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_guid.groupBy("province_id", "url").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("_n").cast("bigint").alias("views")
+    )
+
+
 def approx_distinct_visitors_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct guids per province from mergeable HyperLogLog sketches."""
     lines = _visitor_lines(spark, data_dir)
@@ -418,3 +435,10 @@ LOG_REJECTS_BY_HOUR_SQL = _VALIDATED_SQL + """
 SELECT CAST(date_trunc('hour', received_at) AS TIMESTAMP) AS received_hour, reason, count(*) AS n
 FROM j WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+URL_VISITORS_BY_PROVINCE_SQL = _VALIDATED_SQL + f"""
+SELECT province_id, {q.field('f', URL_AT)} AS url, count(DISTINCT {q.field('f', GUID_AT)}) AS visitors,
+       count(*) AS views
+FROM v WHERE NOT {q.is_blank(q.field('f', GUID_AT))}
+GROUP BY 1, 2
+"""
