@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grist.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from grist.operators.joins import broadcast_if_bounded, is_bounded
 from grist.session import cut_lineage
 
 COORDINATE = ["table_name", "row_key", "family", "qualifier"]
@@ -201,7 +201,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
     stats = cut_lineage(
         muts.groupBy(*COORDINATE).agg(F.count_if(F.col("op") == "delete").alias("_d"))
     )
-    stats_small = stats.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    stats_small = is_bounded(stats)
 
     def share(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if stats_small else df

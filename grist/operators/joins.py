@@ -5,21 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side list, in rows, that is shipped to every task. Above it the
-# join falls back to a shuffle join.
+# Largest side, in rows and in bytes of data, that is shipped to every task.
+# Above either bound the join falls back to a shuffle join.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``side`` for broadcast only after checking it has at most ``max_rows`` rows.
+def _row_bytes(side: DataFrame):
+    """Approximate bytes of one row: string/binary lengths, 8 bytes for other values."""
+    parts = []
+    for f in side.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is exceeded. Without the hint Spark picks a shuffle join (or
-    its own broadcast when its size estimate allows).
+
+def is_bounded(
+    side: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """Whether ``side`` has at most ``max_rows`` rows and ``max_bytes`` of data.
+
+    One small job reads at most ``max_rows + 1`` rows and sums their
+    approximate size.
+    """
+    probe = side.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(side)), F.lit(0)).alias("b")
+    ).first()
+    return probe["n"] <= max_rows and probe["b"] <= max_bytes
+
+
+def broadcast_if_bounded(
+    side: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Hint ``side`` for broadcast only when :func:`is_bounded` holds.
+
+    Otherwise Spark plans a shuffle join (or its own broadcast, when its
+    measured size allows).
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if is_bounded(side, max_rows, max_bytes) else side
 
 
 def exclude_listed(

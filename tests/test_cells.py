@@ -147,3 +147,16 @@ def test_replay_with_many_old_versions_and_interleaved_mutations(spark):
     mdf = spark.createDataFrame(muts, MUT_SCHEMA)
     got = collections.Counter(tuple(r) for r in ops.apply_mutations(store, mdf).collect())
     assert got == _replay_in_python(rows, mdf.collect())
+
+
+def test_broadcast_only_within_bounds(spark):
+    from grist.operators.joins import broadcast_if_bounded
+
+    side = spark.createDataFrame([("x" * 100,)] * 50, "k string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(broadcast_if_bounded(side, max_rows=100, max_bytes=10_000))
+    assert not hinted(broadcast_if_bounded(side, max_rows=10, max_bytes=10_000))
+    assert not hinted(broadcast_if_bounded(side, max_rows=100, max_bytes=1_000))
