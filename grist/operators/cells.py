@@ -52,17 +52,29 @@ def select_cells(
     return cells.where(cond)
 
 
-def get_rows(cells: DataFrame, keys: DataFrame, family: str | None = None) -> DataFrame:
+def get_rows(cells: DataFrame, keys, family: str | None = None) -> DataFrame:
     """Visible cells of the rows named in ``keys`` (optionally one family only).
 
-    ``keys`` holds ``row_key`` and, optionally, ``table_name``; unknown rows
-    give nothing. The keys are broadcast after a size check, so a batch of
-    gets reads the store once without shuffling it.
+    ``keys`` is either a list of row keys / ``(table_name, row_key)`` pairs,
+    which becomes an ``isin`` filter that reaches the Parquet scan, or a
+    DataFrame with ``row_key`` (and optionally ``table_name``), which is
+    semi-joined after a size check decides whether to broadcast it. Unknown
+    rows give nothing.
     """
-    on = [c for c in ("table_name", "row_key") if c in keys.columns]
-    wanted = broadcast_if_bounded(keys.select(*on).distinct())
-    picked = select_cells(cells, family=family).join(wanted, on, "left_semi")
-    return visible(picked)
+    picked = select_cells(cells, family=family)
+    if isinstance(keys, DataFrame):
+        on = [c for c in ("table_name", "row_key") if c in keys.columns]
+        wanted = broadcast_if_bounded(keys.select(*on).distinct())
+        return visible(picked.join(wanted, on, "left_semi"))
+    keys = list(keys)
+    if keys and isinstance(keys[0], tuple):
+        tables = sorted({t for t, _ in keys})
+        rows = sorted({r for _, r in keys})
+        pairs = F.struct("table_name", "row_key").isin([F.struct(F.lit(t), F.lit(r)) for t, r in keys])
+        cond = F.col("table_name").isin(tables) & F.col("row_key").isin(rows) & pairs
+    else:
+        cond = F.col("row_key").isin(keys)
+    return visible(picked.where(cond))
 
 
 def scan_range(cells: DataFrame, start_row: str | None, stop_row: str | None) -> DataFrame:

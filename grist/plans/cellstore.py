@@ -59,11 +59,8 @@ def cell_scan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_get_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible cells of one row and family: ``qualifier, ts, value``."""
-    key = spark.createDataFrame([(GET_TABLE, GET_ROW)], "table_name string, row_key string")
-    cells = _cells(spark, data_dir).where(
-        (F.col("table_name") == GET_TABLE) & (F.col("row_key") == GET_ROW)
-    )
-    return ops.get_rows(cells, key, GET_FAMILY).select("qualifier", "ts", "value")
+    found = ops.get_rows(_cells(spark, data_dir), [(GET_TABLE, GET_ROW)], GET_FAMILY)
+    return found.select("qualifier", "ts", "value")
 
 
 def cell_select_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ def test_get_rows_by_key_frame(spark):
     keys = spark.createDataFrame([("r1",), ("r9",)], "row_key string")
     got = [(r.row_key, r.family, r.qualifier, r.value) for r in ops.get_rows(_store(spark), keys, "f1").orderBy("qualifier").collect()]
     assert got == [("r1", "f1", "age", "19"), ("r1", "f1", "city", "Oslo")]
+    listed = ops.get_rows(_store(spark), [("t", "r1"), ("t", "r9"), ("u", "r2")], "f1")
+    assert [(r.row_key, r.value) for r in listed.orderBy("qualifier").collect()] == [("r1", "19"), ("r1", "Oslo")]
+    by_row = ops.get_rows(_store(spark), ["r2"])
+    assert sorted(r.value for r in by_row.collect()) == ["30", "decoy"]
 
 
 def test_puts(spark):
