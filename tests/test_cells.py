@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from grist.operators import cells as ops
 from grist.plans import cellstore
 
+# A small cell store made up for the test.
 CELLS = [
     ("t", "r1", "f1", "age", 100, "18"), ("t", "r1", "f1", "age", 200, "19"),
     ("t", "r1", "f1", "city", 100, "Oslo"),

@@ -61,6 +61,7 @@ def test_word_count_job_matches_query(spark, sf001, scratch):
 
 
 def test_order_join_job_reads_a_folder_and_fails_on_bad_ids(spark, scratch):
+    # Export files made up for the test.
     src = os.path.join(scratch, "exports")
     _write_text(src, "customers.csv", ["1,Ann,555-0101", "2,Bo,555-0102"])
     _write_text(src, "orders.csv", ["1,pen,2.50,2024-01-05", "9,pad,1.00,2024-02-01"])

@@ -35,6 +35,7 @@ def java_split(s, sep):
 
 
 def test_word_count_fixture(spark):
+    # Text lines made up for the test, with doubled, leading and trailing spaces.
     lines = ["the cat  sat ", " The cat", "", "   ", "cat\tsat"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.word: r.n for r in count_space_words(df).collect()}

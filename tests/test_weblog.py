@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from grist.plans import weblog
 from tests.conftest import rows
 
-# [field count, url, province, last field, expected reason]; other fields are "x".
+# Log lines made up for the test: [field count, url, province, last field,
+# expected reason]; other fields are "x".
 CASES = [
     [30, "/a", "7", "x", None],
     [36, "/a", "007", "x", None],
