@@ -263,8 +263,8 @@ def approx_distinct_visitors_by_province(spark: SparkSession, data_dir: str) ->
 def approx_top_urls(spark: SparkSession, data_dir: str, share: float = 0.0045) -> DataFrame:
     """Urls holding more than about ``share`` of valid lines, with estimated views.
 
-    One pass: a frequent-items sketch per task, merged once; the total
-    number of valid lines comes from the same aggregate.
+    One pass: a frequent-items sketch per task, merged in two levels; the
+    total number of valid lines travels with the sketches.
     """
     validated = validate_lines(_log(spark, data_dir, "line"))
     urls = keep_rows(validated, _valid()).select(field("_f", URL_AT).alias("url"))
