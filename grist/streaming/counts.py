@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grist.plans.text import count_space_words
 from grist.plans.weblog import validate_lines
-from grist.streaming.common import job_folder, run_until_caught_up, table_stream, write_batch_once
+from grist.streaming.common import (
+    job_folder,
+    list_committed,
+    run_until_caught_up,
+    table_stream,
+    write_batch_once,
+)
 
 WORD_DELTA_SCHEMA = "word string, n bigint, batch_id bigint"
 VIEW_DELTA_SCHEMA = "reason string, province_id int, n bigint, batch_id bigint"
@@ -42,9 +48,17 @@ def start_word_count(
     return _start(lines, per_batch, checkpoint, available_now, "word_count_stream")
 
 
+def _committed_deltas(spark: SparkSession, deltas: str, schema: str) -> DataFrame:
+    """Delta folders whose batch finished writing; an interrupted one is ignored."""
+    paths = [p for _, p in list_committed(spark, deltas, "batch_id=")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", deltas).parquet(*paths)
+
+
 def read_word_counts(spark: SparkSession, deltas: str) -> DataFrame:
     """The running word counts: ``word, n``."""
-    d = spark.read.schema(WORD_DELTA_SCHEMA).parquet(deltas)
+    d = _committed_deltas(spark, deltas, WORD_DELTA_SCHEMA)
     return d.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -63,13 +77,13 @@ def start_page_views(
 
 def read_page_views(spark: SparkSession, deltas: str) -> DataFrame:
     """The running page views per province: ``province_id, views``."""
-    d = spark.read.schema(VIEW_DELTA_SCHEMA).parquet(deltas).where(F.col("reason").isNull())
+    d = _committed_deltas(spark, deltas, VIEW_DELTA_SCHEMA).where(F.col("reason").isNull())
     return d.groupBy("province_id").agg(F.sum("n").cast("bigint").alias("views"))
 
 
 def read_reject_counts(spark: SparkSession, deltas: str) -> DataFrame:
     """The running reject counters beside the page views: ``reason, n``."""
-    d = spark.read.schema(VIEW_DELTA_SCHEMA).parquet(deltas).where(F.col("reason").isNotNull())
+    d = _committed_deltas(spark, deltas, VIEW_DELTA_SCHEMA).where(F.col("reason").isNotNull())
     return d.groupBy("reason").agg(F.sum("n").cast("bigint").alias("n"))
 
 

@@ -150,3 +150,14 @@ def test_hourly_lateness_rule(spark):
     )
     got = {(str(r.window_start), r.province_id): r["count"] for r in hourly.countable_lines(df).groupBy("window_start", "province_id").count().collect()}
     assert got == {("2026-03-02 10:00:00", 7): 2, ("2026-03-02 11:00:00", 7): 1}
+
+
+def test_interrupted_delta_is_not_counted(spark, scratch):
+    # A delta folder without its commit marker stands for a write cut short by a failure.
+    deltas = os.path.join(scratch, "deltas")
+    good = spark.createDataFrame([("a", 2)], "word string, n bigint")
+    good.write.parquet(os.path.join(deltas, "batch_id=0"))
+    partial = os.path.join(deltas, "batch_id=1")
+    good.write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert [tuple(r) for r in counts.read_word_counts(spark, deltas).collect()] == [("a", 2)]
