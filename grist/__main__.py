@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="grist", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
     for name, (_, args) in _JOBS.items():
-        p = sub.add_parser(name)
+        doc = (_JOBS[name][0].__doc__ or "").strip().split("\n\n")[0].replace("\n", " ")
+        p = sub.add_parser(name, help=doc, description=doc)
         for a in args:
             p.add_argument(a)
         if name == "apply-mutations":
