@@ -58,7 +58,8 @@ def with_positions(
     The sorted, numbered data is checkpointed to the session's checkpoint
     folder once (when one is configured; otherwise the deterministic sort is
     recomputed); positions are then offsets from a table with one row per
-    (partition, group), which is broadcast after a size check.
+    (partition, group). That table is broadcast - directly when
+    ``max_groups`` bounds the number of groups, after a size check otherwise.
     """
     keys = [F.col(g) for g in group] + [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = sort_in_ranges(df, keys, num_partitions)
