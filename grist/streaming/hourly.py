@@ -1,5 +1,11 @@
 """Hourly page views per province by event time, each hour closed after a lateness allowance.
 
+Two forms of the same job are provided: a streaming DataFrame of closed
+hours kept in ``applyInPandasWithState`` state (:func:`hourly_counts`, usable
+with any streaming sink), and a JVM-side job that keeps its state as
+per-batch delta tables (:func:`start_hourly_views_by_batch`), which avoids a
+Python call per hour and province and is the one the named query runs.
+
 A valid line with a readable event time belongs to the hour containing it.
 It is late, and left out, when it was received more than ``lateness`` after
 its hour ended; that rule depends on the line alone, so the result does not
@@ -22,27 +28,39 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from grist.functions.timeparse import parse_event_time
-from grist.operators.records import field
+from grist.operators.records import field, keep_rows
 from grist.plans.weblog import EVENT_TIME_AT, validate_lines
-from grist.streaming.common import as_instant, job_folder, run_until_caught_up, table_stream
+from grist.streaming.common import (
+    as_instant,
+    job_folder,
+    list_committed,
+    run_until_caught_up,
+    table_stream,
+    write_batch_once,
+)
 
 OUTPUT_SCHEMA = "window_start timestamp_ntz, province_id int, views bigint"
+DELTA_SCHEMA = "window_start timestamp_ntz, province_id int, deadline_us bigint, views bigint"
+MARK_SCHEMA = "clock_us bigint, batch_id bigint"
 STATE_SCHEMA = "views bigint, deadline_ms bigint"
 
 
 def countable_lines(log_lines: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Valid, timed, on-time lines: ``window_start, province_id, received, deadline_ms``."""
+    """Valid, timed, on-time lines: ``window_start, province_id, received, deadline_ms``.
+
+    Rows are selected with ``keep_rows`` so that the split and the event-time
+    parsing are computed once per line rather than inlined into each filter.
+    """
     validated = validate_lines(log_lines.select("received_at", "line"))
     event_time = parse_event_time(field("_f", EVENT_TIME_AT))
     window_start = F.date_trunc("hour", event_time).cast("timestamp_ntz")
-    deadline = window_start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
-    rows = validated.where(F.col("reason").isNull()).select(
+    rows = keep_rows(validated, F.col("reason").isNull()).select(
         window_start.alias("window_start"),
         "province_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_ntz"),
-        deadline.alias("deadline"),
     )
-    kept = rows.where(F.col("window_start").isNotNull() & (F.col("received_ntz") <= F.col("deadline")))
+    rows = rows.withColumn("deadline", F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS"))
+    kept = keep_rows(rows, F.col("window_start").isNotNull() & (F.col("received_ntz") <= F.col("deadline")))
     return kept.select(
         "window_start",
         "province_id",
@@ -94,6 +112,76 @@ def start_hourly_views(
     return writer.start()
 
 
+def start_hourly_views_by_batch(
+    log_lines: DataFrame, folder: str, checkpoint: str, available_now: bool = False, lateness_hours: int = 2
+) -> StreamingQuery:
+    """The hourly job with its state kept as per-batch delta tables, all JVM-side.
+
+    Each micro-batch writes, exactly once, its counts per (hour, province)
+    and the latest ``received_at`` it saw (the arrival clock). An hour is
+    emitted - once, into ``hours/batch_id=<n>`` - by the first batch after
+    which the clock has passed the hour's end plus the allowance; its count
+    is the sum of its deltas, which can no longer change because every later
+    line arrives after that deadline. No Python runs per group, so the cost
+    per batch follows the batch's lines, not the number of open hours.
+    """
+    deltas, marks, hours = (os.path.join(folder, x) for x in ("deltas", "marks", "hours"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted = countable_lines(batch, lateness_hours).select(
+            "window_start", "province_id", (F.col("deadline_ms") * 1000).alias("deadline_us")
+        )
+        per_hour = counted.groupBy("window_start", "province_id", "deadline_us").agg(
+            F.count(F.lit(1)).alias("views")
+        )
+        write_batch_once(per_hour, deltas, batch_id)
+        clock = F.unix_micros(as_instant(F.col("received_at").cast("timestamp_ntz")))
+        write_batch_once(batch.agg(F.max(clock).alias("clock_us")), marks, batch_id)
+
+        seen = [p for n, p in list_committed(spark, marks, "batch_id=") if n <= batch_id]
+        clocks = spark.read.schema(MARK_SCHEMA).option("basePath", marks).parquet(*seen)
+        times = clocks.agg(
+            F.max("clock_us").alias("now"),
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("clock_us"))).alias("then"),
+        ).first()
+        if times["now"] is None:
+            return
+        found = [p for n, p in list_committed(spark, deltas, "batch_id=") if n <= batch_id]
+        sums = (
+            spark.read.schema(DELTA_SCHEMA).parquet(*found)
+            .groupBy("window_start", "province_id", "deadline_us")
+            .agg(F.sum("views").cast("bigint").alias("views"))
+        )
+        closing = F.col("deadline_us") < F.lit(times["now"])
+        if times["then"] is not None:
+            closing = closing & (F.col("deadline_us") >= F.lit(times["then"]))
+        write_batch_once(sums.where(closing).select("window_start", "province_id", "views"), hours, batch_id)
+
+    writer = (
+        log_lines.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .queryName("hourly_page_views_by_batch")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_hours_by_batch(spark: SparkSession, folder: str, include_open: bool = True) -> DataFrame:
+    """Hours emitted by :func:`start_hourly_views_by_batch`, plus (optionally) the open ones."""
+    if include_open:
+        found = [p for _, p in list_committed(spark, os.path.join(folder, "deltas"), "batch_id=")]
+        if not found:
+            return spark.createDataFrame([], OUTPUT_SCHEMA)
+        deltas = spark.read.schema(DELTA_SCHEMA).parquet(*found)
+        return deltas.groupBy("window_start", "province_id").agg(F.sum("views").cast("bigint").alias("views"))
+    found = [p for _, p in list_committed(spark, os.path.join(folder, "hours"), "batch_id=")]
+    if not found:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(*found)
+
+
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Hours still open in the job's state, with their counts so far."""
     state = spark.read.format("statestore").load(checkpoint)
@@ -115,13 +203,13 @@ def read_hourly_views(spark: SparkSession, output: str, checkpoint: str | None =
 def hourly_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``access_log`` as a stream; return every hour counted so far.
 
-    Hours the stream has closed come from the output table; hours whose
-    allowance has not yet passed at the end of the available input are read
-    from the job's state, so the result covers all input consumed.
+    Runs the JVM-side job (:func:`start_hourly_views_by_batch`). Hours the
+    stream has closed are final; hours whose allowance has not yet passed at
+    the end of the available input are included with their counts so far, so
+    the result covers all input consumed.
     """
     folder = job_folder(spark, "hourly_page_views", os.path.join(data_dir, "access_log.parquet"))
-    output, progress = os.path.join(folder, "hours"), os.path.join(folder, "progress")
     stream = table_stream(spark, data_dir, "access_log")
-    run_until_caught_up(start_hourly_views(stream, output, progress, available_now=True))
-    return read_hourly_views(spark, output, progress)
-
+    progress = os.path.join(folder, "progress")
+    run_until_caught_up(start_hourly_views_by_batch(stream, folder, progress, available_now=True))
+    return read_hours_by_batch(spark, folder)

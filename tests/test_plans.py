@@ -59,3 +59,11 @@ def test_top_urls_limit_before_shuffle(spark, sf001):
 
 def test_top_words_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan(text.top_words(spark, sf001))
+
+
+def test_hourly_rule_splits_each_line_once(spark, sf001):
+    from grist.streaming import hourly
+
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    p = plan(hourly.countable_lines(log))
+    assert p.count("split(") == 1 and p.count("try_make_timestamp_ntz(") == 1

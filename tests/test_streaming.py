@@ -161,3 +161,23 @@ def test_interrupted_delta_is_not_counted(spark, scratch):
     good.write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert [tuple(r) for r in counts.read_word_counts(spark, deltas).collect()] == [("a", 2)]
+
+
+def test_hourly_by_batch_emits_each_hour_once_and_final(spark, sf001, scratch):
+    schema = _spark_schema(spark, f"{sf001}/access_log.parquet")
+    src = os.path.join(scratch, "log")
+    _, paths = _slices(f"{sf001}/access_log.parquet", src, ["received_at", "line_id"], 6)
+    later = _hide(paths[3:])
+    folder, progress = os.path.join(scratch, "job"), os.path.join(scratch, "progress")
+    run_until_caught_up(hourly.start_hourly_views_by_batch(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
+    _arrive(later)
+    run_until_caught_up(hourly.start_hourly_views_by_batch(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    expected = collections.Counter(tuple(r) for r in hourly.countable_lines(log).groupBy("window_start", "province_id").count().collect())
+    everything = collections.Counter(tuple(r) for r in hourly.read_hours_by_batch(spark, folder).collect())
+    assert everything == expected
+    emitted = [tuple(r) for r in hourly.read_hours_by_batch(spark, folder, include_open=False).collect()]
+    keys = [(w, p) for w, p, _ in emitted]
+    assert len(keys) == len(set(keys)) and len(keys) > 0
+    final = {(w, p): n for w, p, n in expected}
+    assert all(final[(w, p)] == n for w, p, n in emitted)
