@@ -37,6 +37,11 @@ def table_stream(
     return file_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
+# Version of the folder layout the jobs write. A job whose layout changes
+# gets a new folder instead of resuming progress it cannot read.
+LAYOUT_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for one job over one source, below the checkpoint folder.
 
@@ -44,7 +49,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     restarted job finds its progress.
     """
     key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(ensure_checkpoint_dir(spark), "grist", job, key)
+    return os.path.join(ensure_checkpoint_dir(spark), "grist", f"layout-{LAYOUT_VERSION}", job, key)
 
 
 def as_instant(ntz: Column | str) -> Column:

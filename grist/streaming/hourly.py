@@ -208,7 +208,7 @@ def hourly_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the end of the available input are included with their counts so far, so
     the result covers all input consumed.
     """
-    folder = job_folder(spark, "hourly_page_views", os.path.join(data_dir, "access_log.parquet"))
+    folder = job_folder(spark, "hourly_page_views_by_batch", os.path.join(data_dir, "access_log.parquet"))
     stream = table_stream(spark, data_dir, "access_log")
     progress = os.path.join(folder, "progress")
     run_until_caught_up(start_hourly_views_by_batch(stream, folder, progress, available_now=True))
