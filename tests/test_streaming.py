@@ -181,3 +181,12 @@ def test_hourly_by_batch_emits_each_hour_once_and_final(spark, sf001, scratch):
     assert len(keys) == len(set(keys)) and len(keys) > 0
     final = {(w, p): n for w, p, n in expected}
     assert all(final[(w, p)] == n for w, p, n in emitted)
+
+
+def test_job_folder_is_stable_and_versioned(spark):
+    from grist.streaming.common import LAYOUT_VERSION, job_folder
+
+    a = job_folder(spark, "some_job", "/data/tables/log.parquet")
+    assert a == job_folder(spark, "some_job", "/data/tables/log.parquet")
+    assert a != job_folder(spark, "some_job", "/data/other/log.parquet")
+    assert f"layout-{LAYOUT_VERSION}" in a and "some_job" in a
