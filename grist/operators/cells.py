@@ -129,7 +129,7 @@ def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     most = counts.agg(F.max("_k")).first()[0] or 0
     if most == 0:
         return cells.select(*CELL_COLUMNS)
-    counts = broadcast_if_bounded(counts)
+    counts = broadcast_if_bounded(counts, materialised=True)
     newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
     touched = cells.join(counts.select(*COORDINATE), COORDINATE, "left_semi")
     ranked = touched.select(*VERSION, F.row_number().over(newest_first).alias("_r"))
@@ -139,7 +139,7 @@ def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
         .where(F.col("_r") <= F.col("_k"))
         .select(*VERSION)
     )
-    removed = broadcast_if_bounded(cut_lineage(removed))
+    removed = broadcast_if_bounded(removed)
     return cells.join(removed, VERSION, "left_anti").select(*CELL_COLUMNS)
 
 
@@ -232,7 +232,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         candidates = newest.where(F.col("_r") <= F.col("_d")).select(*VERSION).unionByName(rewritten)
     else:
         candidates = rewritten
-    candidates = broadcast_if_bounded(cut_lineage(candidates.distinct()))
+    candidates = broadcast_if_bounded(candidates.distinct())
     passing = base.join(candidates, VERSION, "left_anti")
     replayed_base = base.join(candidates, VERSION, "left_semi").select(
         *CELL_COLUMNS,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grist.session import cut_lineage
+
 # Largest side, in rows and in bytes of data, that is shipped to every task.
 # Above either bound the join falls back to a shuffle join.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -33,25 +35,28 @@ def is_bounded(
 ) -> bool:
     """Whether ``side`` has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    One small job reads at most ``max_rows + 1`` rows and sums their
-    approximate size.
+    Every task counts its own rows and their approximate size; only those
+    sums are brought together.
     """
-    probe = side.limit(max_rows + 1).agg(
+    size = side.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(side)), F.lit(0)).alias("b")
     ).first()
-    return probe["n"] <= max_rows and probe["b"] <= max_bytes
+    return size["n"] <= max_rows and size["b"] <= max_bytes
 
 
 def broadcast_if_bounded(
     side: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    materialised: bool = False,
 ) -> DataFrame:
-    """Hint ``side`` for broadcast only when :func:`is_bounded` holds.
+    """``side``, computed once, and hinted for broadcast only when :func:`is_bounded` holds.
 
     Otherwise Spark plans a shuffle join (or its own broadcast, when its
-    measured size allows).
+    measured size allows). The rows that were counted are the rows joined.
+    Pass ``materialised`` for a side that already reads from a checkpoint.
     """
+    side = side if materialised else cut_lineage(side)
     return F.broadcast(side) if is_bounded(side, max_rows, max_bytes) else side
 
 

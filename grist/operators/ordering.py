@@ -11,6 +11,8 @@ partition - plus per-partition offsets from a small count table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,10 +57,10 @@ def with_positions(
     """Add ``name``, the 1-based position of each row in ``order`` within ``group``.
 
     ``group`` columns lead the sort, so each group's rows are contiguous.
-    The sorted, numbered data is checkpointed to the session's checkpoint
-    folder once (when one is configured; otherwise the deterministic sort is
-    recomputed); positions are then offsets from a table with one row per
-    (partition, group). That table is broadcast - directly when
+    Null is a group of its own. The sorted, numbered data is written once to
+    the session's checkpoint folder, because range boundaries are sampled anew
+    when a plan runs again; positions are then offsets from a table with one
+    row per (partition, group). That table is broadcast - directly when
     ``max_groups`` bounds the number of groups, after a size check otherwise.
     """
     keys = [F.col(g) for g in group] + [F.col(c) if isinstance(c, str) else c for c in order]
@@ -78,7 +80,10 @@ def with_positions(
     )
     # One offset row per (partition, group): with a known number of groups the
     # table is provably small; otherwise its size is checked first.
+    offsets = offsets.select("_offset", "_first", *[F.col(c).alias(f"_o{i}") for i, c in enumerate(["_pid", *group])])
     small = F.broadcast(offsets) if max_groups is not None else broadcast_if_bounded(offsets)
-    joined = numbered.join(small, ["_pid", *group])
+    same = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(["_pid", *group])]
+    joined = numbered.join(small, reduce(and_, same))
     pos = F.col("_offset") + (F.col("_local") - F.col("_first")) + 1
-    return joined.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_local", "_offset", "_first")
+    own = ["_mid", "_pid", "_local", "_offset", "_first", *[f"_o{i}" for i in range(len(same))]]
+    return joined.withColumn(name, pos.cast("bigint")).drop(*own)

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to the checkpointed data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -56,21 +58,20 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder when one is configured.
-
-    Later stages then read the written data instead of recomputing it, and
-    lost executors cost a re-read, not a recomputation. Without a checkpoint
-    folder (possible only on a cluster that names none) the plan is returned
-    as is; callers only rely on it being deterministic, which every caller in
-    this library is.
+    """``df`` written once to the checkpoint folder, and read from there on.
+
+    Later stages see exactly the written rows, even where the plan would give
+    others on a second run (sampled range boundaries, row ids), and lost
+    executors cost a re-read. A cluster session that names no
+    ``spark.checkpoint.dir`` fails here with a message that says so. Spark
+    deletes the files when the result is no longer referenced, provided the
+    session was built with :data:`DEFAULT_CONF`.
     """
     spark = df.sparkSession
-    if has_checkpoint_dir(spark) or spark.sparkContext.master.startswith("local"):
-        ensure_checkpoint_dir(spark)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    return df
+    root = ensure_checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
