@@ -3,8 +3,12 @@
 A document's signature holds 40 MinHash values of 12 bits each in 8 chunks of
 5 values. Two signatures that differ in at most 15 values differ in at most
 one value of some chunk (pigeonhole), so each chunk is looked up with every
-single value left out: 40 keys a document find all such pairs. Pairs that
-share a key are confirmed on their whole shingle sets.
+single value left out: 40 keys a document find all such pairs.
+
+An odd sketch of the whole set (for each of 1024 bins, whether it holds an odd
+number of shingles) goes with it. Two sketches differ in no more bits than the
+sets do in shingles, so it rules out pairs without losing any. What is left is
+confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from grist.operators.joins import broadcast_if_bounded
 from grist.session import cut_lineage
 
 CHUNKS, VALUES, BITS = 8, 5, 12
+BINS = 1024
 #: Keys find all pairs up to this signature distance, and nearly all beyond it.
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1
 #: Pairs further apart are not confirmed; at a similarity of 0.8 that is fewer than one pair in 100,000.
@@ -44,25 +49,31 @@ def _signatures(width: int):
             some = np.flatnonzero(sizes)
             sums = np.zeros((2, len(sets)), np.uint64)
             chunks = np.zeros((len(sets), CHUNKS), np.uint64)
+            odd = np.zeros((len(sets), BINS), bool)
             if len(some):
                 every = np.concatenate([sets[i] for i in some])
                 starts = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
                 sums[0, some] = np.add.reduceat(every, starts)
                 sums[1, some] = np.add.reduceat(wordhash.mix(every), starts)
+                bins = np.repeat(some, sizes[some]) * BINS + (every >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+                odd = (np.bincount(bins, minlength=odd.size) % 2 == 1).reshape(odd.shape)
                 for i in range(CHUNKS * VALUES):
                     least = np.minimum.reduceat((every ^ _FLIPS[i]) * _FACTORS[i], starts)
                     value = wordhash.mix(least) >> np.uint64(64 - BITS)
                     chunks[some, i // VALUES] |= value << np.uint64(BITS * (i % VALUES))
-            flat = _signed(chunks.reshape(-1))
+            lists = [chunks.reshape(-1), np.packbits(odd, axis=1).reshape(-1).view(np.uint64)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes.astype(np.int64)),
                     _signed(sums[0]),
                     _signed(sums[1]),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, CHUNKS, dtype=np.int32)), flat),
+                    *(
+                        pa.ListArray.from_arrays(pa.array(np.linspace(0, len(x), len(sets) + 1).astype(np.int32)), _signed(x))
+                        for x in lists
+                    ),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "chunks"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "chunks", "odd"],
             )
 
     return run
@@ -102,6 +113,15 @@ def _distance(a: str, b: str) -> Column:
     return F.expr(" + ".join(parts))
 
 
+def _possible(percent: int) -> Column:
+    """Whether two classes (columns ending in 1 and 2) can be similar enough, cheapest tests first."""
+    sizes = F.expr(f"100 * least(n1, n2) >= {percent} * greatest(n1, n2)")
+    differing = " + ".join(f"bit_count(odd1[{i}] ^ odd2[{i}])" for i in range(BINS // 64))
+    # Sets of n1 and n2 shingles with d in only one of them have similarity (n1 + n2 - d) / (n1 + n2 + d).
+    odd = F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (n1 + n2)")
+    return sizes & odd & (_distance("chunks1", "chunks2") <= MOST_DISTANCE)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets have at least the given Jaccard similarity.
 
@@ -113,43 +133,47 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity_percent: i
     null id takes no part in links and stays. Other columns are ignored.
 
     Equal sets are one class from the start, so exact copies cost no
-    comparison. Within a key, classes are first compared with one of them
-    only. What that leaves unconnected is then compared pair by pair, so no
+    comparison. Within a key, classes are first compared only with the one
+    that shares its keys with most others, which is the likely original of a
+    group of edited copies. Then those in other components are compared, so no
     link is lost and a large group of near copies doesn't meet all against all.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = cut_lineage(
         rows.mapInArrow(
-            _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, chunks array<long>"
+            _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, chunks array<long>, odd array<long>"
         )
     )
     classes = cut_lineage(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.min("chunks").alias("chunks"))
-    )
-    keyed = classes.select("node", "chunks", F.explode(_keys("chunks")).alias("key"))
-    shared = cut_lineage(
-        keyed.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.struct("node", "chunks")).alias("lead"),
-            F.max(F.struct(F.xxhash64("node"), "node", "chunks")).alias("other"),
-        ).where("n > 1").drop("n")
+        .agg(F.min("doc_id").alias("node"), F.min("chunks").alias("chunks"), F.min("odd").alias("odd"))
     )
-    in_key = cut_lineage(keyed.join(shared.select("key"), "key"))
-    led = in_key.join(shared, "key")
-    tried = _pairs(_close(led.withColumn("a", F.col("lead.node")), "chunks", "lead.chunks"))
-    tried = tried.unionByName(_pairs(_close(led.withColumn("a", F.col("other.node")), "chunks", "other.chunks")))
-    links = _confirmed(rows, cut_lineage(tried.distinct()), width, similarity_percent)
+    sketches = classes.select("node", F.col("n_shingles").alias("n"), "chunks", "odd")
+    keyed = classes.select("node", F.explode(_keys("chunks")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    in_key = cut_lineage(keyed.join(shared, "key"))
+    known = in_key.groupBy("node").agg(F.sum("n").alias("known"))
+    lead = in_key.join(known, "node").groupBy("key").agg(F.max(F.struct("known", (-F.col("node")).alias("node"))).alias("lead"))
+    led = in_key.join(lead.select("key", (-F.col("lead.node")).alias("a")), "key")
+    possible = _with_sketches(_with_sketches(_pairs(led).distinct(), sketches, "a", "1"), sketches, "b", "2")
+    tried = cut_lineage(possible.where(_possible(similarity_percent)).select("a", "b").distinct())
+    links = _confirmed(rows, tried, width, similarity_percent)
     part = cut_lineage(connected_components(links))
 
-    placed = in_key.join(part.withColumnRenamed("component", "c"), "node", "left").withColumn("c", F.coalesce("c", "node"))
-    mixed = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    placed = cut_lineage(placed.join(mixed.select("key"), "key"))
-    left, right = (placed.select("key", *[F.col(x).alias(f"{x}{i}") for x in ("node", "c", "chunks")]) for i in (1, 2))
-    rest = _close(left.join(right, "key").where("c1 < c2"), "chunks1", "chunks2")
-    rest = _pairs(rest.select(F.col("node1").alias("a"), F.col("node2").alias("node")))
-    more = _confirmed(rows, cut_lineage(rest.distinct().join(tried, ["a", "b"], "left_anti")), width, similarity_percent)
+    placed = in_key.select("key", "node").join(part.withColumnRenamed("component", "c"), "node", "left")
+    placed = placed.withColumn("c", F.coalesce("c", "node"))
+    mixed = placed.groupBy("key", "c").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+    mixed = mixed.agg(F.max(F.struct("n", "c")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    placed = cut_lineage(placed.join(mixed.select("key", F.col("most.c").alias("most")), "key").join(sketches, "node"))
+    # Only what isn't in a key's largest component looks for others there.
+    named = ("node", "c", "n", "odd", "chunks")
+    left = placed.where("c <> most").select("key", *[F.col(x).alias(f"{x}1") for x in named])
+    right = placed.select("key", "most", *[F.col(x).alias(f"{x}2") for x in named])
+    apart = (left.key == right.key) & F.expr("c1 < c2 or c2 = most")
+    rest = left.join(right, apart & _possible(similarity_percent)).select(F.col("node1").alias("a"), F.col("node2").alias("node"))
+    rest = cut_lineage(_pairs(rest).distinct().join(tried, ["a", "b"], "left_anti"))
+    more = _confirmed(rows, rest, width, similarity_percent)
     if not more.isEmpty():
         part = cut_lineage(connected_components(links.unionByName(more)))
 
@@ -166,8 +190,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity_percent: i
     )
 
 
-def _close(df: DataFrame, a: str, b: str) -> DataFrame:
-    return df.where(_distance(a, b) <= MOST_DISTANCE)
+def _with_sketches(pairs: DataFrame, sketches: DataFrame, end: str, mark: str) -> DataFrame:
+    named = {c: f"{c}{mark}" for c in ("n", "chunks", "odd")} | {"node": end}
+    return pairs.join(sketches.withColumnsRenamed(named), end)
 
 
 def _pairs(df: DataFrame) -> DataFrame:
