@@ -3,45 +3,76 @@
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers at most; it then starts anew.
+#: Words whose ids a worker remembers before it starts anew, with the former ones at hand.
 MOST_WORDS = 500_000
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+# Byte-level vocabularies write each byte as a visible character: itself where
+# Latin-1 has one, else the next free one from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space.
 
     No token of such a vocabulary spans white space, so a text's ids are those
-    of its space-separated words in turn, and each word is encoded once.
+    of its space-separated words in turn, and each word is encoded once. Words
+    of Latin letters go straight to the vocabulary's merges, as the tokenizer
+    would hand them on after its own clean-up; all others pass the tokenizer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+        self.marks = dict(zip((b".", b","), self._whole([b".", b","]), strict=True))
+
+    def _whole(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        ids, of = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids, np.int64)
+        ends = [0, *(np.searchsorted(of, np.arange(len(words)), side="right") * 4).tolist()]
+        return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _letters(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters, one full stop or comma allowed at its end; None for others."""
+        mark = self.marks.get(word[-1:], b"")
+        letters = (word[:-1] if mark else word).lower()
+        ids = self.known.get(letters) or self.before.get(letters)
+        text = letters.decode()
+        if not text.isalpha() or max(text) >= "\u0250":
+            return None
+        if ids is None:
+            clean = unicodedata.normalize("NFC", text).lower()
+            if not clean.isalpha():
+                return None
+            merged = self.tokenizer.model.tokenize(clean.encode().decode("latin-1").translate(_BYTE_LETTERS))
+            ids = self.known[letters] = struct.pack(f"<{len(merged)}I", *[t.id for t in merged])
+        return ids + mark
 
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers; null is empty."""
         split = [(text or b"").split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            of = np.array(found.word_ids, np.int64)
-            ends = np.searchsorted(of, np.arange(len(part)), side="right") * 4
-            begin = 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = ids[begin:end]
-                begin = end
+        if len(self.known) > MOST_WORDS:
+            self.known, self.before = {}, self.known
+        other = []
+        for word in set().union(*split).difference(self.known):
+            ids = self.before.get(word) or self._letters(word)
+            if ids is None:
+                other.append(word)
+            else:
+                self.known[word] = ids
+        for at in range(0, len(other), 10_000):
+            part = other[at : at + 10_000]
+            self.known.update(zip(part, self._whole(part), strict=True))
         get = self.known.__getitem__
         return [b"".join(map(get, words)) for words in split]
 

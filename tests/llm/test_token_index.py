@@ -12,7 +12,7 @@ from grist.llm import token_index, tokens
 from grist.llm.storage import new_folder
 
 # Made-up texts with odd characters.
-TEXTS = [None, "", " ", "Hello, WORLD's  end\n\tnow", "é e\u0301 ΑΣ Σ ß ﬁ 日本語 a\x1cb c\x85d e\u00a0f\u3000g", "<|endoftext|> x<|startoftext|>", "1234 $$$ ab$c"]
+TEXTS = [None, "", " ", "Hello, WORLD's  end\n\tnow", "é e\u0301 ΑΣ Σ ß ﬁ 日本語 a\x1cb c\x85d e\u00a0f\u3000g", "<|endoftext|> x<|startoftext|>", "1234 $$$ ab$c it's İI ÀÉ, É. ª. ,. .", "e\u0301a, Ŀa ŉa ǅ x."]
 
 
 def test_words_encode_as_the_whole_text():
@@ -23,6 +23,14 @@ def test_words_encode_as_the_whole_text():
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_real_texts_encode_alike(spark, sf001):
+    path = tokens.vocabulary_path()
+    plain, quick = Tokenizer.from_file(path), tokens.WordEncoder(path)
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    for text, ids in zip(texts, quick.encode([t and t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 2), (1000, 1), (70_000, 49_000), (140_000, 90_000)])
 def test_access_count_and_locate(n, top):
     rng = np.random.default_rng(n)
