@@ -2,9 +2,9 @@
 
 Every passage of every document is a query against an inverted index of the
 test items. A posting's weight is its share of the item's BM25 score for
-itself, so that one threshold fits items of any length. Words that no item
-has cost one lookup, and a passage is only searched if the greatest weights of
-its words can reach the threshold.
+itself, so that one threshold fits items of any length. Before a passage is searched, the
+greatest weights of its words are summed over all items, then for each pair of
+items; only where such a sum reaches the threshold can an item be found.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ OVERLAP = 0.5
 #: Shorter items can't be told from ordinary text.
 LEAST_ITEM_WORDS = 8
 #: Bytes of item texts in one index; more items are searched in several indexes.
-INDEX_BYTES = 32_000_000
-_K1, _B, _POSTINGS = 1.2, 0.75, 64
+INDEX_BYTES = 8_000_000
+_K1, _B, _POSTINGS, _GROUP = 1.2, 0.75, 64, 2
 
 
 class ItemIndex:
@@ -41,8 +41,8 @@ class ItemIndex:
         # The last quarter of an item stands for its answer, the rest for its question.
         halves = [(h[: len(h) - len(h) // 4], h[len(h) - len(h) // 4 - 1 :]) for _, h in items]
         self.parts = [tuple(np.unique(wordhash.chain(part, 2)) for part in both) for both in halves]
-        distinct = [np.unique(h, return_counts=True) for _, h in items]
         none = [np.zeros(0, np.uint64)]
+        distinct = [np.unique(h, return_counts=True) for _, h in items]
         self.words, frequency = np.unique(np.concatenate([u for u, _ in distinct] or none), return_counts=True)
         idf = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))
         mean = sum(len(h) for _, h in items) / max(1, len(items))
@@ -58,6 +58,27 @@ class ItemIndex:
         starts = [range(0, len(i), _POSTINGS) for i, _ in postings]
         self.block_greatest = [[max(w[s : s + _POSTINGS]) for s in at] for at, (_, w) in zip(starts, postings, strict=True)]
 
+        groups = [{} for _ in postings]
+        for own, (numbers, shares) in zip(groups, postings, strict=True):
+            for number, share in zip(numbers, shares, strict=True):
+                own[number // _GROUP] = max(share, own.get(number // _GROUP, 0.0))
+        self.groups = np.array([g for own in groups for g in own], np.int64)
+        self.group_greatest = np.array([share for own in groups for share in own.values()])
+        self.first_group = np.concatenate([[0], np.cumsum([len(own) for own in groups])]).astype(np.int64)
+
+    def _live(self, begin: np.ndarray, end: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Which passages (ranges of word places) can reach the threshold within some group of items."""
+        sizes = end - begin
+        passage = np.repeat(np.arange(len(begin)), sizes)
+        place = np.arange(len(passage)) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
+        passage, place = passage[known[place]], place[known[place]]
+        passage, word = np.divmod(np.unique(passage * len(self.words) + at[place]), len(self.words))
+        sizes = self.first_group[word + 1] - self.first_group[word]
+        entry = np.arange(sizes.sum()) + np.repeat(self.first_group[word] - (np.cumsum(sizes) - sizes), sizes)
+        groups = len(self.item_ids) // _GROUP + 1
+        sums = np.bincount(np.repeat(passage, sizes) * groups + self.groups[entry], self.group_greatest[entry], len(begin) * groups)
+        return sums.reshape(len(begin), groups).max(axis=1) >= THRESHOLD - 1e-6
+
     def search(self, words: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         """All items whose weights of the given distinct words sum to the threshold or more."""
         # Each cursor: current item, place in the postings, word.
@@ -117,11 +138,12 @@ class ItemIndex:
         begin = first[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
         end = np.minimum(begin + 2 * step, first[row + 1])
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for p in np.flatnonzero(reach[end] - reach[begin] >= THRESHOLD - 1e-6).tolist():
+        possible = np.flatnonzero(reach[end] - reach[begin] >= THRESHOLD - 1e-6)
+        parts = [possible[i : i + 512] for i in range(0, len(possible), 512)]
+        live = [p for part in parts for p in part[self._live(begin[part], end[part], at, known)].tolist()]
+        for p in live:
             a, b = begin[p], end[p]
             words = np.unique(at[a:b][known[a:b]])
-            if self.greatest[words].sum() < THRESHOLD:
-                continue
             shingles = None
             for item, total in self.search(words.tolist(), THRESHOLD):
                 shingles = wordhash.chain(hashes[a:b], 2) if shingles is None else shingles

@@ -64,13 +64,20 @@ def _sentences(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return [hashes, *begun], np.cumsum(new) - 1, rows[begin], starts[begin], stops[last]
 
 
-def _common(hashes: np.ndarray, of_row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes that enough rows have; where they occur; which of them occurs there."""
+def _telling(hashes: np.ndarray, of_row: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes that enough rows have and that toxic rows have more often; where they occur; which one occurs there.
+
+    The others could only get a weight of 0, and they are nearly all words of a text.
+    """
     vocabulary, word = np.unique(hashes, return_inverse=True)
-    in_rows = np.unique(word * max(1, rows) + of_row) // max(1, rows)
-    common = np.bincount(in_rows, minlength=len(vocabulary)) >= LEAST_DOCUMENTS
-    used = np.flatnonzero(common[word])
-    return vocabulary[common], used, (np.cumsum(common) - 1)[word[used]]
+    pairs = np.unique(word * max(1, len(toxic)) + of_row)
+    word_of, row_of = np.divmod(pairs, max(1, len(toxic)))
+    rows = np.bincount(word_of, minlength=len(vocabulary))
+    every = np.bincount(word_of, weight[row_of], len(vocabulary))
+    share = np.bincount(word_of, (weight * toxic)[row_of], len(vocabulary)) / np.maximum(every, 1e-9)
+    telling = (rows >= LEAST_DOCUMENTS) & (share >= min(1.0, 1.5 * (weight * toxic).sum() / max(weight.sum(), 1e-9)))
+    used = np.flatnonzero(telling[word])
+    return vocabulary[telling], used, (np.cumsum(telling) - 1)[word[used]]
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> SentenceModel:
@@ -78,7 +85,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> SentenceModel
     kinds, sentence, row, _, _ = _sentences(texts)
     vocabulary, places, words = [], [], []
     for hashes in kinds:
-        known, used, word = _common(hashes, row[sentence], len(texts))
+        known, used, word = _telling(hashes, row[sentence], toxic, weight)
         places.append(sentence[used])
         words.append(word + sum(map(len, vocabulary)))
         vocabulary.append(known)
