@@ -147,11 +147,15 @@ def emp_case_job(spark: SparkSession, input_path: str, output: str) -> None:
     result.write.mode("errorifexists").parquet(output)
 
 
-def name_buckets_job(spark: SparkSession, input_path: str, output: str) -> None:
-    """Staff names split by initial into ``bucket=0`` and ``bucket=1`` outputs."""
+def name_buckets_job(spark: SparkSession, input_path: str, output: str, files_per_bucket: int = 1) -> None:
+    """Staff names split by initial into ``bucket=0`` and ``bucket=1`` outputs.
+
+    Each output is one file; more files spread a large one over as many tasks.
+    """
     emp = spark.read.parquet(input_path).where(F.col("ename").isNotNull())
     rows = emp.select("empno", "ename", staff_plans.initial_bucket().alias("bucket"))
-    rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(output)
+    part = F.pmod(F.xxhash64("empno"), F.lit(files_per_bucket))
+    rows.repartition("bucket", part).write.mode("errorifexists").partitionBy("bucket").parquet(output)
 
 
 def log_table_job(spark: SparkSession, input_path: str, table: str, quarantine: str) -> None:
