@@ -60,7 +60,9 @@ def start_cell_mutations(
 
 def cell_mutations_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``cell_mutations`` as a stream over ``cells``; return the current store."""
-    folder = job_folder(spark, "cell_mutation_stream", os.path.join(data_dir, "cell_mutations.parquet"))
+    folder = job_folder(
+        spark, "cell_mutation_stream", os.path.join(data_dir, "cell_mutations.parquet"), os.path.join(data_dir, "cells.parquet")
+    )
     versions, progress = os.path.join(folder, "store"), os.path.join(folder, "progress")
     initial = spark.read.parquet(os.path.join(data_dir, "cells.parquet"))
     stream = table_stream(spark, data_dir, "cell_mutations")

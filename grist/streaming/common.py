@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,24 +33,57 @@ def file_stream(
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The ``<table>.parquet`` files of ``data_dir`` read as a stream."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).schema
+    """``<table>.parquet`` of ``data_dir``, a file or a folder of files, read as a stream."""
+    path = os.path.join(data_dir, f"{table}.parquet")
+    schema = spark.read.parquet(path).schema
+    fs, jpath = _fs(spark, path)
+    if fs.getFileStatus(jpath).isDirectory():
+        return file_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
     return file_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 
 # Version of the folder layout the jobs write. A job whose layout changes
 # gets a new folder instead of resuming progress it cannot read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job over one source, below the checkpoint folder.
+def job_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """Folder for one job over its sources, below the checkpoint folder.
 
-    The same job over the same source always maps to the same folder, so a
-    restarted job finds its progress.
+    The same job over the same sources finds its earlier folder, and so its
+    progress, as long as files were only added to them. If a file that it has
+    seen was changed or removed, the job starts afresh in a new folder.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(ensure_checkpoint_dir(spark), "grist", f"layout-{LAYOUT_VERSION}", job, key)
+    located = [_fs(spark, source) for source in sources]
+    names = [fs.makeQualified(path).toString() for fs, path in located]
+    key = hashlib.sha1("\n".join(names).encode("utf-8")).hexdigest()[:16]
+    base = os.path.join(ensure_checkpoint_dir(spark), "grist", f"layout-{LAYOUT_VERSION}", job, key)
+    now = {name: version for fs, path in located for name, version in _versions(fs, path)}
+
+    fs, records = _fs(spark, os.path.join(base, "seen"))
+    last = max((s.getPath().getName() for s in fs.listStatus(records)), default=None) if fs.exists(records) else None
+    run = number = 0
+    if last:
+        run, number = (int(x) for x in last.removesuffix(".json").split("-"))
+        seen = json.loads(spark.read.text(os.path.join(base, "seen", last)).first()[0])
+        if any(now.get(name) != version for name, version in seen.items()):
+            run += 1
+    if not last or seen != now:
+        out = fs.create(_fs(spark, os.path.join(base, "seen", f"{run:06d}-{number + 1:06d}.json"))[1])
+        out.write(bytearray(json.dumps(now).encode("utf-8")))
+        out.close()
+    return os.path.join(base, f"run-{run}")
+
+
+def _versions(fs, path) -> list[tuple[str, str]]:
+    """Name and version (size and time of change) of every data file below ``path``."""
+    found = []
+    files = fs.listFiles(path, True) if fs.exists(path) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), f"{status.getLen()} {status.getModificationTime()}"))
+    return found
 
 
 def as_instant(ntz: Column | str) -> Column:

@@ -190,3 +190,27 @@ def test_job_folder_is_stable_and_versioned(spark):
     assert a == job_folder(spark, "some_job", "/data/tables/log.parquet")
     assert a != job_folder(spark, "some_job", "/data/other/log.parquet")
     assert f"layout-{LAYOUT_VERSION}" in a and "some_job" in a
+
+
+def test_replaced_table_starts_afresh_and_added_file_resumes(spark, scratch):
+    from grist.streaming.common import job_folder
+    from grist.streaming.counts import word_count_streaming
+
+    table = f"{scratch}/corpus_lines.parquet"
+
+    def write(line, mode):
+        df = spark.createDataFrame([(1, "f", line)], "line_id long, file_name string, line string")
+        df.coalesce(1).write.mode(mode).parquet(table)
+
+    def counts():
+        return {r["word"]: r["n"] for r in word_count_streaming(spark, scratch).collect()}
+
+    write("a b a", "overwrite")
+    assert counts() == {"a": 2, "b": 1}
+    first = job_folder(spark, "word_count_stream", table)
+    write("b c", "append")
+    assert counts() == {"a": 2, "b": 2, "c": 1}
+    assert job_folder(spark, "word_count_stream", f"file:{table}") == first
+    write("x y z", "overwrite")
+    assert counts() == {"x": 1, "y": 1, "z": 1}
+    assert job_folder(spark, "word_count_stream", table) != first
