@@ -68,8 +68,12 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secondary_sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs ordered by key (UTF-16) then value inside two hash buckets; fails on a bad value."""
-    pairs = parse_pairs(_pairs(spark, data_dir), strict=True).select("key", "value")
+    """Pairs ordered by key (UTF-16) then value inside two hash buckets.
+
+    Reads the pairs without bad values, as any of those fails the job.
+    """
+    lines = read_table(spark, data_dir, f"{PAIR_TABLE}_clean").select("line")
+    pairs = parse_pairs(lines, strict=True).select("key", "value")
     return bucketed_order(pairs)
 
 
