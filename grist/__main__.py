@@ -9,6 +9,8 @@ Examples::
     python -m grist secondary-sort pairs/ out/sorted
     python -m grist emp-case emp.parquet out/emp_case
     python -m grist copy-column cells.parquet cells.parquet out/cells
+    python -m grist copy-column a.parquet b.parquet out/cells --family info --qualifier mobile
+    python -m grist move-columns cells.parquet out/cells ops:profile student_info f1:age=info:age f1:phone=info:mobile
     python -m grist apply-mutations cells.parquet cell_mutations.parquet out/store
 """
 
@@ -35,10 +37,14 @@ _JOBS = {
     "name-buckets": (jobs.name_buckets_job, ["input", "output"]),
     "log-table": (jobs.log_table_job, ["input", "table", "quarantine"]),
     "copy-column": (jobs.copy_column_job, ["source", "target", "output"]),
+    "move-columns": (jobs.move_columns_job, ["cells", "output", "source_table", "target_table", "columns"]),
+    "daily-sales": (jobs.daily_sales_job, ["input", "output", "aside"]),
     "apply-mutations": (jobs.apply_mutations_job, ["cells", "mutations", "output"]),
     "scan-cells": (jobs.scan_cells_job, ["cells", "output"]),
 }
 
+_COPY_OPTIONS = ("source_table", "target_table", "family", "qualifier")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="grist", description=__doc__.splitlines()[0])
@@ -47,13 +53,16 @@ def main(argv: list[str] | None = None) -> int:
         doc = (_JOBS[name][0].__doc__ or "").strip().split("\n\n")[0].replace("\n", " ")
         p = sub.add_parser(name, help=doc, description=doc)
         for a in args:
-            p.add_argument(a)
+            p.add_argument(a, nargs="+" if a == "columns" else None)
         if name == "apply-mutations":
             p.add_argument("--mode", default="all", choices=["all", "puts", "deletes", "delete-all-versions"])
+        if name == "copy-column":
+            for option in _COPY_OPTIONS:
+                p.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS)
     ns = parser.parse_args(argv)
     fn, args = _JOBS[ns.job]
     spark = build_session(app_name=f"grist {ns.job}")
-    kwargs = {"mode": ns.mode} if ns.job == "apply-mutations" else {}
+    kwargs = {o: getattr(ns, o) for o in ("mode", *_COPY_OPTIONS) if o not in args and hasattr(ns, o)}
     result = fn(spark, *[getattr(ns, a) for a in args], **kwargs)
     if result is not None:
         print(json.dumps(result, default=str))

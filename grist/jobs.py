@@ -17,6 +17,7 @@ from grist.functions.hashing import hash_bucket, utf16_sort_key
 from grist.operators import cells as cell_ops
 from grist.operators.ordering import sort_in_ranges
 from grist.plans import pairs as pair_plans
+from grist.plans import sales as sales_plans
 from grist.plans import shop as shop_plans
 from grist.plans import staff as staff_plans
 from grist.plans import text as text_plans
@@ -105,6 +106,15 @@ def shop_tables_job(spark: SparkSession, input_path: str, customers: str, orders
     return {r["target"]: r["rows"] for r in shop_plans.target_counts(c).collect()}
 
 
+def daily_sales_job(spark: SparkSession, input_path: str, output: str, aside: str) -> int:
+    """Revenue per product and day, and the orders set aside with their reason; a rerun replaces both."""
+    records = _numbered_lines(spark, input_path).select("line_id", "line")
+    priced = sales_plans.priced_orders(shop_plans.orders_of(shop_plans.classify(records)))
+    replace_table(sales_plans.sales_by_day(priced), output)
+    replace_table(sales_plans.set_aside(priced), aside)
+    return spark.read.parquet(aside).count()
+
+
 def _bucketed_text(pairs: DataFrame, output: str, buckets: int) -> None:
     """One folder per bucket, ``bucket=<i>``, of ``key<TAB>value`` lines in key/value order."""
     keyed = pairs.withColumn("bucket", hash_bucket("key", buckets)).withColumn("_k16", utf16_sort_key("key"))
@@ -201,6 +211,23 @@ def copy_column_job(
     _store_layout(others.unionByName(merged)).write.mode("errorifexists").parquet(output)
 
 
+def move_columns_job(
+    spark: SparkSession, cells_path: str, output: str, source_table: str, target_table: str, columns: list[str]
+) -> None:
+    """Move columns, named ``family:qualifier=family:qualifier``, from one table of a store to another.
+
+    Both tables as they are afterwards are written to ``output``, a new location.
+    """
+    _refuse(spark, output)
+    names = {}
+    for pair in columns:
+        old, new = (tuple(end.split(":", 1)) for end in pair.split("=", 1))
+        names[old] = new
+    cells = spark.read.parquet(cells_path)
+    moved = cell_ops.move_columns(cells, source_table, target_table, names)
+    _store_layout(moved).write.mode("errorifexists").parquet(output)
+
+
 def apply_mutations_job(spark: SparkSession, cells_path: str, mutations_path: str, output: str, mode: str = "all") -> None:
     """Apply mutations to a store and write the new store to ``output`` (a new location).
 

@@ -181,6 +181,34 @@ def copy_column(
     return keep.unionByName(copies)
 
 
+def move_columns(
+    cells: DataFrame, source_table: str, target_table: str, columns: dict[tuple[str, str], tuple[str, str]]
+) -> DataFrame:
+    """Move whole columns, every version of them, from one table to another under new names.
+
+    ``columns`` maps ``(family, qualifier)`` of the source to that of the
+    target. A moved version replaces one of the target with the same row key,
+    column and ts. Returns both tables as they are afterwards; doing it again
+    changes nothing.
+    """
+    if len(set(columns.values())) < len(columns):
+        raise ValueError("two columns can't move to the same name")
+    both = cells.where(F.col("table_name").isin(source_table, target_table)).select(*CELL_COLUMNS)
+    name = F.struct("family", "qualifier")
+    new_name = F.lit(None)
+    for (family, qualifier), (to_family, to_qualifier) in columns.items():
+        here = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        to = F.struct(F.lit(to_family).alias("family"), F.lit(to_qualifier).alias("qualifier"))
+        new_name = F.when(here, to).otherwise(new_name)
+    is_source = F.col("table_name") == source_table
+    named = name.isin([F.struct(F.lit(f), F.lit(q)) for f, q in columns])
+    moved = both.where(is_source & named).withColumn("_to", new_name).select(
+        F.lit(target_table).alias("table_name"), "row_key", "_to.family", "_to.qualifier", "ts", "value"
+    )
+    kept = both.where(~(is_source & named)).join(moved.select(*VERSION), VERSION, "left_anti")
+    return kept.unionByName(moved)
+
+
 def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Apply puts and deletes in (batch_id, mutation_id) order and return the new store.
 

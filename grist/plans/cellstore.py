@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import cells as ops
+from grist.operators.cell_history import row_history
 from grist.sources.tables import read_table
 
 CELLS_TABLE = "cells"
@@ -33,6 +34,9 @@ COPY_SOURCE = "student_info"
 COPY_TARGET = "student_names"
 COPY_FAMILY = "info"
 COPY_QUALIFIER = "name"
+MOVE_SOURCE = "ops:profile"
+MOVE_TARGET = "student_info"
+MOVE_COLUMNS = {("f1", "age"): ("info", "age"), ("f1", "city"): ("info", "city"), ("f1", "phone"): ("info", "mobile")}
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +137,16 @@ def cell_copy_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return copied.select("row_key", "family", "qualifier", "ts", "value")
 
 
+def cell_columns_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile columns moved with their whole history into the student table under new names."""
+    return ops.move_columns(_cells(spark, data_dir), MOVE_SOURCE, MOVE_TARGET, MOVE_COLUMNS)
+
+
+def cell_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version one busy row ever held, with the mutations that wrote and ended it."""
+    return row_history(_cells(spark, data_dir), _mutations(spark, data_dir), GET_TABLE, GET_ROW)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the ``cells`` and ``cell_mutations`` views.
 
@@ -230,3 +244,18 @@ SELECT table_name, row_key, family, qualifier, ts, value FROM (
   FROM cells
 ) WHERE r <= {RETAIN_VERSIONS}
 """
+
+CELL_COLUMNS_MIGRATE_SQL = f"""
+WITH names(family, qualifier, to_family, to_qualifier) AS (
+  VALUES {", ".join(str(a + b) for a, b in MOVE_COLUMNS.items())}
+), moved AS (
+  SELECT '{MOVE_TARGET}' AS table_name, row_key, to_family AS family, to_qualifier AS qualifier, ts, value
+  FROM cells JOIN names USING (family, qualifier) WHERE table_name = '{MOVE_SOURCE}'
+)
+SELECT c.* FROM (
+  SELECT table_name, row_key, family, qualifier, ts, value FROM cells
+  WHERE table_name = '{MOVE_TARGET}'
+     OR table_name = '{MOVE_SOURCE}' AND (family, qualifier) NOT IN (SELECT (family, qualifier) FROM names)
+) c ANTI JOIN moved USING (table_name, row_key, family, qualifier, ts)
+UNION ALL SELECT * FROM moved
+"""

@@ -337,7 +337,7 @@ def province_city_views(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the ``access_log`` view, for testing the queries.
 
-_VALIDATED_SQL = f"""
+VALIDATED_SQL = f"""
 WITH s AS (
   SELECT line_id, file_name, received_at, line, {q.split_fields('line', 'chr(9)')} AS f
   FROM access_log
@@ -355,24 +355,24 @@ WITH s AS (
 """
 
 PAGE_VIEWS_BY_PROVINCE_SQL = (
-    _VALIDATED_SQL + "SELECT province_id, count(*) AS views FROM v GROUP BY province_id"
+    VALIDATED_SQL + "SELECT province_id, count(*) AS views FROM v GROUP BY province_id"
 )
 
 PAGE_VIEW_REJECT_COUNTS_SQL = (
-    _VALIDATED_SQL + "SELECT reason, count(*) AS n FROM j WHERE reason IS NOT NULL GROUP BY reason"
+    VALIDATED_SQL + "SELECT reason, count(*) AS n FROM j WHERE reason IS NOT NULL GROUP BY reason"
 )
 
-LOG_LINE_VALIDATION_SQL = _VALIDATED_SQL + f"""
+LOG_LINE_VALIDATION_SQL = VALIDATED_SQL + f"""
 SELECT line_id, reason,
        CASE WHEN reason IS NULL THEN {q.parse_int(q.field('f', PROVINCE_AT))} END AS province_id
 FROM j
 """
 
 LOG_REJECTS_QUARANTINE_SQL = (
-    _VALIDATED_SQL + "SELECT line_id, file_name, line, reason FROM j WHERE reason IS NOT NULL"
+    VALIDATED_SQL + "SELECT line_id, file_name, line, reason FROM j WHERE reason IS NOT NULL"
 )
 
-LOG_FIELD_SPLIT_SQL = _VALIDATED_SQL + f"""
+LOG_FIELD_SPLIT_SQL = VALIDATED_SQL + f"""
 SELECT line_id, CAST(len(f) AS INTEGER) AS field_count,
        {q.field('f', URL_AT)} AS url, {q.field('f', REFERER_AT)} AS referer,
        {q.field('f', GUID_AT)} AS guid, {q.field('f', EVENT_TIME_AT)} AS event_time_raw,
@@ -380,7 +380,7 @@ SELECT line_id, CAST(len(f) AS INTEGER) AS field_count,
 FROM s
 """
 
-ACCESS_LOG_TO_TABLE_SQL = _VALIDATED_SQL + f"""
+ACCESS_LOG_TO_TABLE_SQL = VALIDATED_SQL + f"""
 SELECT line_id, received_at, {q.field('f', URL_AT)} AS url, {q.field('f', GUID_AT)} AS guid,
        {q.field('f', IP_AT)} AS ip, province_id,
        {q.parse_int(q.field('f', CITY_AT))} AS city_id,
@@ -389,18 +389,18 @@ SELECT line_id, received_at, {q.field('f', URL_AT)} AS url, {q.field('f', GUID_A
 FROM v
 """
 
-PAGE_VIEWS_BY_PROVINCE_DAY_SQL = _VALIDATED_SQL + f"""
+PAGE_VIEWS_BY_PROVINCE_DAY_SQL = VALIDATED_SQL + f"""
 SELECT province_id, CAST({q.event_time(q.field('f', EVENT_TIME_AT))} AS DATE) AS day,
        count(*) AS views
 FROM v WHERE {q.event_time(q.field('f', EVENT_TIME_AT))} IS NOT NULL
 GROUP BY ALL
 """
 
-URL_VIEW_COUNTS_SQL = _VALIDATED_SQL + f"""
+URL_VIEW_COUNTS_SQL = VALIDATED_SQL + f"""
 SELECT {q.field('f', URL_AT)} AS url, count(*) AS views FROM v GROUP BY 1
 """
 
-TOP_URLS_PER_PROVINCE_SQL = _VALIDATED_SQL + f"""
+TOP_URLS_PER_PROVINCE_SQL = VALIDATED_SQL + f"""
 , c AS (SELECT province_id, {q.field('f', URL_AT)} AS url, count(*) AS views FROM v GROUP BY 1, 2)
 SELECT province_id, CAST(rank AS INTEGER) AS rank, url, views FROM (
   SELECT *, row_number() OVER (PARTITION BY province_id ORDER BY views DESC, url ASC) AS rank
@@ -408,13 +408,13 @@ SELECT province_id, CAST(rank AS INTEGER) AS rank, url, views FROM (
 ) WHERE rank <= 10
 """
 
-REJECTS_BY_FILE_SQL = _VALIDATED_SQL + """
+REJECTS_BY_FILE_SQL = VALIDATED_SQL + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM j GROUP BY file_name
 """
 
-DISTINCT_VISITORS_BY_PROVINCE_SQL = _VALIDATED_SQL + f"""
+DISTINCT_VISITORS_BY_PROVINCE_SQL = VALIDATED_SQL + f"""
 SELECT province_id, count(DISTINCT {q.field('f', GUID_AT)}) AS visitors, count(*) AS views
 FROM v WHERE NOT {q.is_blank(q.field('f', GUID_AT))}
 GROUP BY province_id
@@ -426,17 +426,17 @@ FROM access_log WHERE line <> ''
 GROUP BY line HAVING count(*) >= 2
 """
 
-PROVINCE_CITY_VIEWS_SQL = _VALIDATED_SQL + f"""
+PROVINCE_CITY_VIEWS_SQL = VALIDATED_SQL + f"""
 SELECT province_id, {q.parse_int(q.field('f', CITY_AT))} AS city_id, count(*) AS views
 FROM v GROUP BY 1, 2
 """
 
-LOG_REJECTS_BY_HOUR_SQL = _VALIDATED_SQL + """
+LOG_REJECTS_BY_HOUR_SQL = VALIDATED_SQL + """
 SELECT CAST(date_trunc('hour', received_at) AS TIMESTAMP) AS received_hour, reason, count(*) AS n
 FROM j WHERE reason IS NOT NULL GROUP BY ALL
 """
 
-URL_VISITORS_BY_PROVINCE_SQL = _VALIDATED_SQL + f"""
+URL_VISITORS_BY_PROVINCE_SQL = VALIDATED_SQL + f"""
 SELECT province_id, {q.field('f', URL_AT)} AS url, count(DISTINCT {q.field('f', GUID_AT)}) AS visitors,
        count(*) AS views
 FROM v WHERE NOT {q.is_blank(q.field('f', GUID_AT))}
