@@ -1,8 +1,6 @@
 """Column expressions shared by the operators and queries."""
 
 from grist.functions.text import (
-    field_count,
-    nth_field,
     is_blank,
     is_blank_word_entry,
     parse_int32,
@@ -16,8 +14,6 @@ from grist.functions.hashing import string_hash31, hash_bucket, utf16_sort_key
 from grist.functions.timeparse import parse_event_time
 
 __all__ = [
-    "field_count",
-    "nth_field",
     "is_blank",
     "is_blank_word_entry",
     "parse_int32",

@@ -51,32 +51,6 @@ def split_fields(line: Column | str, sep: str) -> Column:
     )
 
 
-def field_count(line: Column | str, sep: str) -> Column:
-    """Number of fields :func:`split_fields` gives, computed without building the array.
-
-    Counting separators after trimming trailing ones is much cheaper than a
-    split, which matters where the count sits in a filter that Spark pushes
-    down to the scan.
-    """
-    if len(sep) != 1:
-        raise ValueError("field_count takes a one-character separator")
-    line = _col(line)
-    trimmed = F.rtrim(line, F.lit(sep))
-    seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
-    return F.when((trimmed == "") & (line != ""), F.lit(0)).otherwise(seps + 1).cast("int")
-
-
-def nth_field(line: Column | str, sep: str, index: int) -> Column:
-    """Field ``index`` (0-based) as :func:`split_fields` would give it, or null when absent.
-
-    Uses ``substring_index`` twice, so no array is built; a dropped trailing
-    empty field is absent, an existing empty field is the empty string.
-    """
-    line = _col(line)
-    piece = F.substring_index(F.substring_index(line, sep, index + 1), sep, -1)
-    return F.when(field_count(line, sep) > index, piece)
-
-
 def is_blank(c: Column | str) -> Column:
     """True when the text is empty or only Java whitespace; null stays null."""
     return _col(c).rlike(_BLANK_PATTERN)

@@ -16,6 +16,7 @@ from grist.functions.case import register_sql_functions
 from grist.functions.hashing import hash_bucket, utf16_sort_key
 from grist.operators import cells as cell_ops
 from grist.operators.ordering import sort_in_ranges
+from grist.operators.records import keep_rows
 from grist.plans import pairs as pair_plans
 from grist.plans import sales as sales_plans
 from grist.plans import shop as shop_plans
@@ -136,8 +137,8 @@ def secondary_sort_lenient_job(
     """The bucket outputs with bad values dropped; returns how many lines were dropped."""
     _refuse(spark, output)
     parsed = pair_plans.parse_pairs(read_lines(spark, input_path).select("line"), strict=False)
-    _bucketed_text(parsed.where(~F.col("bad")).select("key", "value"), output, buckets)
-    return parsed.where(F.col("bad")).count()
+    _bucketed_text(keep_rows(parsed, ~F.col("bad")).select("key", "value"), output, buckets)
+    return keep_rows(parsed, F.col("bad")).count()
 
 
 def pair_global_sort_job(spark: SparkSession, input_path: str, output: str) -> None:
@@ -177,7 +178,7 @@ def log_table_job(spark: SparkSession, input_path: str, table: str, quarantine:
     log = spark.read.parquet(input_path).select("line_id", "file_name", "received_at", "line")
     validated = log_plans.validate_lines(log)
     replace_table(log_plans.typed_lines(validated), table, partition_by=["event_date"])
-    rejected = validated.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
+    rejected = keep_rows(validated, F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
     replace_table(rejected, quarantine)
 
 

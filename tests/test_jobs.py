@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from grist import jobs
-from grist.plans import pairs, text, weblog
+from grist.plans import cellstore, pairs, text, weblog
 from grist.sources.sinks import OutputExistsError
 
+from tests.conftest import rows
+
 
 def _text_lines(folder):
     out = []
@@ -117,6 +119,8 @@ def test_copy_column_job_keeps_source_and_other_cells(spark, sf001, scratch):
     assert spark.read.parquet(src).count() == before
     new = spark.read.parquet(out)
     assert new.where("table_name <> 'student_names'").count() == spark.read.parquet(src).where("table_name <> 'student_names'").count()
+    copied = cellstore.cell_copy_column(spark, sf001)
+    assert rows(new.where("table_name = 'student_names'").select(*copied.columns)) == rows(copied)
 
 
 def test_emp_case_job(spark, sf001, scratch):

@@ -125,16 +125,3 @@ def test_counts_do_not_depend_on_partitioning(spark):
     one = Counter(tuple(r) for r in count_space_words(a.coalesce(1)).collect())
     many = Counter(tuple(r) for r in count_space_words(a.repartition(7)).collect())
     assert one == many
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(_text, min_size=1, max_size=15), st.integers(min_value=0, max_value=4))
-def test_field_count_and_nth_field_match_split(spark, lines, index):
-    from grist.functions.text import field_count, nth_field
-
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
-    got = df.select(field_count("line", ",").alias("n"), nth_field("line", ",", index).alias("f")).collect()
-    for x, r in zip(lines, got):
-        parts = java_split(x, ",")
-        assert r.n == len(parts)
-        assert r.f == (parts[index] if index < len(parts) else None)
