@@ -110,7 +110,7 @@ def test_approx_top_urls_within_bounds(spark, sf001):
 def test_visitor_quantiles_rank_error(spark, sf001):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW access_log AS SELECT * FROM read_parquet('{sf001}/access_log.parquet')")
-    sql = weblog._VALIDATED_SQL + """
+    sql = weblog.VALIDATED_SQL + """
     SELECT province_id, f[6] AS guid, count(*) AS n FROM v
     WHERE NOT regexp_full_match(f[6], '[ \\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}\\x{2028}\\x{2029}\\x{205F}\\x{3000}]*')
     GROUP BY ALL"""
