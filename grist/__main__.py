@@ -12,6 +12,8 @@ Examples::
     python -m grist copy-column a.parquet b.parquet out/cells --family info --qualifier mobile
     python -m grist move-columns cells.parquet out/cells ops:profile student_info f1:age=info:age f1:phone=info:mobile
     python -m grist apply-mutations cells.parquet cell_mutations.parquet out/store
+    python -m grist stream-daily-traffic arriving-logs/ out/traffic
+    python -m grist stream-words arriving-lines/ out/words --once
 """
 
 from __future__ import annotations
@@ -41,6 +43,12 @@ _JOBS = {
     "daily-sales": (jobs.daily_sales_job, ["input", "output", "aside"]),
     "apply-mutations": (jobs.apply_mutations_job, ["cells", "mutations", "output"]),
     "scan-cells": (jobs.scan_cells_job, ["cells", "output"]),
+    "stream-words": (jobs.word_count_stream_job, ["input", "output"]),
+    "stream-page-views": (jobs.page_views_stream_job, ["input", "output"]),
+    "stream-hourly-views": (jobs.hourly_views_stream_job, ["input", "output"]),
+    "stream-daily-traffic": (jobs.daily_traffic_stream_job, ["input", "output"]),
+    "stream-mutations": (jobs.mutations_stream_job, ["cells", "input", "output"]),
+    "ingest-log": (jobs.ingest_log_job, ["input", "table"]),
 }
 
 _COPY_OPTIONS = ("source_table", "target_table", "family", "qualifier")
@@ -59,10 +67,12 @@ def main(argv: list[str] | None = None) -> int:
         if name == "copy-column":
             for option in _COPY_OPTIONS:
                 p.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS)
+        if name.startswith("stream-"):
+            p.add_argument("--once", action="store_true", help="stop at the end of the present input")
     ns = parser.parse_args(argv)
     fn, args = _JOBS[ns.job]
     spark = build_session(app_name=f"grist {ns.job}")
-    kwargs = {o: getattr(ns, o) for o in ("mode", *_COPY_OPTIONS) if o not in args and hasattr(ns, o)}
+    kwargs = {o: getattr(ns, o) for o in ("mode", "once", *_COPY_OPTIONS) if o not in args and hasattr(ns, o)}
     result = fn(spark, *[getattr(ns, a) for a in args], **kwargs)
     if result is not None:
         print(json.dumps(result, default=str))

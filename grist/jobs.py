@@ -9,8 +9,11 @@ promised order. Jobs that must not overwrite refuse an existing output folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from grist.functions.case import register_sql_functions
 from grist.functions.hashing import hash_bucket, utf16_sort_key
@@ -26,6 +29,10 @@ from grist.plans import weblog as log_plans
 from grist.sources.sinks import OutputExistsError, path_exists, replace_table, write_key_values, write_lines
 from grist.sources.text import read_lines
 from grist.session import cut_lineage
+from grist.streaming import cells as cell_stream
+from grist.streaming import counts, hourly, traffic
+from grist.streaming.common import file_stream, run_until_caught_up
+from grist.streaming.ingest import ingest_run
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -177,7 +184,9 @@ def log_table_job(spark: SparkSession, input_path: str, table: str, quarantine:
     """
     log = spark.read.parquet(input_path).select("line_id", "file_name", "received_at", "line")
     validated = log_plans.validate_lines(log)
-    replace_table(log_plans.typed_lines(validated), table, partition_by=["event_date"])
+    # Rebalancing gives a small day one file and splits a large one over several tasks.
+    typed = log_plans.typed_lines(validated).hint("rebalance", "event_date")
+    replace_table(typed, table, partition_by=["event_date"])
     rejected = keep_rows(validated, F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
     replace_table(rejected, quarantine)
 
@@ -262,3 +271,46 @@ def scan_cells_job(spark: SparkSession, cells_path: str, output: str) -> None:
     cells = spark.read.parquet(cells_path).select(*cell_ops.CELL_COLUMNS)
     visible = sort_in_ranges(cell_ops.visible(cells), cell_ops.COORDINATE)
     visible.write.mode("errorifexists").parquet(output)
+
+
+def _follow(
+    spark: SparkSession, input_path: str, output: str, once: bool, start: Callable[[DataFrame, str, str, bool], StreamingQuery]
+) -> None:
+    """Run a stream over the Parquet files arriving in a folder, with its progress beside its result."""
+    arriving = file_stream(spark, input_path, spark.read.parquet(input_path).schema)
+    run_until_caught_up(start(arriving, output, f"{output}/progress", once))
+
+
+def word_count_stream_job(spark: SparkSession, input_path: str, output: str, once: bool = False) -> None:
+    """Keep word counts current while lines arrive; ``once`` stops at the end of the present input."""
+    _follow(spark, input_path, output, once, counts.start_word_count)
+
+
+def page_views_stream_job(spark: SparkSession, input_path: str, output: str, once: bool = False) -> None:
+    """Keep page views and reject counts current while log lines arrive."""
+    _follow(spark, input_path, output, once, counts.start_page_views)
+
+
+def hourly_views_stream_job(spark: SparkSession, input_path: str, output: str, once: bool = False) -> None:
+    """Keep hourly page views current while log lines arrive."""
+    _follow(spark, input_path, output, once, hourly.start_hourly_views)
+
+
+def daily_traffic_stream_job(spark: SparkSession, input_path: str, output: str, once: bool = False) -> None:
+    """Keep the daily report of views and visitors current while log lines arrive."""
+    _follow(spark, input_path, output, once, traffic.start_daily_traffic)
+
+
+def mutations_stream_job(spark: SparkSession, cells_path: str, input_path: str, output: str, once: bool = False) -> None:
+    """Keep a cell store, which starts as the one at ``cells_path``, current while mutations arrive."""
+    initial = spark.read.parquet(cells_path)
+
+    def start(mutations: DataFrame, store: str, progress: str, available_now: bool) -> StreamingQuery:
+        return cell_stream.start_cell_mutations(mutations, initial, store, progress, available_now)
+
+    _follow(spark, input_path, output, once, start)
+
+
+def ingest_log_job(spark: SparkSession, input_path: str, table: str) -> int:
+    """Load the log lines that arrived since the last load; returns how many there were."""
+    return ingest_run(spark, spark.read.parquet(input_path), table)

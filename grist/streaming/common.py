@@ -1,10 +1,11 @@
-"""Stream sources, idempotent per-batch outputs and checkpoint locations."""
+"""Stream sources, per-batch jobs and checkpoint locations."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def table_stream(
     """``<table>.parquet`` of ``data_dir``, a file or a folder of files, read as a stream."""
     path = os.path.join(data_dir, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if fs.getFileStatus(jpath).isDirectory():
         return file_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
     return file_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger)
@@ -44,7 +45,7 @@ def table_stream(
 
 # Version of the folder layout the jobs write. A job whose layout changes
 # gets a new folder instead of resuming progress it cannot read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, *sources: str) -> str:
@@ -54,13 +55,13 @@ def job_folder(spark: SparkSession, job: str, *sources: str) -> str:
     progress, as long as files were only added to them. If a file that it has
     seen was changed or removed, the job starts afresh in a new folder.
     """
-    located = [_fs(spark, source) for source in sources]
+    located = [hadoop_path(spark, source) for source in sources]
     names = [fs.makeQualified(path).toString() for fs, path in located]
     key = hashlib.sha1("\n".join(names).encode("utf-8")).hexdigest()[:16]
     base = os.path.join(ensure_checkpoint_dir(spark), "grist", f"layout-{LAYOUT_VERSION}", job, key)
     now = {name: version for fs, path in located for name, version in _versions(fs, path)}
 
-    fs, records = _fs(spark, os.path.join(base, "seen"))
+    fs, records = hadoop_path(spark, os.path.join(base, "seen"))
     last = max((s.getPath().getName() for s in fs.listStatus(records)), default=None) if fs.exists(records) else None
     run = number = 0
     if last:
@@ -69,7 +70,7 @@ def job_folder(spark: SparkSession, job: str, *sources: str) -> str:
         if any(now.get(name) != version for name, version in seen.items()):
             run += 1
     if not last or seen != now:
-        out = fs.create(_fs(spark, os.path.join(base, "seen", f"{run:06d}-{number + 1:06d}.json"))[1])
+        out = fs.create(hadoop_path(spark, os.path.join(base, "seen", f"{run:06d}-{number + 1:06d}.json"))[1])
         out.write(bytearray(json.dumps(now).encode("utf-8")))
         out.close()
     return os.path.join(base, f"run-{run}")
@@ -93,7 +94,8 @@ def as_instant(ntz: Column | str) -> Column:
     return F.timestamp_micros(micros)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -101,13 +103,13 @@ def _fs(spark: SparkSession, path: str):
 
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, jpath = _fs(spark, os.path.join(path, "_SUCCESS"))
+    fs, jpath = hadoop_path(spark, os.path.join(path, "_SUCCESS"))
     return fs.exists(jpath)
 
 
 def list_committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
     """``(number, path)`` of committed sub-folders named ``<prefix><number>``, ascending."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = hadoop_path(spark, folder)
     if not fs.exists(jpath):
         return []
     found = []
@@ -124,17 +126,14 @@ def list_committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[
     return sorted(found)
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int, prefix: str = "batch_id=") -> None:
-    """Write one micro-batch's output to ``<folder>/<prefix><batch_id>`` exactly once.
-
-    A batch that is replayed after a restart carries the same input, so an
-    output that was already committed is kept as it is; an interrupted
-    earlier attempt is replaced.
-    """
-    path = os.path.join(folder, f"{prefix}{batch_id}")
-    if committed(df.sparkSession, path):
-        return
-    df.write.mode("overwrite").parquet(path)
+def start_batches(
+    stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, name: str
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch and its number to ``per_batch``."""
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

@@ -1,10 +1,9 @@
 """Running word counts and page-view counts over line streams.
 
-Each micro-batch is aggregated on its own and written as one delta folder
-(``batch_id=<n>``); the result table is the sum of the deltas. No streaming
-state grows with the vocabulary, a replayed batch rewrites its own delta, and
-the deltas can be compacted offline. Progress (which files each batch holds)
-lives in the stream's checkpoint folder.
+Each micro-batch is aggregated on its own, added to the stored result, and the
+new result takes the old one's place. No streaming state grows with the
+vocabulary, and a replayed batch changes nothing. Progress (which files each
+batch holds) lives in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,89 +16,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grist.plans.text import count_space_words
 from grist.plans.weblog import validate_lines
-from grist.streaming.common import (
-    job_folder,
-    list_committed,
-    run_until_caught_up,
-    table_stream,
-    write_batch_once,
-)
+from grist.streaming.common import job_folder, run_until_caught_up, start_batches, table_stream
+from grist.streaming.parts import PartTable
 
-WORD_DELTA_SCHEMA = "word string, n bigint, batch_id bigint"
-VIEW_DELTA_SCHEMA = "reason string, province_id int, n bigint, batch_id bigint"
+WORD_SCHEMA = "word string, n bigint"
+VIEW_SCHEMA = "reason string, province_id int, n bigint"
 
 
-def _start(stream: DataFrame, per_batch, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def _add_counts(table: PartTable, counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts (``n`` per all other columns) to the stored ones."""
+    keys = [c for c in counts.columns if c != "n"]
+    both = table.read(counts.sparkSession, before=batch_id).unionByName(counts)
+    table.replace(both.groupBy(*keys).agg(F.sum("n").alias("n")), F.lit("all"), ["all"], batch_id)
 
 
 def start_word_count(
-    lines: DataFrame, deltas: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, result: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Stream ``lines`` (a ``line`` column) into per-batch space-word count deltas."""
+    """Stream ``lines`` (a ``line`` column) into the space-word counts stored at ``result``."""
+    table = PartTable(result, WORD_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(count_space_words(batch.select("line")), deltas, batch_id)
+        _add_counts(table, count_space_words(batch.select("line")), batch_id)
 
-    return _start(lines, per_batch, checkpoint, available_now, "word_count_stream")
+    return start_batches(lines, per_batch, checkpoint, available_now, "word_count_stream")
 
 
-def _committed_deltas(spark: SparkSession, deltas: str, schema: str) -> DataFrame:
-    """Delta folders whose batch finished writing; an interrupted one is ignored."""
-    paths = [p for _, p in list_committed(spark, deltas, "batch_id=")]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", deltas).parquet(*paths)
-
-
-def read_word_counts(spark: SparkSession, deltas: str) -> DataFrame:
+def read_word_counts(spark: SparkSession, result: str) -> DataFrame:
     """The running word counts: ``word, n``."""
-    d = _committed_deltas(spark, deltas, WORD_DELTA_SCHEMA)
-    return d.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    return PartTable(result, WORD_SCHEMA).read(spark)
 
 
 def start_page_views(
-    log_lines: DataFrame, deltas: str, checkpoint: str, available_now: bool = False
+    log_lines: DataFrame, result: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Stream log lines into per-batch counts by (reason, province_id)."""
+    """Stream log lines into the counts by (reason, province_id) stored at ``result``."""
+    table = PartTable(result, VIEW_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         validated = validate_lines(batch.select("line"))
-        counts = validated.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n"))
-        write_batch_once(counts, deltas, batch_id)
+        _add_counts(table, validated.groupBy("reason", "province_id").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    return _start(log_lines, per_batch, checkpoint, available_now, "page_view_stream")
+    return start_batches(log_lines, per_batch, checkpoint, available_now, "page_view_stream")
 
 
-def read_page_views(spark: SparkSession, deltas: str) -> DataFrame:
+def read_page_views(spark: SparkSession, result: str) -> DataFrame:
     """The running page views per province: ``province_id, views``."""
-    d = _committed_deltas(spark, deltas, VIEW_DELTA_SCHEMA).where(F.col("reason").isNull())
-    return d.groupBy("province_id").agg(F.sum("n").cast("bigint").alias("views"))
+    counts = PartTable(result, VIEW_SCHEMA).read(spark)
+    return counts.where(F.col("reason").isNull()).select("province_id", F.col("n").alias("views"))
 
 
-def read_reject_counts(spark: SparkSession, deltas: str) -> DataFrame:
+def read_reject_counts(spark: SparkSession, result: str) -> DataFrame:
     """The running reject counters beside the page views: ``reason, n``."""
-    d = _committed_deltas(spark, deltas, VIEW_DELTA_SCHEMA).where(F.col("reason").isNotNull())
-    return d.groupBy("reason").agg(F.sum("n").cast("bigint").alias("n"))
+    return PartTable(result, VIEW_SCHEMA).read(spark).where(F.col("reason").isNotNull()).select("reason", "n")
 
 
 def word_count_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``corpus_lines`` as a stream up to its current end; return the running counts."""
     folder = job_folder(spark, "word_count_stream", os.path.join(data_dir, "corpus_lines.parquet"))
     stream = table_stream(spark, data_dir, "corpus_lines")
-    deltas = os.path.join(folder, "deltas")
-    run_until_caught_up(start_word_count(stream, deltas, os.path.join(folder, "progress"), True))
-    return read_word_counts(spark, deltas)
+    result = os.path.join(folder, "result")
+    run_until_caught_up(start_word_count(stream, result, os.path.join(folder, "progress"), True))
+    return read_word_counts(spark, result)
 
 
 def page_views_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``access_log`` as a stream up to its current end; return views per province."""
     folder = job_folder(spark, "page_view_stream", os.path.join(data_dir, "access_log.parquet"))
     stream = table_stream(spark, data_dir, "access_log")
-    deltas = os.path.join(folder, "deltas")
-    run_until_caught_up(start_page_views(stream, deltas, os.path.join(folder, "progress"), True))
-    return read_page_views(spark, deltas)
+    result = os.path.join(folder, "result")
+    run_until_caught_up(start_page_views(stream, result, os.path.join(folder, "progress"), True))
+    return read_page_views(spark, result)

@@ -1,48 +1,31 @@
 """Hourly page views per province by event time, each hour closed after a lateness allowance.
 
-Two forms of the same job are provided: a streaming DataFrame of closed
-hours kept in ``applyInPandasWithState`` state (:func:`hourly_counts`, usable
-with any streaming sink), and a JVM-side job that keeps its state as
-per-batch delta tables (:func:`start_hourly_views_by_batch`), which avoids a
-Python call per hour and province and is the one the named query runs.
-
 A valid line with a readable event time belongs to the hour containing it.
 It is late, and left out, when it was received more than ``lateness`` after
 its hour ended; that rule depends on the line alone, so the result does not
 depend on how the stream is cut into increments. Lines arrive in
-``received_at`` order, which is the stream's clock: the watermark follows
-``received_at``, and an hour is emitted exactly once, when the watermark has
-passed its end plus the allowance - from then on no line can be added to it.
-Counting per (hour, province) is kept in ``applyInPandasWithState`` state with
-an event-time timeout at that deadline.
+``received_at`` order, which is the stream's clock: once it has passed an
+hour's end plus the allowance, no line can be added to that hour, and the hour
+moves from the open hours to the closed ones.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from grist.functions.timeparse import parse_event_time
 from grist.operators.records import field, keep_rows
 from grist.plans.weblog import EVENT_TIME_AT, validate_lines
-from grist.streaming.common import (
-    as_instant,
-    job_folder,
-    list_committed,
-    run_until_caught_up,
-    table_stream,
-    write_batch_once,
-)
+from grist.session import cut_lineage
+from grist.streaming.common import as_instant, job_folder, run_until_caught_up, start_batches, table_stream
+from grist.streaming.parts import PartTable
 
-OUTPUT_SCHEMA = "window_start timestamp_ntz, province_id int, views bigint"
-DELTA_SCHEMA = "window_start timestamp_ntz, province_id int, deadline_us bigint, views bigint"
-MARK_SCHEMA = "clock_us bigint, batch_id bigint"
-STATE_SCHEMA = "views bigint, deadline_ms bigint"
+CLOSED_SCHEMA = "window_start timestamp_ntz, province_id int, views bigint"
+OPEN_SCHEMA = "window_start timestamp_ntz, province_id int, deadline_ms bigint, views bigint"
 
 
 def countable_lines(log_lines: DataFrame, lateness_hours: int = 2) -> DataFrame:
@@ -64,152 +47,64 @@ def countable_lines(log_lines: DataFrame, lateness_hours: int = 2) -> DataFrame:
     return kept.select(
         "window_start",
         "province_id",
-        as_instant("received_ntz").alias("received"),
         (F.unix_micros(as_instant("deadline")) / 1000).cast("bigint").alias("deadline_ms"),
     )
 
 
-def hourly_counts(lines: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Streaming DataFrame of closed hours: ``window_start, province_id, views``."""
-
-    # Defined here so that it is shipped to the workers by value.
-    def count_hour(key, batches, state):
-        if state.hasTimedOut:
-            views, _ = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {"window_start": [key[0]], "province_id": [key[1]], "views": [views]}
-            )
-            return
-        views, deadline_ms = state.get if state.exists else (0, None)
-        for pdf in batches:
-            views += len(pdf)
-            if deadline_ms is None and len(pdf):
-                deadline_ms = int(pdf["deadline_ms"].iloc[0])
-        state.update((views, deadline_ms))
-        state.setTimeoutTimestamp(deadline_ms)
-
-    timed = countable_lines(lines, lateness_hours).withWatermark("received", "0 seconds")
-    return timed.groupBy("window_start", "province_id").applyInPandasWithState(
-        count_hour, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
 def start_hourly_views(
-    log_lines: DataFrame, output: str, checkpoint: str, available_now: bool = False, lateness_hours: int = 2
-) -> StreamingQuery:
-    """Append each closed hour to the Parquet table at ``output`` (exactly once)."""
-    writer = (
-        hourly_counts(log_lines, lateness_hours)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .queryName("hourly_page_views")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def start_hourly_views_by_batch(
     log_lines: DataFrame, folder: str, checkpoint: str, available_now: bool = False, lateness_hours: int = 2
 ) -> StreamingQuery:
-    """The hourly job with its state kept as per-batch delta tables, all JVM-side.
-
-    Each micro-batch writes, exactly once, its counts per (hour, province)
-    and the latest ``received_at`` it saw (the arrival clock). An hour is
-    emitted - once, into ``hours/batch_id=<n>`` - by the first batch after
-    which the clock has passed the hour's end plus the allowance; its count
-    is the sum of its deltas, which can no longer change because every later
-    line arrives after that deadline. No Python runs per group, so the cost
-    per batch follows the batch's lines, not the number of open hours.
+    """Keep the hourly views at ``folder`` current while log lines arrive.
+
+    Each micro-batch adds its counts to the open hours, and those whose
+    deadline the latest ``received_at`` has passed join the closed hours, kept
+    in one part for each day. So the cost of a batch follows its lines and the
+    open hours, not the batches before it.
     """
-    deltas, marks, hours = (os.path.join(folder, x) for x in ("deltas", "marks", "hours"))
+    still_open = PartTable(os.path.join(folder, "open"), OPEN_SCHEMA)
+    closed = PartTable(os.path.join(folder, "closed"), CLOSED_SCHEMA)
+    hour = ["window_start", "province_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted = countable_lines(batch, lateness_hours).select(
-            "window_start", "province_id", (F.col("deadline_ms") * 1000).alias("deadline_us")
-        )
-        per_hour = counted.groupBy("window_start", "province_id", "deadline_us").agg(
-            F.count(F.lit(1)).alias("views")
-        )
-        write_batch_once(per_hour, deltas, batch_id)
-        clock = F.unix_micros(as_instant(F.col("received_at").cast("timestamp_ntz")))
-        write_batch_once(batch.agg(F.max(clock).alias("clock_us")), marks, batch_id)
-
-        seen = [p for n, p in list_committed(spark, marks, "batch_id=") if n <= batch_id]
-        clocks = spark.read.schema(MARK_SCHEMA).option("basePath", marks).parquet(*seen)
-        times = clocks.agg(
-            F.max("clock_us").alias("now"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("clock_us"))).alias("then"),
-        ).first()
-        if times["now"] is None:
+        received = as_instant(F.col("received_at").cast("timestamp_ntz"))
+        clock = batch.agg(F.max(F.unix_micros(received))).first()[0]
+        if clock is None:
             return
-        found = [p for n, p in list_committed(spark, deltas, "batch_id=") if n <= batch_id]
-        sums = (
-            spark.read.schema(DELTA_SCHEMA).parquet(*found)
-            .groupBy("window_start", "province_id", "deadline_us")
-            .agg(F.sum("views").cast("bigint").alias("views"))
-        )
-        closing = F.col("deadline_us") < F.lit(times["now"])
-        if times["then"] is not None:
-            closing = closing & (F.col("deadline_us") >= F.lit(times["then"]))
-        write_batch_once(sums.where(closing).select("window_start", "province_id", "views"), hours, batch_id)
-
-    writer = (
-        log_lines.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .queryName("hourly_page_views_by_batch")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_hours_by_batch(spark: SparkSession, folder: str, include_open: bool = True) -> DataFrame:
-    """Hours emitted by :func:`start_hourly_views_by_batch`, plus (optionally) the open ones."""
-    if include_open:
-        found = [p for _, p in list_committed(spark, os.path.join(folder, "deltas"), "batch_id=")]
-        if not found:
-            return spark.createDataFrame([], OUTPUT_SCHEMA)
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(*found)
-        return deltas.groupBy("window_start", "province_id").agg(F.sum("views").cast("bigint").alias("views"))
-    found = [p for _, p in list_committed(spark, os.path.join(folder, "hours"), "batch_id=")]
-    if not found:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(*found)
-
-
-def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Hours still open in the job's state, with their counts so far."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
-        F.col("key.window_start").alias("window_start"),
-        F.col("key.province_id").alias("province_id"),
-        F.col("value.groupState.views").alias("views"),
-    )
+        new = countable_lines(batch, lateness_hours).groupBy(*hour, "deadline_ms").agg(F.count(F.lit(1)).alias("views"))
+        both = still_open.read(spark, before=batch_id).unionByName(new)
+        sums = cut_lineage(both.groupBy(*hour, "deadline_ms").agg(F.sum("views").alias("views")))
+        is_over = F.col("deadline_ms") * 1000 < clock
+
+        day = F.to_date("window_start")
+        over = sums.where(is_over).select(*hour, "views")
+        days = [str(r["day"]) for r in over.select(day.alias("day")).distinct().collect()]
+        total = closed.read(spark, days, before=batch_id).unionByName(over).groupBy(*hour).agg(F.sum("views").alias("views"))
+        # The open hours go last: until they are replaced, a restart can do the whole batch again.
+        closed.replace(total, day, days, batch_id)
+        still_open.replace(sums.where(~is_over), F.lit("all"), ["all"], batch_id)
+
+    return start_batches(log_lines, per_batch, checkpoint, available_now, "hourly_page_views")
 
 
-def read_hourly_views(spark: SparkSession, output: str, checkpoint: str | None = None) -> DataFrame:
-    """Closed hours from the output table, plus (with ``checkpoint``) the still-open ones."""
-    closed = spark.read.schema(OUTPUT_SCHEMA).parquet(output)
-    if checkpoint is None:
-        return closed
-    return closed.unionByName(open_hours(spark, checkpoint))
+def read_hourly_views(spark: SparkSession, folder: str, include_open: bool = True) -> DataFrame:
+    """Closed hours, which are final, plus (optionally) the open ones with their counts so far."""
+    hours = PartTable(os.path.join(folder, "closed"), CLOSED_SCHEMA).read(spark)
+    if not include_open:
+        return hours
+    still_open = PartTable(os.path.join(folder, "open"), OPEN_SCHEMA).read(spark)
+    both = hours.unionByName(still_open.drop("deadline_ms"))
+    return both.groupBy("window_start", "province_id").agg(F.sum("views").alias("views"))
 
 
 def hourly_page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``access_log`` as a stream; return every hour counted so far.
 
-    Runs the JVM-side job (:func:`start_hourly_views_by_batch`). Hours the
-    stream has closed are final; hours whose allowance has not yet passed at
-    the end of the available input are included with their counts so far, so
-    the result covers all input consumed.
+    Hours whose allowance has not yet passed at the end of the available input
+    are included with their counts so far, so the result covers all input
+    consumed.
     """
-    folder = job_folder(spark, "hourly_page_views_by_batch", os.path.join(data_dir, "access_log.parquet"))
+    folder = job_folder(spark, "hourly_page_views", os.path.join(data_dir, "access_log.parquet"))
     stream = table_stream(spark, data_dir, "access_log")
-    progress = os.path.join(folder, "progress")
-    run_until_caught_up(start_hourly_views_by_batch(stream, folder, progress, available_now=True))
-    return read_hours_by_batch(spark, folder)
+    run_until_caught_up(start_hourly_views(stream, folder, os.path.join(folder, "progress"), available_now=True))
+    return read_hourly_views(spark, folder)

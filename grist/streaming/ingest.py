@@ -60,14 +60,16 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
         new = new.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
     # One snapshot of the slice feeds the mark and both outputs, so lines that
     # arrive while the run is writing cannot slip between them.
-    validated = cut_lineage(validate_lines(new))
-    high = validated.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    new = cut_lineage(new)
+    validated = validate_lines(new)
+    high = new.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
     if high["n"] == 0:
         return 0
     tag = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-    data = os.path.join(table, "data", tag)
+    data = os.path.join(table, "data", f"load={tag}")
     quarantine = os.path.join(table, "quarantine", tag)
-    typed_lines(validated).write.mode("errorifexists").partitionBy("event_date").parquet(data)
+    # Rebalancing gives a small day one file and splits a large one over several tasks.
+    typed_lines(validated).hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(data)
     keep_rows(validated, F.col("reason").isNotNull()).select(
         "line_id", "file_name", "received_at", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
@@ -84,11 +86,8 @@ def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     if runs is None:
         return spark.createDataFrame([], TABLE_SCHEMA)
     paths = [r["data"] for r in runs.select("data").collect()]
-    frames = [spark.read.schema(TABLE_SCHEMA).option("basePath", p).parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    loads = spark.read.schema(TABLE_SCHEMA).option("basePath", os.path.join(table, "data")).parquet(*paths)
+    return loads.drop("load")
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:

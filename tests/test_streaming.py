@@ -3,14 +3,18 @@
 import collections
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from grist import jobs
 from grist.operators import cells as ops
 from grist.plans import text, weblog
 from grist.streaming import cells as cell_stream
-from grist.streaming import counts, hourly, ingest
+from grist.streaming import counts, hourly, ingest, traffic
 from grist.streaming.common import file_stream, run_until_caught_up
+from grist.streaming.parts import PartTable
 
 
 def _slices(table_path, folder, order, pieces):
@@ -88,10 +92,9 @@ def test_hourly_stream_does_not_depend_on_cuts(spark, sf001, scratch):
         _slices(f"{sf001}/access_log.parquet", src, ["received_at", "line_id"], pieces)
         out, progress = os.path.join(scratch, f"hours{pieces}"), os.path.join(scratch, f"progress{pieces}")
         run_until_caught_up(hourly.start_hourly_views(file_stream(spark, src, schema, max_files_per_trigger=1), out, progress, True))
-        closed = collections.Counter(tuple(r) for r in hourly.read_hourly_views(spark, out).collect())
-        everything = collections.Counter(tuple(r) for r in hourly.read_hourly_views(spark, out, progress).collect())
+        closed = collections.Counter(tuple(r) for r in hourly.read_hourly_views(spark, out, include_open=False).collect())
         assert sum(closed.values()) > 0
-        results.append(everything)
+        results.append(collections.Counter(tuple(r) for r in hourly.read_hourly_views(spark, out).collect()))
     assert results[0] == results[1]
     # A closed hour is final: the batch rule gives the same count.
     log = spark.read.parquet(f"{sf001}/access_log.parquet")
@@ -152,31 +155,77 @@ def test_hourly_lateness_rule(spark):
     assert got == {("2026-03-02 10:00:00", 7): 2, ("2026-03-02 11:00:00", 7): 1}
 
 
-def test_interrupted_delta_is_not_counted(spark, scratch):
-    # A delta folder without its commit marker stands for a write cut short by a failure.
-    deltas = os.path.join(scratch, "deltas")
-    good = spark.createDataFrame([("a", 2)], "word string, n bigint")
-    good.write.parquet(os.path.join(deltas, "batch_id=0"))
-    partial = os.path.join(deltas, "batch_id=1")
-    good.write.parquet(partial)
-    os.remove(os.path.join(partial, "_SUCCESS"))
-    assert [tuple(r) for r in counts.read_word_counts(spark, deltas).collect()] == [("a", 2)]
+def test_interrupted_increment_is_not_counted(spark, scratch):
+    # An increment's folder that no manifest names stands for a write cut short by a failure.
+    table = PartTable(scratch, counts.WORD_SCHEMA)
+    good = spark.createDataFrame([("a", 2)], counts.WORD_SCHEMA)
+    table.replace(good, F.lit("all"), ["all"], 0)
+    good.write.parquet(os.path.join(scratch, "increment-1-broken", "part=all"))
+    assert [tuple(r) for r in counts.read_word_counts(spark, scratch).collect()] == [("a", 2)]
+    table.replace(good.union(good), F.lit("all"), ["all"], 0)
+    assert counts.read_word_counts(spark, scratch).count() == 1
+
+
+def test_parts_that_an_increment_does_not_touch_stay(spark, scratch):
+    table = PartTable(scratch, "k string, n int")
+    table.replace(spark.createDataFrame([("a", 1), ("b", 1)], table.schema), F.col("k"), [], 0)
+    before = table.parts(spark)
+    table.replace(spark.createDataFrame([("b", 2)], table.schema), F.col("k"), ["b"], 1)
+    assert table.parts(spark)["a"] == before["a"]
+    table.replace(spark.createDataFrame([], table.schema), F.col("k"), ["b"], 2)
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 1)]
+    assert table.read(spark, ["b"]).isEmpty()
+
+
+def test_many_increments_leave_few_folders_and_survive_a_restart(spark, scratch):
+    lines, result, progress = (os.path.join(scratch, x) for x in ("lines", "result", "progress"))
+    schema = "line string"
+    os.makedirs(lines)
+
+    def arrive(numbers):
+        for i in numbers:
+            pq.write_table(pa.table({"line": [f"all w{i % 7}"]}), os.path.join(lines, f"{i}.parquet"))
+        stream = file_stream(spark, lines, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        run_until_caught_up(counts.start_word_count(stream, result, progress, True))
+
+    arrive(range(30))
+    assert len([f for f in os.listdir(result) if f.startswith("increment-")]) == 2
+    arrive(range(30, 50))
+    assert len([f for f in os.listdir(result) if f.startswith("increment-")]) <= 4
+    expected = collections.Counter(f"w{i % 7}" for i in range(50)) + collections.Counter(all=50)
+    assert {r["word"]: r["n"] for r in counts.read_word_counts(spark, result).collect()} == expected
+
+
+def test_daily_traffic_does_not_depend_on_cuts_and_restarts(spark, sf001, scratch):
+    src, out = os.path.join(scratch, "log"), os.path.join(scratch, "report")
+    _, paths = _slices(f"{sf001}/access_log.parquet", src, ["received_at", "line_id"], 4)
+    later = _hide(paths[2:])
+    jobs.daily_traffic_stream_job(spark, src, out, once=True)
+    _arrive(later)
+    jobs.daily_traffic_stream_job(spark, src, out, once=True)
+    got = {(r["day"], r["province_id"]): (r["views"], r["visitors"]) for r in traffic.read_daily_traffic(spark, out).collect()}
+    views = {tuple(r)[:2]: r["views"] for r in weblog.page_views_by_province_day(spark, sf001).select("day", "province_id", "views").collect()}
+    assert {k: v for k, (v, _) in got.items()} == views
+    guids = collections.defaultdict(set)
+    for r in weblog.access_log_to_table(spark, sf001).where("event_date is not null").select("event_date", "province_id", "guid").collect():
+        guids[r[0], r[1]] |= {r["guid"]} if (r["guid"] or "").strip() else set()
+    assert {k: v for k, (_, v) in got.items()} == {k: len(v) for k, v in guids.items()}
 
 
-def test_hourly_by_batch_emits_each_hour_once_and_final(spark, sf001, scratch):
+def test_hourly_stream_closes_each_hour_once_and_final(spark, sf001, scratch):
     schema = _spark_schema(spark, f"{sf001}/access_log.parquet")
     src = os.path.join(scratch, "log")
     _, paths = _slices(f"{sf001}/access_log.parquet", src, ["received_at", "line_id"], 6)
     later = _hide(paths[3:])
     folder, progress = os.path.join(scratch, "job"), os.path.join(scratch, "progress")
-    run_until_caught_up(hourly.start_hourly_views_by_batch(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
+    run_until_caught_up(hourly.start_hourly_views(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
     _arrive(later)
-    run_until_caught_up(hourly.start_hourly_views_by_batch(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
+    run_until_caught_up(hourly.start_hourly_views(file_stream(spark, src, schema, max_files_per_trigger=1), folder, progress, True))
     log = spark.read.parquet(f"{sf001}/access_log.parquet")
     expected = collections.Counter(tuple(r) for r in hourly.countable_lines(log).groupBy("window_start", "province_id").count().collect())
-    everything = collections.Counter(tuple(r) for r in hourly.read_hours_by_batch(spark, folder).collect())
+    everything = collections.Counter(tuple(r) for r in hourly.read_hourly_views(spark, folder).collect())
     assert everything == expected
-    emitted = [tuple(r) for r in hourly.read_hours_by_batch(spark, folder, include_open=False).collect()]
+    emitted = [tuple(r) for r in hourly.read_hourly_views(spark, folder, include_open=False).collect()]
     keys = [(w, p) for w, p, _ in emitted]
     assert len(keys) == len(set(keys)) and len(keys) > 0
     final = {(w, p): n for w, p, n in expected}
