@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grist.operators.joins import broadcast_if_bounded, is_bounded
+from grist.operators.joins import broadcast_if_bounded
 from grist.session import cut_lineage
 
 COORDINATE = ["table_name", "row_key", "family", "qualifier"]
@@ -29,6 +29,9 @@ CELL_SCHEMA = (
     "table_name string, row_key string, family string, qualifier string, ts bigint, value string"
 )
 
+#: Slices in which the versions of one cell are ranked.
+_SLICES = 64
+
 
 def visible(cells: DataFrame, coordinate: Sequence[str] = COORDINATE) -> DataFrame:
     """The newest version of every coordinate: ``coordinate + [ts, value]``."""
@@ -99,6 +102,12 @@ def effective_ts(ts: Column | str = "ts", arrived: Column | str = "arrived_ms")
     return F.coalesce(ts, arrived)
 
 
+def _last_puts(puts: DataFrame) -> DataFrame:
+    """The value that each version has after all ``puts``."""
+    last = F.max(F.struct("batch_id", "mutation_id", "value")).alias("_w")
+    return puts.groupBy(*VERSION).agg(last).select(*VERSION, F.col("_w.value").alias("value"))
+
+
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Upsert versions: a put replaces the value of an existing version or adds it.
 
@@ -109,38 +118,41 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     anti join that broadcasts them when their number is within the bound,
     so a small batch never reshuffles a large store.
     """
-    last = puts.groupBy(*VERSION).agg(
-        F.max(F.struct("batch_id", "mutation_id", "value")).alias("_w")
-    ).select(*VERSION, F.col("_w.value").alias("value"))
+    last = _last_puts(puts)
     kept = cells.join(broadcast_if_bounded(last.select(*VERSION)), VERSION, "left_anti")
     return kept.unionByName(last)
 
+
+def _newest_versions(cells: DataFrame, counts: DataFrame, most: int) -> DataFrame:
+    """The ``_k`` newest versions of every coordinate in ``counts``, of which ``most`` is the largest ``_k``.
+
+    Versions are ranked within slices of their coordinate first, and what is
+    left of the slices within the whole, so that no task gets all versions of a
+    busy cell. For a small ``most`` Spark also limits the rows before the shuffle.
+    """
+    newest_first = F.col("ts").desc()
+    versions = cells.select(*VERSION).join(counts, COORDINATE)
+    versions = versions.withColumn("_slice", F.pmod(F.xxhash64("ts"), F.lit(_SLICES)))
+    for keys in ([*COORDINATE, "_slice"], COORDINATE):
+        ranked = versions.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(newest_first)))
+        versions = ranked.where((F.col("_r") <= most) & (F.col("_r") <= F.col("_k"))).drop("_r")
+    return versions.select(*VERSION)
+
+
 def delete_latest(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete removes the newest remaining version of its coordinate.
 
     ``k`` deletes of one coordinate remove its ``k`` newest versions; a
     coordinate with no versions left ignores further deletes. The removed
-    versions - at most one per delete - are found with a row-number limit
-    applied on each task before the shuffle (so a coordinate with very many
-    versions sends only its newest ones), and the store is then anti-joined
-    against them without being shuffled itself.
+    versions - at most one per delete - are found first, and the store is then
+    anti-joined against them without being shuffled itself.
     """
     counts = cut_lineage(deletes.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k")))
     most = counts.agg(F.max("_k")).first()[0] or 0
     if most == 0:
         return cells.select(*CELL_COLUMNS)
-    counts = broadcast_if_bounded(counts, materialised=True)
-    newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
-    touched = cells.join(counts.select(*COORDINATE), COORDINATE, "left_semi")
-    ranked = touched.select(*VERSION, F.row_number().over(newest_first).alias("_r"))
-    removed = (
-        ranked.where(F.col("_r") <= most)
-        .join(counts, COORDINATE)
-        .where(F.col("_r") <= F.col("_k"))
-        .select(*VERSION)
-    )
-    removed = broadcast_if_bounded(removed)
-    return cells.join(removed, VERSION, "left_anti").select(*CELL_COLUMNS)
+    removed = _newest_versions(cells, broadcast_if_bounded(counts, materialised=True), most)
+    return cells.join(broadcast_if_bounded(removed), VERSION, "left_anti").select(*CELL_COLUMNS)
 
 
 def retain_versions(cells: DataFrame, keep: int) -> DataFrame:
@@ -160,6 +172,7 @@ def delete_all_versions(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     named = broadcast_if_bounded(deletes.select(*COORDINATE).distinct())
     return cells.join(named, COORDINATE, "left_anti")
 
+
 def copy_column(
     source: DataFrame,
     target: DataFrame,
@@ -213,21 +226,17 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
     """Apply puts and deletes in (batch_id, mutation_id) order and return the new store.
 
     A put writes version (coordinate, ts or arrived_ms) with its value; a
-    delete removes the newest version present at that moment. The replay is
-    sequential by nature - which version a delete removes depends on the
-    puts before it - but only a few stored versions can take part in it:
-    each delete removes one version, so of a coordinate hit by ``d`` deletes
-    only its ``d`` newest stored versions can disappear, and only versions a
-    put rewrites can change value. Everything else (untouched coordinates
-    and the older versions of touched ones) passes through in Spark.
-
-    The candidates are found with a row-number limit that Spark applies on
-    each task before the shuffle, so even a coordinate holding a large share
-    of the store sends only its newest versions. Candidates and mutations are
-    hash-partitioned by coordinate and sorted, and each task replays its
-    coordinates in one ordered pass (``mapInPandas``) with a max-heap for
-    the deletes; the work per coordinate is bounded by its mutations, not by
-    its stored versions.
+    delete removes the newest version present at that moment. So where a
+    coordinate has deletes, its mutations are replayed in order; where it has
+    only puts, the last one of each version counts. Each delete removes one
+    version, so of a coordinate hit by ``d`` deletes only its ``d`` newest
+    stored versions can disappear, and only versions a put rewrites can change
+    value. Everything else stays in Spark.
+
+    The versions and mutations to replay are hash-partitioned by coordinate
+    and sorted, and each task replays its coordinates in one ordered pass
+    (``mapInPandas``) with a max-heap for the deletes; the work per coordinate
+    is bounded by its mutations, not by its stored versions.
     """
     muts = mutations.select(
         *COORDINATE,
@@ -237,32 +246,20 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         "batch_id",
         "mutation_id",
     )
-    # Per touched coordinate, its number of deletes; small, computed once.
-    stats = cut_lineage(
-        muts.groupBy(*COORDINATE).agg(F.count_if(F.col("op") == "delete").alias("_d"))
-    )
-    stats_small = is_bounded(stats)
-
-    def share(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if stats_small else df
-
-    touched_keys = share(stats.select(*COORDINATE))
-    untouched = cells.join(touched_keys, COORDINATE, "left_anti").select(*CELL_COLUMNS)
-    base = cells.join(touched_keys, COORDINATE, "left_semi").select(*CELL_COLUMNS)
-
-    deletes = stats.where(F.col("_d") > 0)
-    most_deletes = stats.agg(F.max("_d")).first()[0] or 0
-    rewritten = muts.where(F.col("op") == "put").select(*VERSION)
-    if most_deletes > 0:
-        newest_first = Window.partitionBy(*COORDINATE).orderBy(F.col("ts").desc())
-        ranked = base.select(*VERSION, F.row_number().over(newest_first).alias("_r"))
-        newest = ranked.where(F.col("_r") <= most_deletes).join(share(deletes), COORDINATE)
-        candidates = newest.where(F.col("_r") <= F.col("_d")).select(*VERSION).unionByName(rewritten)
-    else:
-        candidates = rewritten
-    candidates = broadcast_if_bounded(candidates.distinct())
-    passing = base.join(candidates, VERSION, "left_anti")
-    replayed_base = base.join(candidates, VERSION, "left_semi").select(
+    # Coordinates with deletes and how many, computed once.
+    deletes = muts.where(F.col("op") == "delete").groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k"))
+    deletes = cut_lineage(deletes)
+    most = deletes.agg(F.max("_k")).first()[0] or 0
+    deletes = broadcast_if_bounded(deletes, materialised=True)
+    puts = muts.where(F.col("op") == "put")
+    if most == 0:
+        return put_cells(cells.select(*CELL_COLUMNS), puts)
+    changed = broadcast_if_bounded(puts.select(*VERSION).unionByName(_newest_versions(cells, deletes, most)).distinct())
+    kept = cells.select(*CELL_COLUMNS).join(changed, VERSION, "left_anti")
+    deleting = deletes.select(*COORDINATE)
+    last = _last_puts(puts.join(deleting, COORDINATE, "left_anti"))
+    muts = muts.join(deleting, COORDINATE, "left_semi")
+    replayed_base = cells.join(deleting, COORDINATE, "left_semi").join(changed, VERSION, "left_semi").select(
         *CELL_COLUMNS,
         F.lit(None).cast("string").alias("op"),
         F.lit(None).cast("int").alias("batch_id"),
@@ -322,7 +319,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
         yield emit()
 
     replayed = ordered.mapInPandas(replay, CELL_SCHEMA)
-    return untouched.unionByName(passing).unionByName(replayed)
+    return kept.unionByName(last).unionByName(replayed)
 
 
 def row_view(cells: DataFrame) -> DataFrame:

@@ -165,3 +165,28 @@ def test_broadcast_only_within_bounds(spark):
     assert hinted(broadcast_if_bounded(side, max_rows=100, max_bytes=10_000))
     assert not hinted(broadcast_if_bounded(side, max_rows=10, max_bytes=10_000))
     assert not hinted(broadcast_if_bounded(side, max_rows=100, max_bytes=1_000))
+
+
+def test_more_than_a_thousand_deletes_of_one_cell(spark):
+    # Cells and mutations made up for the test: one busy cell beside one with a single version.
+    def cell(q, ts):
+        return ("t", "r", "f", q, ts, str(ts))
+
+    cells = spark.createDataFrame([cell("busy", i) for i in range(3000)] + [cell("calm", 1)], ops.CELL_SCHEMA)
+    deletes = [(i, 1, i, "delete", *cell("busy", None)[:4], None, None) for i in range(1200)]
+    put = [(5000, 2, 5000, "put", "t", "r", "f", "calm", 2, "new"), (5001, 2, 5001, "put", "t", "r", "f", "calm", 1, "again")]
+    schema = "mutation_id long, batch_id int, arrived_ms long, op string, table_name string, row_key string, family string, qualifier string, ts long, value string"
+    mutations = spark.createDataFrame(deletes + put, schema)
+    left = {("busy", i, str(i)) for i in range(1800)}
+    after = ops.delete_latest(cells, mutations.where("op = 'delete'"))
+    assert {(r.qualifier, r.ts, r.value) for r in after.collect()} == left | {("calm", 1, "1")}
+    after = ops.apply_mutations(cells, mutations).collect()
+    assert {(r.qualifier, r.ts, r.value) for r in after} == left | {("calm", 1, "again"), ("calm", 2, "new")}
+    assert len(after) == 1802
+
+
+def test_a_replay_reads_the_store_three_times(spark, sf0001):
+    store = spark.read.parquet(f"{sf0001}/cells.parquet")
+    plan = ops.apply_mutations(store, spark.read.parquet(f"{sf0001}/cell_mutations.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    # The search for the newest versions is one read, and is done by now.
+    assert plan.count("Relation [") == 4  # two reads of the store, two of the mutations
