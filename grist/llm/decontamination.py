@@ -5,6 +5,10 @@ test items. A posting's weight is its share of the item's BM25 score for
 itself, so that one threshold fits items of any length. Before a passage is searched, the
 greatest weights of its words are summed over all items, then for each pair of
 items; only where such a sum reaches the threshold can an item be found.
+
+Passages are as long as the longest item needs. An item found in one counts only
+if a stretch of twice its own length holds enough of it, so a short item isn't
+put together from words all over a long passage.
 """
 
 from __future__ import annotations
@@ -19,10 +23,12 @@ from pyspark.sql import functions as F
 
 from grist.llm import wordhash
 
-#: Share of an item's score for itself that a passage must reach.
+#: Share of an item's score for itself that a passage, and a stretch in it, must reach.
 THRESHOLD = 0.5
-#: Share of the two-word shingles of an item's question, and of its answer, that the passage must hold.
+#: Share of the two-word shingles of an item's question, and of its answer, that the stretch must hold.
 OVERLAP = 0.5
+#: Length of the stretch that must hold an item, in lengths of the item.
+STRETCH = 2
 #: Shorter items can't be told from ordinary text.
 LEAST_ITEM_WORDS = 8
 #: Bytes of item texts in one index; more items are searched in several indexes.
@@ -30,6 +36,20 @@ INDEX_BYTES = 8_000_000
 _K1, _B, _POSTINGS, _GROUP = 1.2, 0.75, 64, 2
 
 
+def _held(found: np.ndarray, wanted: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the weights of the distinct ``wanted`` values among the ``width`` found from there on."""
+    number = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+    place = np.flatnonzero(wanted[number] == found)
+    place = place[np.argsort(number[place], kind="stable")]
+    number = number[place]
+    # A value counts for the starts that reach it, but not for those that hold an earlier copy.
+    since = np.maximum(place - width + 1, 0)
+    again = np.flatnonzero(number[1:] == number[:-1])
+    since[again + 1] = np.maximum(since[again + 1], place[again] + 1)
+    size = len(found) + 1
+    return np.cumsum(np.bincount(since, weights[number], size) - np.bincount(place + 1, weights[number], size))[:-1]
+
+
 class ItemIndex:
     """Postings of test items by word, in blocks that know their greatest weight."""
 
@@ -47,10 +67,13 @@ class ItemIndex:
         idf = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))
         mean = sum(len(h) for _, h in items) / max(1, len(items))
         postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.words]
+        self.lengths = [len(h) for _, h in items]
+        self.shares = []
         for number, ((words, n), (_, h)) in enumerate(zip(distinct, items, strict=True)):
             at = np.searchsorted(self.words, words)
             weight = idf[at] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(h) / mean))
-            for word, share in zip(at.tolist(), (weight / weight.sum()).tolist(), strict=True):
+            self.shares.append((words, weight / weight.sum()))
+            for word, share in zip(at.tolist(), self.shares[-1][1].tolist(), strict=True):
                 postings[word][0].append(number)
                 postings[word][1].append(share)
         self.postings = postings
@@ -122,6 +145,16 @@ class ItemIndex:
                 advance(cursor, item)
             cursors = [c for c in cursors if c[0] >= 0]
 
+    def _best_stretch(self, item: int, words: np.ndarray, shingles: np.ndarray) -> tuple[float, float, float] | None:
+        """Score, question and answer overlap of the stretch of a passage that holds most of an item, if any holds enough."""
+        width = STRETCH * self.lengths[item]
+        question, answer = (_held(shingles, part, np.ones(len(part)), width - 1) / len(part) for part in self.parts[item])
+        enough = np.flatnonzero((question >= OVERLAP) & (answer >= OVERLAP))
+        if not len(enough):
+            return None
+        score = np.round(_held(words, *self.shares[item], width), 9)
+        return max(((score[i].item(), question[i].item(), answer[i].item()) for i in enough if score[i] >= THRESHOLD), default=None)
+
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """Row, item number, score, and question and answer overlap of every item that a text holds."""
         if not self.item_ids:
@@ -145,12 +178,12 @@ class ItemIndex:
             a, b = begin[p], end[p]
             words = np.unique(at[a:b][known[a:b]])
             shingles = None
-            for item, total in self.search(words.tolist(), THRESHOLD):
+            for item, _ in self.search(words.tolist(), THRESHOLD):
                 shingles = wordhash.chain(hashes[a:b], 2) if shingles is None else shingles
-                question, answer = (float(np.isin(part, shingles).mean()) for part in self.parts[item])
-                if question >= OVERLAP and answer >= OVERLAP:
+                values = self._best_stretch(item, hashes[a:b], shingles)
+                if values:
                     key = int(row[p]), item
-                    best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (total, question, answer))
+                    best[key] = max(best.get(key, values), values)
         for (r, item), values in best.items():
             yield r, item, *values
 
@@ -165,7 +198,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a test item: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
     Words are runs of letters and digits with A-Z lower-cased. A pair is
-    listed once, with its best passage, also where rows of either table
+    listed once, with its best stretch of text, also where rows of either table
     repeat. Items of fewer than 8 words, null ones included, aren't searched
     for; null and empty documents hold none.
     """

@@ -46,3 +46,19 @@ def test_planted_items_are_found_and_clean_documents_left(spark):
     kept = {r.doc_id for r in without_contaminated(df, tests).collect()}
     assert kept == {d for d, _ in docs} - {d for d, _ in planted}
     assert contaminated(df, tests.limit(0)).collect() == contaminated(df.limit(0), tests).collect() == []
+
+
+def test_a_long_item_does_not_make_short_ones_match_far_apart_words(spark):
+    rng = random.Random(4)
+    vocabulary = [f"v{i}" for i in range(5000)]
+    short = [rng.sample(vocabulary, 16) for _ in range(5)]
+    reading = rng.sample(vocabulary, 2000)
+    # All word pairs of the short items, but spread over 1,500 words; and one item whole.
+    pairs = [h[i : i + 2] for h in short for i in range(15)]
+    rng.shuffle(pairs)
+    spread = [w for pair in pairs for w in (*pair, *rng.sample(vocabulary, 18))]
+    docs = [(1, " ".join(spread)), (2, " ".join(spread[:700] + short[3] + spread[700:])), (3, " ".join(reading[:1500]))]
+    items = spark.createDataFrame([*enumerate(map(" ".join, short)), (9, " ".join(reading))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert got.keys() == {(2, 3)}
+    assert got[2, 3] == 1.0
