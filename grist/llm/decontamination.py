@@ -9,6 +9,9 @@ items; only where such a sum reaches the threshold can an item be found.
 Passages are as long as the longest item needs. An item found in one counts only
 if a stretch of twice its own length holds enough of it, so a short item isn't
 put together from words all over a long passage.
+
+Items too short for a share to mean anything are found by their whole word
+sequence instead.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ THRESHOLD = 0.5
 OVERLAP = 0.5
 #: Length of the stretch that must hold an item, in lengths of the item.
 STRETCH = 2
-#: Shorter items can't be told from ordinary text.
+#: Shorter items are found only word for word.
 LEAST_ITEM_WORDS = 8
+#: Still shorter ones, like a name, can't be told from ordinary text.
+LEAST_EXACT_WORDS = 3
 #: Bytes of item texts in one index; more items are searched in several indexes.
 INDEX_BYTES = 8_000_000
 _K1, _B, _POSTINGS, _GROUP = 1.2, 0.75, 64, 2
@@ -50,12 +55,53 @@ def _held(found: np.ndarray, wanted: np.ndarray, weights: np.ndarray, width: int
     return np.cumsum(np.bincount(since, weights[number], size) - np.bincount(place + 1, weights[number], size))[:-1]
 
 
+def _distinctive(terms: np.ndarray, per_word: np.ndarray) -> np.ndarray:
+    """The terms, with those that are single characters joined to the next ones: alone, each is in nearly every text."""
+    out = terms.copy()
+    for n in np.unique(per_word[per_word > 1]).tolist():
+        runs = wordhash.chain(terms, n + 1)
+        at = np.flatnonzero(per_word[: len(runs)] == n)
+        out[at] = runs[at]
+    return out
+
+
+class ShortItems:
+    """Test items by their whole word sequence."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_width: dict[int, dict[int, list[int]]] = {}
+        for item_id, terms in items:
+            sequence = wordhash.chain(terms, len(terms)).item()
+            self.by_width.setdefault(len(terms), {}).setdefault(sequence, []).append(item_id)
+        self.heads = np.unique([wordhash.chain(terms[:LEAST_EXACT_WORDS], LEAST_EXACT_WORDS) for _, terms in items])
+
+    def find(self, terms: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Row and item id of every item that stands in a row."""
+        if not self.by_width:
+            return
+        place = np.flatnonzero(np.isin(wordhash.chain(terms, LEAST_EXACT_WORDS), self.heads))
+        row = np.searchsorted(first, place, side="right") - 1
+        for width, items in self.by_width.items():
+            fits = place + width <= first[row + 1]
+            runs = wordhash.chain(terms[place[fits][:, None] + np.arange(width)].reshape(-1), width)[::width]
+            known = np.isin(runs, np.array(list(items), np.uint64))
+            for r, sequence in set(zip(row[fits][known].tolist(), runs[known].tolist(), strict=True)):
+                for item_id in items[sequence]:
+                    yield r, item_id
+
+
 class ItemIndex:
     """Postings of test items by word, in blocks that know their greatest weight."""
 
     def __init__(self, item_ids: list, texts: list[str | None]):
-        hashes, _, _, first = wordhash.words(*wordhash.text_bytes(pa.array(texts, pa.string())), wordhash.NOT_ALPHANUMERIC)
-        items = [(i, hashes[a:b]) for i, a, b in zip(item_ids, first[:-1], first[1:], strict=True) if b - a >= LEAST_ITEM_WORDS]
+        terms, per_word, first = wordhash.terms(*wordhash.text_bytes(pa.array(texts, pa.string())))
+        length = np.diff(np.concatenate([[0], np.cumsum(1 / per_word)])[first])
+        rows = list(zip(item_ids, length.tolist(), first[:-1].tolist(), first[1:].tolist(), strict=True))
+        self.short = ShortItems([(i, terms[a:b]) for i, n, a, b in rows if LEAST_EXACT_WORDS <= n < LEAST_ITEM_WORDS])
+        hashes = _distinctive(terms, per_word)
+        # What follows an item in a document isn't the item's, so characters joined beyond its end are left out.
+        until = np.arange(len(terms)) + np.where(per_word > 1, per_word, 0)
+        items = [(i, hashes[a:b][until[a:b] < b]) for i, n, a, b in rows if n >= LEAST_ITEM_WORDS]
         self.item_ids = [i for i, _ in items]
         self.longest = max((len(h) for _, h in items), default=0)
         # The last quarter of an item stands for its answer, the rest for its question.
@@ -156,10 +202,13 @@ class ItemIndex:
         return max(((score[i].item(), question[i].item(), answer[i].item()) for i in enough if score[i] >= THRESHOLD), default=None)
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
-        """Row, item number, score, and question and answer overlap of every item that a text holds."""
+        """Row, item id, score, and question and answer overlap of every item that a text holds."""
+        terms, per_word, first = wordhash.terms(*wordhash.text_bytes(texts))
+        for r, item_id in self.short.find(terms, first):
+            yield r, item_id, 1.0, 1.0, 1.0
         if not self.item_ids:
             return
-        hashes, _, _, first = wordhash.words(*wordhash.text_bytes(texts), wordhash.NOT_ALPHANUMERIC)
+        hashes = _distinctive(terms, per_word)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
         reach = np.concatenate([[0], np.cumsum(np.where(known, self.greatest[at], 0))])
@@ -185,7 +234,7 @@ class ItemIndex:
                     key = int(row[p]), item
                     best[key] = max(best.get(key, values), values)
         for (r, item), values in best.items():
-            yield r, item, *values
+            yield r, self.item_ids[item], *values
 
 
 _FOUND = pa.schema(
@@ -197,10 +246,12 @@ _FOUND = pa.schema(
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a test item: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
-    Words are runs of letters and digits with A-Z lower-cased. A pair is
-    listed once, with its best stretch of text, also where rows of either table
-    repeat. Items of fewer than 8 words, null ones included, aren't searched
-    for; null and empty documents hold none.
+    Words are runs of letters and digits with A-Z lower-cased; in scripts
+    without spaces, two characters (Chinese, Japanese) or four (Thai, Khmer)
+    count as one. A pair is listed once, with its best stretch of text, also
+    where rows of either table repeat. Items of 3 to 7 words are found word for
+    word only. Those of fewer than 3, null ones included, aren't searched for;
+    null and empty documents hold none.
     """
     named = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = named.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
@@ -220,8 +271,8 @@ def _finder(spark: SparkSession, items: list):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wordhash.in_slices(batches, "text"):
-            doc_ids, item_ids = batch.column("doc_id"), index.value.item_ids
-            out = [(doc_ids[r].as_py(), item_ids[i], *values) for r, i, *values in index.value.find(batch.column("text"))]
+            doc_ids = batch.column("doc_id")
+            out = [(doc_ids[r].as_py(), i, *values) for r, i, *values in index.value.find(batch.column("text"))]
             yield pa.RecordBatch.from_pylist([dict(zip(_FOUND.names, x, strict=True)) for x in out], _FOUND)
 
     return run

@@ -6,7 +6,9 @@ array operations per byte and no Python object is made per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,14 @@ WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: The same for words of letters and digits only; bytes of non-ASCII letters never end a word.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+#: Scripts written without spaces, and about how many of their characters make a word.
+_UNSPACED = {
+    2: [(0x3003, 0x3130), (0x31F0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFF9E), (0x1B000, 0x1B170), (0x20000, 0x40000)],
+    4: [(0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1AB0), (0xA980, 0xAA00), (0xAA60, 0xAAE0)],
+}
+#: Unicode categories of punctuation, symbols, spaces and controls.
+_ENDING = {"Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Sm", "Sc", "Sk", "So", "Zs", "Zl", "Zp", "Cc", "Cf"}
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -75,15 +85,56 @@ def words(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray = WHITE_SPACE)
     if not len(data):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
+    return _spans(data, offsets, ~ends[data], offsets)
+
+
+def _spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The result of ``words`` for runs of bytes marked as ``inside``, parted at ``cuts`` as well."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~ends[data]
+    solid[1:-1] = inside
     cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True
+    cut[cuts] = True
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | cut[:-1]))
     stops = np.flatnonzero(solid[1:-1] & (~solid[2:] | cut[1:])) + 1
     return span_hasher(data)(starts, stops), starts, stops, np.searchsorted(starts, offsets)
 
 
+@cache
+def _characters_per_word() -> np.ndarray:
+    """For each code point: 0 if it ends a word, 1 in scripts with spaces, else how many make a word."""
+    kinds = np.ones(0x110000, np.uint8)
+    for n, ranges in _UNSPACED.items():
+        for begin, end in ranges:
+            kinds[begin:end] = n
+    kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) in _ENDING]] = 0
+    return kinds
+
+
+def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each run of letters and digits with A-Z lower-cased, how many such make a word, and each row's first.
+
+    In scripts written without spaces every character is a run of its own, of
+    which it takes two (Chinese, Japanese) or four (Thai, Khmer) to make a word.
+    """
+    inside, cuts = ~NOT_ALPHANUMERIC[data], offsets
+    lead = np.flatnonzero(data >= 0xC0)
+    per_word = np.ones(len(data), np.uint8)
+    if len(lead):
+        padded = np.append(data, np.zeros(3, np.uint8))
+        a, b, c, d = (padded[lead + i].astype(np.int64) for i in range(4))
+        b, c, d = b & 63, c & 63, d & 63
+        size = 2 + (a >= 0xE0) + (a >= 0xF0)
+        code = np.choose(size - 2, [(a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d])
+        kind = _characters_per_word()[np.minimum(code, 0x10FFFF)]
+        stop = np.minimum(lead + size, len(data))
+        for i in range(4):
+            inside[np.minimum(lead + i, stop - 1)[kind == 0]] = False
+        cuts = np.concatenate([offsets, lead[kind > 1], stop[kind > 1]])
+        per_word[lead] = kind
+    hashes, starts, _, first = _spans(data, offsets, inside, cuts) if len(data) else words(data, offsets)
+    return hashes, per_word[starts], first
+
+
 def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that hashes any spans of ``data`` with A-Z lower-cased."""
     powers, inverses = _tables(len(data) + 1)

@@ -62,3 +62,26 @@ def test_a_long_item_does_not_make_short_ones_match_far_apart_words(spark):
     got = {(r.doc_id, r.item_id): r.score for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
     assert got.keys() == {(2, 3)}
     assert got[2, 3] == 1.0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions with their answers.
+    long_chinese = "哪一位科学家在巴黎的实验室里首先发现了镭元素？居里夫人和她的丈夫"
+    long_thai = "แม่น้ำสายใดยาวที่สุดในประเทศไทยและไหลผ่านจังหวัดใดบ้าง แม่น้ำชีไหลผ่านขอนแก่น"
+    items = {1: "Who wrote Hamlet? Shakespeare", 2: "法国的首都是哪里？巴黎", 3: long_chinese, 4: long_thai, 5: "New York", 6: "巴黎", 7: "2 + 3 = 5"}
+    docs = {
+        10: "Quiz: “who wrote Hamlet?” Shakespeare, of course. New York.",
+        11: "Shakespeare wrote Hamlet. Who wrote the others? 2 and 3, then 5",
+        12: "问答：法国的首都是哪里? 巴黎。下一题",
+        13: "巴黎是法国的首都，哪里都有博物馆",
+        14: "今天的题目是" + long_chinese.replace("首先", "最早") + "都很有名",
+        15: "居里夫人在巴黎学习，她的丈夫也是一位科学家，他们的实验室里没有暖气，镭元素很少",
+        16: "ถาม" + long_thai + "ตอบ",
+        17: "ประเทศไทยมีจังหวัดมากมายและมีแม่น้ำหลายสายที่สวยงาม คนไทยชอบไปเที่ยวทะเลในวันหยุดยาวกับครอบครัว",
+        18: "He said 2 + 3 = 5.",
+        19: "Who wrote Hamlet",
+        20: "Shakespeare",
+    }
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").coalesce(1)
+    got = contaminated(df, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(10, 1), (12, 2), (14, 3), (16, 4), (18, 7)}
