@@ -222,6 +222,17 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, similarity_percent:
     return docs.join(broadcast_if_bounded(extra), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text; rows with a null id stay."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    again = cut_lineage(ids)
+    if again.isEmpty():
+        return docs
+    again = broadcast_if_bounded(again, materialised=True)
+    once = docs.join(again, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def documents_by_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, over two-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), width=2)

@@ -52,6 +52,16 @@ def test_stages_drop_what_they_should(spark, scratch):
     assert set(range(60)) <= set(seen["packing"])
 
 
+def test_a_row_that_repeats_is_kept_once(spark, scratch):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "a"), (1, long, "a"), (1, "another text", "a"), (2, long + " more", "b"), (3, None, "c"), (3, None, "c"), (4, "x y", "d")]
+    docs = spark.createDataFrame([*rows, (None, "no id", "e"), (None, "no id", "e")], "doc_id long, text string, lang string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert left.columns == docs.columns
+    expected = [rows[0], rows[2], rows[4], rows[6], (None, "no id", "e"), (None, "no id", "e")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_run(spark, sf0001):
     batches = corpus_pipeline.run(spark, sf0001)
     assert 0 < batches.count() <= spark.read.parquet(f"{sf0001}/documents.parquet").count()
