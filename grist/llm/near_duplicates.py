@@ -31,6 +31,8 @@ BINS = 1024
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1
 #: Pairs further apart are not confirmed; at a similarity of 0.8 that is fewer than one pair in 100,000.
 MOST_DISTANCE = 20
+#: Least similarity that the signature covers: of pairs at 80 %, fewer than 1 in 10,000 are lost, at 60 % about a tenth.
+LEAST_PERCENT = 80
 
 _rng = np.random.default_rng(20240607)
 _FLIPS = _rng.integers(0, 1 << 63, CHUNKS * VALUES, dtype=np.uint64)
@@ -137,7 +139,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity_percent: i
     that shares its keys with most others, which is the likely original of a
     group of edited copies. Then those in other components are compared, so no
     link is lost and a large group of near copies doesn't meet all against all.
+
+    Raises ``ValueError`` for a ``similarity_percent`` under 80, where the
+    signature would miss links.
     """
+    if similarity_percent < LEAST_PERCENT:
+        raise ValueError(f"similarity_percent must be at least {LEAST_PERCENT}, as signatures miss links below it; got {similarity_percent}")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = cut_lineage(
         rows.mapInArrow(

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from grist.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -59,3 +61,11 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 2, 1, False)]
     assert near_duplicate_groups(df.limit(0), 2).collect() == []
     assert sorted(map(str, without_near_duplicates(df).toPandas()["text"])) == ["a b c"] * 3
+
+
+def test_similarities_that_signatures_do_not_cover_are_refused(spark):
+    df = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    for call in (near_duplicate_groups, without_near_duplicates):
+        with pytest.raises(ValueError, match="at least 80"):
+            call(df, similarity_percent=79)
+    assert near_duplicate_groups(df, similarity_percent=90).count() == 1
