@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.llm import wordhash
+from grist.operators.joins import broadcast_if_bounded
 
 #: Share of an item's score for itself that a passage, and a stretch in it, must reach.
 THRESHOLD = 0.5
@@ -280,7 +281,8 @@ def _finder(spark: SparkSession, items: list):
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a test item; rows with a null id are kept."""
-    return docs.join(contaminated(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = broadcast_if_bounded(contaminated(docs, items).select("doc_id").distinct())
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def documents_with_test_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
+        #: Words of Latin letters without a mark. Others don't read alike with and without one.
+        self.bare: dict[bytes, bytes] = {}
         self.marks = dict(zip((b".", b","), self._whole([b".", b","]), strict=True))
 
     def _whole(self, words: list[bytes]) -> list[bytes]:
@@ -46,23 +48,24 @@ class WordEncoder:
         """Ids of a word of Latin letters, one full stop or comma allowed at its end; None for others."""
         mark = self.marks.get(word[-1:], b"")
         letters = (word[:-1] if mark else word).lower()
-        ids = self.known.get(letters) or self.before.get(letters)
+        ids = self.bare.get(letters)
+        if ids is not None:
+            return ids + mark
         text = letters.decode()
         if not text.isalpha() or max(text) >= "\u0250":
             return None
-        if ids is None:
-            clean = unicodedata.normalize("NFC", text).lower()
-            if not clean.isalpha():
-                return None
-            merged = self.tokenizer.model.tokenize(clean.encode().decode("latin-1").translate(_BYTE_LETTERS))
-            ids = self.known[letters] = struct.pack(f"<{len(merged)}I", *[t.id for t in merged])
+        clean = unicodedata.normalize("NFC", text).lower()
+        if not clean.isalpha():
+            return None
+        merged = self.tokenizer.model.tokenize(clean.encode().decode("latin-1").translate(_BYTE_LETTERS))
+        ids = self.bare[letters] = struct.pack(f"<{len(merged)}I", *[t.id for t in merged])
         return ids + mark
 
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers; null is empty."""
         split = [(text or b"").split() for text in texts]
         if len(self.known) > MOST_WORDS:
-            self.known, self.before = {}, self.known
+            self.known, self.before, self.bare = {}, self.known, {}
         other = []
         for word in set().union(*split).difference(self.known):
             ids = self.before.get(word) or self._letters(word)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.llm import wordhash
+from grist.operators.joins import broadcast_if_bounded
+from grist.session import cut_lineage
 
 THRESHOLD = 0.3
 #: Labelled documents of each class that a model is fitted on at most.
@@ -64,61 +66,123 @@ def _sentences(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return [hashes, *begun], np.cumsum(new) - 1, rows[begin], starts[begin], stops[last]
 
 
-def _telling(hashes: np.ndarray, of_row: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hashes that enough rows have and that toxic rows have more often; where they occur; which one occurs there.
+@dataclass
+class Examples:
+    """Labelled documents as their telling words, each with the number of its sentence among all of them.
 
-    The others could only get a weight of 0, and they are nearly all words of a text.
+    Sentences without a telling word are only counted.
     """
-    vocabulary, word = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(word * max(1, len(toxic)) + of_row)
-    word_of, row_of = np.divmod(pairs, max(1, len(toxic)))
-    rows = np.bincount(word_of, minlength=len(vocabulary))
-    every = np.bincount(word_of, weight[row_of], len(vocabulary))
-    share = np.bincount(word_of, (weight * toxic)[row_of], len(vocabulary)) / np.maximum(every, 1e-9)
-    telling = (rows >= LEAST_DOCUMENTS) & (share >= min(1.0, 1.5 * (weight * toxic).sum() / max(weight.sum(), 1e-9)))
-    used = np.flatnonzero(telling[word])
-    return vocabulary[telling], used, (np.cumsum(telling) - 1)[word[used]]
-
-
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> SentenceModel:
-    """Fit a model to whole texts; ``weight`` says how many documents each one stands for."""
-    kinds, sentence, row, _, _ = _sentences(texts)
-    vocabulary, places, words = [], [], []
-    for hashes in kinds:
-        known, used, word = _telling(hashes, row[sentence], toxic, weight)
-        places.append(sentence[used])
-        words.append(word + sum(map(len, vocabulary)))
-        vocabulary.append(known)
-    vocabulary, places, words = map(np.concatenate, (vocabulary, places, words))
+
+    toxic: np.ndarray
+    weight: np.ndarray
+    row: np.ndarray
+    plain_sentences: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+
+
+def fit(vocabulary: np.ndarray, known: Examples) -> SentenceModel:
+    """Fit a model to examples; their ``weight`` says how many documents each one stands for."""
     weights, offset = np.zeros(len(vocabulary)), FIRST_OFFSET
     square, square_offset = np.full(len(vocabulary), 1e-8), 1e-8
-    total = weight.sum()
+    total = known.weight.sum()
+
+    def odds_to_p(odds: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
     for _ in range(STEPS):
-        odds = offset + np.bincount(places, weights[words], len(row))
-        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        harmless = np.exp(np.bincount(row, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
-        slope = np.where(toxic, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) * weight / total
-        by_sentence = slope[row] * p
-        gradient = np.bincount(words, by_sentence[places], len(vocabulary))
+        p = odds_to_p(offset + np.bincount(known.places, weights[known.words], len(known.row)))
+        plain = odds_to_p(np.float64(offset))
+        log_harmless = np.bincount(known.row, np.log1p(-np.minimum(p, 1 - 1e-12)), len(known.toxic))
+        harmless = np.exp(log_harmless + known.plain_sentences * np.log1p(-min(plain, 1 - 1e-12)))
+        slope = np.where(known.toxic, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) * known.weight / total
+        by_sentence = slope[known.row] * p
+        gradient = np.bincount(known.words, by_sentence[known.places], len(vocabulary))
         square += gradient**2
         # The shrinkage keeps weights at 0 that the labels don't call for.
         weights = np.maximum(0, weights - 0.5 * (gradient + SHRINKAGE) / np.sqrt(square))
-        gradient = by_sentence.sum()
+        gradient = by_sentence.sum() + (slope * known.plain_sentences).sum() * plain
         square_offset += gradient**2
         offset -= 0.5 * gradient / np.sqrt(square_offset)
     some = np.flatnonzero(weights > 1e-3)
-    some = some[np.argsort(vocabulary[some])]
     return SentenceModel(vocabulary[some], weights[some], float(offset))
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the words and beginnings of some documents: how many have them, and their weight, toxic and in all."""
+    for batch in wordhash.in_slices(batches, "text"):
+        kinds, sentence, row, _, _ = _sentences(batch.column("text"))
+        weight = batch.column("_weight").to_numpy()
+        toxic = batch.column("_toxic").to_numpy(zero_copy_only=False) * weight
+        vocabulary, word = np.unique(np.concatenate(kinds), return_inverse=True)
+        pairs = np.unique(word * batch.num_rows + np.tile(row[sentence], len(kinds)))
+        word, of = np.divmod(pairs, batch.num_rows)
+        sums = [np.bincount(word, values, len(vocabulary)) for values in (np.ones(len(of)), weight[of], toxic[of])]
+        yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), *map(pa.array, sums)], ["word", "docs", "weight", "toxic"])
+
+
+def _telling_words(few: DataFrame) -> np.ndarray:
+    """Sorted hashes that enough documents have and that toxic ones have more often.
+
+    The others could only get a weight of 0, and they are nearly all words of a text.
+    """
+    counts = few.mapInArrow(_word_counts, "word long, docs double, weight double, toxic double")
+    counts = counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("docs", "weight", "toxic")]).where(F.col("docs") >= LEAST_DOCUMENTS)
+    share = few.agg(F.sum(F.col("_toxic").cast("double") * F.col("_weight")) / F.sum("_weight")).first()[0] or 0.0
+    found = counts.where(F.col("toxic") >= min(1.0, 1.5 * share) * F.col("weight") * (1 - 1e-9)).select("word").toPandas()
+    return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _examples(few: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each document's telling words, by their number, and the sentences that they stand in."""
+    telling = few.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = telling.value
+        for batch in wordhash.in_slices(batches, "text"):
+            kinds, sentence, row, _, _ = _sentences(batch.column("text"))
+            hashes, sentence = np.concatenate(kinds), np.tile(sentence, len(kinds))
+            word = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            used = np.flatnonzero(known[word] == hashes)
+            used = used[np.argsort(sentence[used], kind="stable")]
+            word, sentence = word[used], sentence[used]
+            ends = np.searchsorted(row[sentence], np.arange(batch.num_rows + 1)).astype(np.int32)
+            first = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x.astype(np.int64))) for x in (word, sentence - first[row[sentence]])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("_toxic"), batch.column("_weight"), pa.array(np.diff(first)), *lists],
+                ["doc_id", "toxic", "weight", "sentences", "words", "places"],
+            )
+
+    return few.mapInArrow(run, "doc_id long, toxic boolean, weight double, sentences long, words array<long>, places array<long>")
+
+
+def _gathered(batches: list[pa.RecordBatch]) -> Examples:
+    def column(name: str) -> np.ndarray:
+        return np.concatenate([b.column(name).to_numpy(zero_copy_only=False) for b in batches])
+
+    def values(name: str) -> np.ndarray:
+        return np.concatenate([b.column(name).flatten().to_numpy() for b in batches])
+
+    of = np.repeat(np.arange(sum(b.num_rows for b in batches)), np.concatenate([np.diff(b.column("words").offsets) for b in batches]))
+    place = values("places")
+    new = np.ones(len(of), bool)
+    new[1:] = (np.diff(of) != 0) | (np.diff(place) != 0)
+    row = of[new]
+    plain = column("sentences") - np.bincount(row, minlength=len(column("toxic")))
+    return Examples(column("toxic").astype(bool), column("weight"), row, plain, values("words"), np.cumsum(new) - 1)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Fit a model to the labelled documents, of which each class gives ``MOST_OF_CLASS`` at most.
 
     These are the ones whose ids hash lowest; they are weighted so that the
     classes keep their shares. Null labels are ignored, and a document with
-    several is toxic if one says so. Without labelled documents nothing is
-    toxic. One task fits the model to this bounded set.
+    several is toxic if one says so. Where no labelled document is in
+    ``docs``, nothing is toxic. Texts are read in parallel; the one task that
+    fits the model gets their telling words only.
     """
+    harmless = SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     known = labels.where("doc_id is not null and toxic is not null")
     known = known.groupBy(F.col("doc_id").cast("long").alias("_id")).agg((F.max("toxic") > 0).alias("_toxic"))
     sizes = {r["_toxic"]: r["count"] for r in known.groupBy("_toxic").count().collect()}
@@ -129,20 +193,20 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
         part = part.select("_id", "_toxic", stands_for)
         chosen = part if chosen is None else chosen.unionByName(part)
     if chosen is None:
-        return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+        return harmless
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    few = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic", "_weight")
+    few = cut_lineage(few)
+    vocabulary = _telling_words(few)
+    if not len(vocabulary):
+        return harmless
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        columns = [pa.chunked_array([b.column(c) for b in parts], kind).combine_chunks() for c, kind in kinds.items()]
-        texts, toxic, weight = columns
-        model = fit(texts, toxic.to_numpy(zero_copy_only=False), weight.to_numpy())
+        model = fit(vocabulary, _gathered(list(batches)))
         words = np.append(model.words.view(np.int64), 0)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.append(model.weights, model.offset))], ["word", "weight"])
 
-    kinds = {"text": pa.string(), "_toxic": pa.bool_(), "_weight": pa.float64()}
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    few = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic", "_weight")
-    one = few.repartition(1).sortWithinPartitions("doc_id", "text").drop("doc_id")
+    one = _examples(few, vocabulary).repartition(1).sortWithinPartitions("doc_id", "sentences", "words")
     *found, offset = one.mapInArrow(run, "word long, weight double").collect()
     words = np.array([r["word"] for r in found], np.int64).view(np.uint64)
     return SentenceModel(words, np.array([r["weight"] for r in found]), offset["weight"])
@@ -184,7 +248,7 @@ def is_held_out(doc_id: str = "doc_id") -> F.Column:
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without those that a model of the labels scores at the threshold or above; null ids are kept."""
     scored = score(docs, train(docs, labels.where(~is_held_out())), threshold)
-    toxic = scored.where(F.col("score") >= threshold).select("doc_id").distinct()
+    toxic = broadcast_if_bounded(scored.where(F.col("score") >= threshold).select("doc_id").distinct())
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 

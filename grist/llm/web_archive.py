@@ -32,6 +32,8 @@ FILE_BYTES = 64_000_000
 LEAST_REVISIT_BYTES = 0
 _DATE = "2000-01-01T00:00:00Z"
 _LOW = (1 << 62) - 1
+#: Bytes handed to a decompressor at once; it copies what follows its record.
+_SLICE = 4096
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -75,10 +77,15 @@ def write_record(page_id: int | None, copy: int, url: str | None, payload: bytes
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of each record of a file; ValueError if one doesn't match its digest."""
-    while data:
-        unpacker = zlib.decompressobj(31)
-        record = unpacker.decompress(data)
-        data = unpacker.unused_data if len(unpacker.unused_data) < len(data) else b""
+    at = 0
+    while at < len(data):
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if at >= len(data):
+                raise ValueError("the last record breaks off")
+            parts.append(unpacker.decompress(data[at : at + _SLICE]))
+            at = min(at + _SLICE, len(data)) - len(unpacker.unused_data)
+        record = b"".join(parts)
         head, _, rest = record.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         block = rest[: int(fields["Content-Length"])]
@@ -189,7 +196,8 @@ def read_archives(shards: DataFrame, folder: Folder) -> DataFrame:
                     out.append((page_of(fields["WARC-Record-ID"]), size, fields["WARC-Payload-Digest"][5:], fields["WARC-Type"], original and page_of(original)))
                 yield pa.RecordBatch.from_pylist([dict(zip(_READ.names, r, strict=True)) for r in out], _READ)
 
-    return shards.select("shard").repartition("shard").mapInArrow(
+    # Shards are read in the tasks that wrote them; a shuffle of their short list would be merged into one task.
+    return shards.select("shard").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 

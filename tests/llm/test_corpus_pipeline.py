@@ -62,6 +62,34 @@ def test_a_row_that_repeats_is_kept_once(spark, scratch):
     assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_edited_copies_go(spark, scratch):
+    # Made-up texts, each with a copy in which 3 words of 100 are changed.
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    rows = []
+    for i in range(100):
+        words = rng.choices(vocabulary, k=rng.choice([100, 200, 400]))
+        rows.append((i, " ".join(words)))
+        for place in rng.sample(range(len(words)), 3 * len(words) // 100):
+            words[place] = "changed"
+        rows.append((1000 + i, " ".join(words)))
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    ids = {r.doc_id for r in left.collect()}
+    assert ids >= set(range(100))
+    assert len(ids) <= 110
+
+
+def test_tables_without_rows_or_labelled_documents(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    documents = spark.createDataFrame([(1, "one two three", "en", "a", 13), (2, None, None, None, None)], schema)
+    for name, docs, left in (("none", documents.limit(0), 0), ("unlabelled", documents, 2)):
+        folder = os.path.join(scratch, name)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(9, 1, 1), (8, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        assert corpus_pipeline.run(spark, folder).count() == left
+
+
 def test_run(spark, sf0001):
     batches = corpus_pipeline.run(spark, sf0001)
     assert 0 < batches.count() <= spark.read.parquet(f"{sf0001}/documents.parquet").count()

@@ -31,6 +31,21 @@ def test_real_texts_encode_alike(spark, sf001):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_ids_do_not_depend_on_earlier_texts():
+    path = tokens.vocabulary_path()
+    plain, quick = Tokenizer.from_file(path), tokens.WordEncoder(path)
+    rng = np.random.default_rng(8)
+    # Made-up words of Latin letters, marks that join them, and ends of sentences.
+    letters = [*"aeiIsSzZ", *map(chr, range(0xC0, 0x250)), "\u0301", "\u0307", "\u0327", "'", ".", ".", ","]
+    words = ["İ", "İ."] + ["".join(rng.choice(letters, rng.integers(1, 4))) for _ in range(20_000)]
+    words += [w + end for w in words for end in (".", ",")]
+    for part in (words, words[::-1]):
+        for at in range(0, len(part), 500):
+            some = part[at : at + 500]
+            for word, ids in zip(some, quick.encode([w.encode() for w in some]), strict=True):
+                assert np.frombuffer(ids, "<u4").tolist() == plain.encode(word, add_special_tokens=False).ids, word
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 2), (1000, 1), (70_000, 49_000), (140_000, 90_000)])
 def test_access_count_and_locate(n, top):
     rng = np.random.default_rng(n)

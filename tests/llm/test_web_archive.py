@@ -3,9 +3,13 @@
 import base64
 import hashlib
 import os
+import time
+
+import pytest
+from pyspark.sql import functions as F
 
 from grist.llm.storage import new_folder
-from grist.llm.web_archive import page_of, read_archives, read_records, record_id, write_archives
+from grist.llm.web_archive import page_of, read_archives, read_records, record_id, write_archives, write_record
 
 
 def test_record_ids_hold_page_ids():
@@ -40,6 +44,29 @@ def test_round_trip_and_equal_files(spark):
     assert len({f["WARC-Record-ID"] for f in records}) == len(rows)
 
 
+def test_reading_is_spread_and_takes_linear_time(spark):
+    df = spark.range(4000).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 1000) as html")
+    folder = new_folder(spark, "test-archives")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shards = write_archives(df, folder, shard_records=500)
+        readers = read_archives(shards, folder).select("page_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r.task for r in readers}) > 1 and len(readers) == 4000
+    folder.remove()
+    record = write_record(1, 0, "u", b"x" * 100, None)
+
+    def seconds(n):
+        since = time.process_time()
+        assert sum(1 for _ in read_records(record * n)) == n
+        return time.process_time() - since
+
+    assert min(seconds(20_000) for _ in range(3)) < 8 * min(seconds(5_000) for _ in range(3))
+    with pytest.raises(ValueError, match="breaks off"):
+        list(read_records(record[:-9]))
+
+
 def test_small_payloads_and_empty_table(spark):
     df = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     folder = new_folder(spark, "test-archives")
