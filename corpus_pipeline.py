@@ -33,8 +33,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, over five-word shingles, and one row of each document."""
-    return near_duplicates.without_repeated_rows(near_duplicates.without_near_duplicates(docs, width=5, similarity_percent=80))
+    """One document of each group of near duplicates, and one row of each document.
+
+    A changed word spoils as many shingles as they are long, so two words are
+    compared: a copy with one word in thirty changed is still found.
+    """
+    return near_duplicates.without_repeated_rows(near_duplicates.without_near_duplicates(docs, width=2, similarity_percent=80))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
