@@ -2,9 +2,10 @@
 
 Every passage of every document is a query against an inverted index of the
 test items. A posting's weight is its share of the item's BM25 score for
-itself, so that one threshold fits items of any length. Before a passage is searched, the
-greatest weights of its words are summed over all items, then for each pair of
-items; only where such a sum reaches the threshold can an item be found.
+itself, so that one threshold fits items of any length. Before a passage is
+searched, only the heavy words of items are looked up. The other words of an
+item weigh less than the threshold together, so an item whose heavy words
+don't make up the rest can't be found. Common words are heavy in no item.
 
 Passages are as long as the longest item needs. An item found in one counts only
 if a stretch of twice its own length holds enough of it, so a short item isn't
@@ -16,8 +17,10 @@ sequence instead.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from grist.llm import wordhash
 from grist.operators.joins import broadcast_if_bounded
+from grist.session import cut_lineage
 
 #: Share of an item's score for itself that a passage, and a stretch in it, must reach.
 THRESHOLD = 0.5
@@ -39,7 +43,11 @@ LEAST_ITEM_WORDS = 8
 LEAST_EXACT_WORDS = 3
 #: Bytes of item texts in one index; more items are searched in several indexes.
 INDEX_BYTES = 8_000_000
-_K1, _B, _POSTINGS, _GROUP = 1.2, 0.75, 64, 2
+#: Share of an item's score that words other than its heavy ones may have.
+LIGHT = 0.25
+_K1, _B, _POSTINGS = 1.2, 0.75, 64
+#: Sums of heavy words held at once.
+_SUMS = 2_000_000
 
 
 def _held(found: np.ndarray, wanted: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
@@ -91,63 +99,104 @@ class ShortItems:
                     yield r, item_id
 
 
+def _item_words(texts: pa.Array) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    """Number of words of each item, all its terms, and the words that it is searched by."""
+    terms, per_word, first = wordhash.terms(*wordhash.text_bytes(texts))
+    length = np.diff(np.concatenate([[0], np.cumsum(1 / per_word)])[first])
+    hashes = _distinctive(terms, per_word)
+    # What follows an item in a document isn't the item's, so characters joined beyond its end are left out.
+    until = np.arange(len(terms)) + np.where(per_word > 1, per_word, 0)
+    for n, a, b in zip(length.tolist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+        yield n, terms[a:b], hashes[a:b][until[a:b] < b]
+
+
+@dataclass
+class Statistics:
+    """Number and mean length of all searched items, and how many of them have each word (sorted)."""
+
+    items: int
+    mean: float
+    words: np.ndarray
+    frequency: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[np.ndarray]) -> Statistics:
+        words, n = np.unique(np.concatenate([np.unique(h) for h in items] or [np.zeros(0, np.uint64)]), return_counts=True)
+        return cls(len(items), sum(map(len, items)) / max(1, len(items)), words, n)
+
+
 class ItemIndex:
-    """Postings of test items by word, in blocks that know their greatest weight."""
+    """Postings of test items by word, in blocks that know their greatest weight.
 
-    def __init__(self, item_ids: list, texts: list[str | None]):
-        terms, per_word, first = wordhash.terms(*wordhash.text_bytes(pa.array(texts, pa.string())))
-        length = np.diff(np.concatenate([[0], np.cumsum(1 / per_word)])[first])
-        rows = list(zip(item_ids, length.tolist(), first[:-1].tolist(), first[1:].tolist(), strict=True))
-        self.short = ShortItems([(i, terms[a:b]) for i, n, a, b in rows if LEAST_EXACT_WORDS <= n < LEAST_ITEM_WORDS])
-        hashes = _distinctive(terms, per_word)
-        # What follows an item in a document isn't the item's, so characters joined beyond its end are left out.
-        until = np.arange(len(terms)) + np.where(per_word > 1, per_word, 0)
-        items = [(i, hashes[a:b][until[a:b] < b]) for i, n, a, b in rows if n >= LEAST_ITEM_WORDS]
+    ``statistics`` are those of all items where this index holds a part of them.
+    """
+
+    def __init__(self, item_ids: list, texts: list[str | None], statistics: Statistics | None = None):
+        rows = list(zip(item_ids, _item_words(pa.array(texts, pa.string())), strict=True))
+        self.short = ShortItems([(i, terms) for i, (n, terms, _) in rows if LEAST_EXACT_WORDS <= n < LEAST_ITEM_WORDS])
+        items = [(i, words) for i, (n, _, words) in rows if n >= LEAST_ITEM_WORDS]
+        known = statistics or Statistics.of([h for _, h in items])
         self.item_ids = [i for i, _ in items]
         self.longest = max((len(h) for _, h in items), default=0)
         # The last quarter of an item stands for its answer, the rest for its question.
         halves = [(h[: len(h) - len(h) // 4], h[len(h) - len(h) // 4 - 1 :]) for _, h in items]
         self.parts = [tuple(np.unique(wordhash.chain(part, 2)) for part in both) for both in halves]
-        none = [np.zeros(0, np.uint64)]
         distinct = [np.unique(h, return_counts=True) for _, h in items]
-        self.words, frequency = np.unique(np.concatenate([u for u, _ in distinct] or none), return_counts=True)
-        idf = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))
-        mean = sum(len(h) for _, h in items) / max(1, len(items))
-        postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.words]
+        self.words = np.unique(np.concatenate([u for u, _ in distinct] or [np.zeros(0, np.uint64)]))
+        frequency = known.frequency[np.searchsorted(known.words, self.words)]
+        idf = np.log1p((known.items - frequency + 0.5) / (frequency + 0.5))
+        self.postings = [(array("q"), array("d")) for _ in self.words]
         self.lengths = [len(h) for _, h in items]
         self.shares = []
+        heavy_word, heavy_item, heavy_share = [], [], []
+        #: What an item's heavy words in a passage must weigh at least.
+        self.needed = np.full(len(items), THRESHOLD)
         for number, ((words, n), (_, h)) in enumerate(zip(distinct, items, strict=True)):
             at = np.searchsorted(self.words, words)
-            weight = idf[at] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(h) / mean))
-            self.shares.append((words, weight / weight.sum()))
-            for word, share in zip(at.tolist(), self.shares[-1][1].tolist(), strict=True):
-                postings[word][0].append(number)
-                postings[word][1].append(share)
-        self.postings = postings
-        self.greatest = np.array([max(w) for _, w in postings])
-        starts = [range(0, len(i), _POSTINGS) for i, _ in postings]
-        self.block_greatest = [[max(w[s : s + _POSTINGS]) for s in at] for at, (_, w) in zip(starts, postings, strict=True)]
-
-        groups = [{} for _ in postings]
-        for own, (numbers, shares) in zip(groups, postings, strict=True):
-            for number, share in zip(numbers, shares, strict=True):
-                own[number // _GROUP] = max(share, own.get(number // _GROUP, 0.0))
-        self.groups = np.array([g for own in groups for g in own], np.int64)
-        self.group_greatest = np.array([share for own in groups for share in own.values()])
-        self.first_group = np.concatenate([[0], np.cumsum([len(own) for own in groups])]).astype(np.int64)
+            weight = idf[at] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(h) / known.mean))
+            share = weight / weight.sum()
+            self.shares.append((words, share))
+            for word, own in zip(at.tolist(), share.tolist(), strict=True):
+                self.postings[word][0].append(number)
+                self.postings[word][1].append(own)
+            lightest = np.argsort(share)
+            light = int(np.searchsorted(np.cumsum(share[lightest]), LIGHT))
+            heavy = lightest[light:]
+            self.needed[number] -= share[lightest[:light]].sum() + 1e-6
+            heavy_word.append(at[heavy])
+            heavy_item.append(np.full(len(heavy), number))
+            heavy_share.append(share[heavy])
+        self.greatest = np.array([max(w) for _, w in self.postings])
+        starts = [range(0, len(i), _POSTINGS) for i, _ in self.postings]
+        self.block_greatest = [[max(w[s : s + _POSTINGS]) for s in at] for at, (_, w) in zip(starts, self.postings, strict=True)]
+        if items:
+            heavy_word = np.concatenate(heavy_word)
+            by_word = np.argsort(heavy_word, kind="stable")
+            self.first_heavy = np.searchsorted(heavy_word[by_word], np.arange(len(self.words) + 1))
+            self.heavy_item = np.concatenate(heavy_item)[by_word]
+            self.heavy_share = np.concatenate(heavy_share)[by_word]
 
     def _live(self, begin: np.ndarray, end: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Which passages (ranges of word places) can reach the threshold within some group of items."""
+        """Which passages (ranges of word places) hold enough heavy words of some item."""
         sizes = end - begin
         passage = np.repeat(np.arange(len(begin)), sizes)
         place = np.arange(len(passage)) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
-        passage, place = passage[known[place]], place[known[place]]
-        passage, word = np.divmod(np.unique(passage * len(self.words) + at[place]), len(self.words))
-        sizes = self.first_group[word + 1] - self.first_group[word]
-        entry = np.arange(sizes.sum()) + np.repeat(self.first_group[word] - (np.cumsum(sizes) - sizes), sizes)
-        groups = len(self.item_ids) // _GROUP + 1
-        sums = np.bincount(np.repeat(passage, sizes) * groups + self.groups[entry], self.group_greatest[entry], len(begin) * groups)
-        return sums.reshape(len(begin), groups).max(axis=1) >= THRESHOLD - 1e-6
+        used = known[place] & (self.first_heavy[at[place] + 1] > self.first_heavy[at[place]])
+        passage, word = np.divmod(np.unique(passage[used] * len(self.words) + at[place[used]]), len(self.words))
+        sizes = self.first_heavy[word + 1] - self.first_heavy[word]
+        live, n = np.zeros(len(begin), bool), len(self.item_ids)
+        # Passages in runs, so that neither their sums nor the heavy words' items outgrow a bound.
+        reach = np.concatenate([[0], np.cumsum(np.bincount(passage, sizes, len(begin)) + n)])
+        a = 0
+        while a < len(begin):
+            b = max(a + 1, int(np.searchsorted(reach, reach[a] + _SUMS, side="right")) - 1)
+            some = slice(*np.searchsorted(passage, (a, b)))
+            size = sizes[some]
+            entry = np.arange(size.sum()) + np.repeat(self.first_heavy[word[some]] - (np.cumsum(size) - size), size)
+            sums = np.bincount(np.repeat(passage[some] - a, size) * n + self.heavy_item[entry], self.heavy_share[entry], (b - a) * n)
+            live[a:b] = (sums.reshape(b - a, n) >= self.needed).any(axis=1)
+            a = b
+        return live
 
     def search(self, words: list[int], threshold: float) -> Iterator[tuple[int, float]]:
         """All items whose weights of the given distinct words sum to the threshold or more."""
@@ -222,9 +271,7 @@ class ItemIndex:
         end = np.minimum(begin + 2 * step, first[row + 1])
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         possible = np.flatnonzero(reach[end] - reach[begin] >= THRESHOLD - 1e-6)
-        parts = [possible[i : i + 512] for i in range(0, len(possible), 512)]
-        live = [p for part in parts for p in part[self._live(begin[part], end[part], at, known)].tolist()]
-        for p in live:
+        for p in possible[self._live(begin[possible], end[possible], at, known)].tolist():
             a, b = begin[p], end[p]
             words = np.unique(at[a:b][known[a:b]])
             shingles = None
@@ -257,18 +304,38 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     named = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = named.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     parts = 1 + size // INDEX_BYTES
+    named = named.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    measured = cut_lineage(named.mapInArrow(_measured, "part long, length long, words array<long>"))
+    total = measured.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
+    words = measured.select("part", F.explode("words").alias("word")).groupBy("word")
+    words = cut_lineage(words.agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = None
     for part in range(parts):
-        own = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        found = rows.mapInArrow(_finder(docs.sparkSession, own), "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
+        own = named.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        known = words.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "n").toPandas()
+        hashes, n = known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(np.int64)
+        order = np.argsort(hashes)
+        index = ItemIndex([r["item_id"] for r in own], [r["text"] for r in own], Statistics(total["n"], total["mean"] or 1.0, hashes[order], n[order]))
+        found = rows.mapInArrow(_finder(docs.sparkSession, index), "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
         every = found if every is None else every.unionByName(found)
     best = F.max(F.struct(*_FOUND.names[2:])).alias("best")
     return every.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
-def _finder(spark: SparkSession, items: list):
-    index = spark.sparkContext.broadcast(ItemIndex([r["item_id"] for r in items], [r["text"] for r in items]))
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and distinct words of every item that is searched by them."""
+    for batch in wordhash.in_slices(batches, "text"):
+        found = [
+            {"part": part, "length": len(words), "words": np.unique(words).view(np.int64)}
+            for part, (n, _, words) in zip(batch.column("part").to_pylist(), _item_words(batch.column("text")), strict=True)
+            if n >= LEAST_ITEM_WORDS
+        ]
+        yield pa.RecordBatch.from_pylist(found, pa.schema([("part", pa.int64()), ("length", pa.int64()), ("words", pa.list_(pa.int64()))]))
+
+
+def _finder(spark: SparkSession, items: ItemIndex):
+    index = spark.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wordhash.in_slices(batches, "text"):

@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from grist.llm import decontamination, wordhash
 from grist.llm.decontamination import ItemIndex, contaminated, without_contaminated
 
 
@@ -25,6 +28,32 @@ def test_search_finds_all_above_the_threshold():
             assert all(abs(sums[i] - s) < 1e-9 for i, s in got.items())
 
 
+def test_whole_search_matches_brute_force(spark, monkeypatch):
+    rng = random.Random(7)
+    items = _texts(rng, 80, (10, 40))
+    docs = _texts(rng, 150, (5, 200))
+    for i in range(0, 150, 3):
+        # Parts of items of any size, some with words left out.
+        own = rng.choice(items).split()
+        own = [w for w in own[rng.randrange(len(own) // 2) :] if rng.random() < 0.9]
+        docs[i] += " " + " ".join(own) + " " + docs[i - 1]
+    index = ItemIndex(list(range(80)), items)
+    expected = {}
+    for d, text in enumerate(docs):
+        terms, per_word, _ = wordhash.terms(*wordhash.text_bytes(pa.array([text])))
+        for item in range(80):
+            found = index._best_stretch(item, terms, wordhash.chain(terms, 2))
+            if found:
+                expected[d, item] = [round(x, 6) for x in found]
+    assert len(expected) > 10
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for size in (8_000_000, 3000):
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", size)
+        got = {(r.doc_id, r.item_id): [round(x, 6) for x in r[2:]] for r in contaminated(df, tests).collect()}
+        assert got == expected
+
+
 def test_planted_items_are_found_and_clean_documents_left(spark):
     rng = random.Random(2)
     items = _texts(rng, 60, (20, 50))
