@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grist.operators.asof import latest_at
 from grist.operators.joins import broadcast_if_bounded
 from grist.session import cut_lineage
 
@@ -31,6 +32,8 @@ CELL_SCHEMA = (
 
 #: Slices in which the versions of one cell are ranked.
 _SLICES = 64
+#: Span of the slices in which mutations are matched with stored versions: one hour.
+_REVIEW_SLICE_MS = 3_600_000
 
 
 def visible(cells: DataFrame, coordinate: Sequence[str] = COORDINATE) -> DataFrame:
@@ -186,12 +189,26 @@ def copy_column(
     Each copied cell keeps its row key, ts and value, replacing a version of
     the target with that exact ts or adding it; other target cells stay.
     Rows without the column are skipped. Returns the whole new target.
-    Copying twice gives the same result as copying once.
+    Copying twice gives the same result as copying once. Only the target's
+    cells of that column are joined; all others pass through as they are.
     """
     picked = visible(select_cells(source, source_table, family, qualifier))
     copies = picked.withColumn("table_name", F.lit(target_table)).select(*CELL_COLUMNS)
-    keep = target.join(copies.select(*VERSION), VERSION, "left_anti")
-    return keep.unionByName(copies)
+    return _replaced(target.select(*CELL_COLUMNS), _is_column([(family, qualifier)]), copies)
+
+
+def _is_column(names: Sequence[tuple[str, str]]) -> Column:
+    """Whether a cell belongs to one of the ``(family, qualifier)`` columns; the test reaches the scan."""
+    here = F.lit(False)
+    for family, qualifier in names:
+        here = here | (F.col("family").eqNullSafe(family) & F.col("qualifier").eqNullSafe(qualifier))
+    return here
+
+
+def _replaced(cells: DataFrame, touched: Column, new: DataFrame) -> DataFrame:
+    """``cells`` with the versions in ``new``, all of which are ``touched`` ones, added or put in place of theirs."""
+    kept = cells.where(touched).join(new.select(*VERSION), VERSION, "left_anti")
+    return cells.where(~touched).unionByName(kept).unionByName(new)
 
 
 def move_columns(
@@ -202,24 +219,22 @@ def move_columns(
     ``columns`` maps ``(family, qualifier)`` of the source to that of the
     target. A moved version replaces one of the target with the same row key,
     column and ts. Returns both tables as they are afterwards; doing it again
-    changes nothing.
+    changes nothing. Only cells under the new names are joined.
     """
     if len(set(columns.values())) < len(columns):
         raise ValueError("two columns can't move to the same name")
     both = cells.where(F.col("table_name").isin(source_table, target_table)).select(*CELL_COLUMNS)
-    name = F.struct("family", "qualifier")
     new_name = F.lit(None)
     for (family, qualifier), (to_family, to_qualifier) in columns.items():
         here = (F.col("family") == family) & (F.col("qualifier") == qualifier)
         to = F.struct(F.lit(to_family).alias("family"), F.lit(to_qualifier).alias("qualifier"))
         new_name = F.when(here, to).otherwise(new_name)
-    is_source = F.col("table_name") == source_table
-    named = name.isin([F.struct(F.lit(f), F.lit(q)) for f, q in columns])
-    moved = both.where(is_source & named).withColumn("_to", new_name).select(
+    leaving = (F.col("table_name") == source_table) & _is_column(list(columns))
+    moved = both.where(leaving).withColumn("_to", new_name).select(
         F.lit(target_table).alias("table_name"), "row_key", "_to.family", "_to.qualifier", "ts", "value"
     )
-    kept = both.where(~(is_source & named)).join(moved.select(*VERSION), VERSION, "left_anti")
-    return kept.unionByName(moved)
+    renamed = (F.col("table_name") == target_table) & _is_column(list(columns.values()))
+    return _replaced(both.where(~leaving), renamed, moved)
 
 
 def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -322,6 +337,45 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, num_partitions: int
     return kept.unionByName(last).unionByName(replayed)
 
 
+def visible_changes(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Coordinates that readers see differently once ``mutations`` are applied.
+
+    Returns ``COORDINATE + [change, old_ts, old_value, new_ts, new_value]``;
+    ``change`` is added, removed or changed. Only coordinates named by a
+    mutation can differ, so the rest of the store isn't compared or replayed.
+    """
+    named = broadcast_if_bounded(mutations.select(*COORDINATE).distinct())
+    touched = cut_lineage(cells.select(*CELL_COLUMNS).join(named, COORDINATE, "left_semi"))
+    old = visible(touched).withColumnsRenamed({"ts": "old_ts", "value": "old_value"})
+    new = visible(apply_mutations(touched, mutations)).withColumnsRenamed({"ts": "new_ts", "value": "new_value"})
+    both = old.join(new, COORDINATE, "full")
+    change = F.when(F.col("old_ts").isNull(), "added").when(F.col("new_ts").isNull(), "removed").otherwise("changed")
+    same = F.col("old_ts").eqNullSafe(F.col("new_ts")) & F.col("old_value").eqNullSafe(F.col("new_value"))
+    return both.where(~same).select(*COORDINATE, change.alias("change"), "old_ts", "old_value", "new_ts", "new_value")
+
+
+def change_review(cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Each mutation beside the stored version that it follows (a put) or removes (a delete).
+
+    Mutations are judged one by one against ``cells``, not after each other. A
+    put follows the newest version not after its own time, which may be the one
+    that it replaces.
+    """
+    is_put = F.col("op") == "put"
+    at = F.when(is_put, effective_ts()).otherwise(F.lit((1 << 63) - 1))
+    requests = mutations.select("mutation_id", "op", *COORDINATE, at.alias("at"), "value")
+    found = latest_at(requests, cells, COORDINATE, "at", "ts", "value", _REVIEW_SLICE_MS)
+    return found.select(
+        "mutation_id",
+        "op",
+        *COORDINATE,
+        F.col("found.ts").alias("old_ts"),
+        F.col("found.value").alias("old_value"),
+        F.when(is_put, F.col("at")).alias("new_ts"),
+        F.when(is_put, F.col("value")).alias("new_value"),
+    )
+
+
 def row_view(cells: DataFrame) -> DataFrame:
     """One record per row: ``cells`` maps family to qualifier to visible value."""
     vis = visible(cells)

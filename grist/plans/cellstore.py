@@ -142,6 +142,16 @@ def cell_columns_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.move_columns(_cells(spark, data_dir), MOVE_SOURCE, MOVE_TARGET, MOVE_COLUMNS)
 
 
+def cell_visible_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that readers see differently after the whole mutation log, to bring copies up to date."""
+    return ops.visible_changes(_cells(spark, data_dir), _mutations(spark, data_dir))
+
+
+def cell_change_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change request beside the stored version that it would follow or remove."""
+    return ops.change_review(_cells(spark, data_dir), _mutations(spark, data_dir))
+
+
 def cell_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version one busy row ever held, with the mutations that wrote and ended it."""
     return row_history(_cells(spark, data_dir), _mutations(spark, data_dir), GET_TABLE, GET_ROW)
@@ -259,3 +269,16 @@ SELECT c.* FROM (
 ) c ANTI JOIN moved USING (table_name, row_key, family, qualifier, ts)
 UNION ALL SELECT * FROM moved
 """
+
+CELL_CHANGE_REVIEW_SQL = """
+WITH m AS (
+  SELECT mutation_id, op, table_name, row_key, family, qualifier, value,
+         CASE op WHEN 'put' THEN coalesce(ts, arrived_ms) ELSE 9223372036854775807 END AS at_ms
+  FROM cell_mutations
+)
+SELECT mutation_id, op, m.table_name, m.row_key, m.family, m.qualifier, c.ts AS old_ts, c.value AS old_value,
+       CASE op WHEN 'put' THEN at_ms END AS new_ts, CASE op WHEN 'put' THEN m.value END AS new_value
+FROM m ASOF LEFT JOIN cells c
+  ON m.table_name = c.table_name AND m.row_key = c.row_key AND m.family = c.family AND m.qualifier = c.qualifier
+ AND m.at_ms >= c.ts
+"""

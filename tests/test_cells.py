@@ -5,6 +5,7 @@ import collections
 from pyspark.sql import functions as F
 
 from grist.operators import cells as ops
+from grist.operators.asof import latest_at
 from grist.plans import cellstore
 
 # A small cell store made up for the test.
@@ -190,3 +191,43 @@ def test_a_replay_reads_the_store_three_times(spark, sf0001):
     plan = ops.apply_mutations(store, spark.read.parquet(f"{sf0001}/cell_mutations.parquet"))._jdf.queryExecution().optimizedPlan().toString()
     # The search for the newest versions is one read, and is done by now.
     assert plan.count("Relation [") == 4  # two reads of the store, two of the mutations
+
+
+def test_column_changes_join_cells_of_that_column_only(spark, sf0001):
+    cells = spark.read.parquet(f"{sf0001}/cells.parquet")
+    copied = ops.copy_column(cells, cells.where("table_name = 't5'"), "t5", source_table="student_info")
+    moved = ops.move_columns(cells, "ops:profile", "student_info", {("f1", "age"): ("info", "years")})
+    for df, joined in ((copied, "name"), (moved, "years")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        left = plan[plan.index("Join LeftAnti") :].split("Relation [")[0]
+        assert f"<=> {joined}" in left or f"= {joined}" in left
+
+
+def _visible_in_python(versions):
+    newest = {}
+    for (*coordinate, ts, value), _ in versions.items():
+        newest[tuple(coordinate)] = max(newest.get(tuple(coordinate), (ts, value)), (ts, value))
+    return newest
+
+
+def test_visible_changes_turn_the_old_view_into_the_new_one(spark, odd):
+    cells = [tuple(r) for r in spark.read.parquet(f"{odd}/cells.parquet").select(*ops.CELL_COLUMNS).collect()]
+    muts = spark.read.parquet(f"{odd}/cell_mutations.parquet").collect()
+    before, after = _visible_in_python(collections.Counter(cells)), _visible_in_python(_replay_in_python(cells, muts))
+    expected = set()
+    for c in before.keys() | after.keys():
+        if before.get(c) != after.get(c):
+            kind = "added" if c not in before else "removed" if c not in after else "changed"
+            expected.add((*c, kind, *before.get(c, (None, None)), *after.get(c, (None, None))))
+    got = cellstore.cell_visible_changes(spark, odd).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+    assert {r.change for r in got} >= {"added", "changed"}
+
+
+def test_latest_version_across_slices(spark):
+    versions = spark.createDataFrame([("a", 5, "x"), ("a", 5, "w"), ("a", 40, "y"), ("b", -3, None)], "k string, ts long, v string")
+    asks = [("a", 4), ("a", 5), ("a", 39), ("a", 39), ("a", 40), ("a", 999), ("b", 0), ("c", 9), ("a", None), (None, 1)]
+    found = latest_at(spark.createDataFrame(asks, "k string, at long"), versions, ["k"], "at", "ts", "v", 10).collect()
+    expected = [None, (5, "x"), (5, "x"), (5, "x"), (40, "y"), (40, "y"), (-3, None), None, None, None]
+    got = [(r.k, r["at"], r.found and tuple(r.found)) for r in found]
+    assert sorted(got, key=str) == sorted(((*a, e) for a, e in zip(asks, expected)), key=str)
