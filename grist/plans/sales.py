@@ -56,14 +56,17 @@ def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the ``shop_records`` view.
 
-DAILY_PRODUCT_SALES_SQL = shop.CLASSIFIED_SQL + """
+READABLE_ORDERS_SQL = """
 , d AS (
-  SELECT product, price,
+  SELECT cid, product, price,
          CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE)
               WHEN regexp_full_match(order_date, '[0-9]{2}-[A-Z][a-z]{2}-[0-9]{4}')
               THEN CAST(try_strptime(order_date, '%d-%b-%Y') AS DATE) END AS day
   FROM ord WHERE regexp_full_match(price, '[0-9]{1,12}([.][0-9]{1,2})?')
 )
+"""
+
+DAILY_PRODUCT_SALES_SQL = shop.CLASSIFIED_SQL + READABLE_ORDERS_SQL + """
 SELECT product, day, count(*) AS orders, CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS revenue
 FROM d WHERE day IS NOT NULL GROUP BY product, day
 """
