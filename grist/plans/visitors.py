@@ -6,6 +6,8 @@ exact text; lines with a blank guid belong to no visitor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +22,19 @@ from grist.sources.tables import read_table
 
 MEMBER_AT = 18
 SESSION_GAP_MINUTES = 30
+#: Page kinds on the way to an order, as texts that their urls contain.
+FUNNEL = ("/search?", "/item/", "/cart")
 
 
 def visits_of(validated: DataFrame) -> DataFrame:
-    """Valid lines with a guid and a readable event time: ``line_id, guid, at, url``."""
+    """Valid lines with a guid and a readable event time: ``line_id, guid, at, url, province_id``."""
     guid = field("_f", GUID_AT)
     seen = keep_rows(validated, F.col("reason").isNull() & ~is_blank(guid)).select(
-        "line_id", guid.alias("guid"), parse_event_time(field("_f", EVENT_TIME_AT)).alias("at"), field("_f", URL_AT).alias("url")
+        "line_id",
+        guid.alias("guid"),
+        parse_event_time(field("_f", EVENT_TIME_AT)).alias("at"),
+        field("_f", URL_AT).alias("url"),
+        "province_id",
     )
     return keep_rows(seen, F.col("at").isNotNull())
 
@@ -49,41 +57,88 @@ def people(sightings: DataFrame) -> DataFrame:
     )
 
 
-def sessions(visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Cut each guid's lines wherever more than ``gap_minutes`` pass between two of them.
+def _in_pieces(visits: DataFrame, gap: F.Column) -> DataFrame:
+    """Lines with ``hour`` and ``piece``: each guid's lines of one hour, cut at the gaps between them.
 
-    Lines are first cut within each (guid, hour), which spreads a guid with a
-    large share of the log over many tasks. Few pieces can start in one hour,
-    so putting them together again is bounded by hours, not by lines.
+    This spreads a guid with a large share of the log over many tasks.
     """
-    gap = F.expr(f"interval {gap_minutes} minutes")
     in_hour = Window.partitionBy("guid", "hour").orderBy("at", "line_id")
     fresh = F.coalesce(F.col("at") > F.lag("at").over(in_hour) + gap, F.lit(True)).cast("int")
     lines = visits.withColumn("hour", F.date_trunc("hour", "at")).withColumn("fresh", fresh)
+    return lines.withColumn("piece", F.sum("fresh").over(in_hour)).drop("fresh")
+
+
+def _as_pieces(lines: DataFrame) -> DataFrame:
+    """First and last line and number of lines of every piece."""
     at_line = F.struct("at", "line_id", "url")
-    pieces = (
-        lines.withColumn("piece", F.sum("fresh").over(in_hour))
-        .groupBy("guid", "hour", "piece")
-        .agg(F.min(at_line).alias("first"), F.max(at_line).alias("last"), F.count(F.lit(1)).alias("n"))
-    )
+    return lines.groupBy("guid", "hour", "piece").agg(F.min(at_line).alias("first"), F.max(at_line).alias("last"), F.count(F.lit(1)).alias("n"))
+
+
+def _with_start(pieces: DataFrame, gap: F.Column) -> DataFrame:
+    """Pieces with the ``session_start`` of the visit that they belong to.
+
+    Few pieces can start in one hour, so a guid's pieces are bounded by hours,
+    not by lines. Pieces may overlap.
+    """
     in_order = Window.partitionBy("guid").orderBy("first")
-    fresh = F.coalesce(F.col("first.at") > F.lag("last.at").over(in_order) + gap, F.lit(True)).cast("int")
-    whole = (
-        pieces.withColumn("fresh", fresh)
-        .withColumn("session", F.sum("fresh").over(in_order))
-        .groupBy("guid", "session")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("views"))
-    )
-    return whole.select(
+    before = F.max("last.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("fresh", F.coalesce(F.col("first.at") > before + gap, F.lit(True)))
+    start = F.max(F.when(F.col("fresh"), F.col("first.at"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("session_start", start).drop("fresh")
+
+
+def join_pieces(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits made of pieces (``guid, first, last, n``): the same columns, with ``session_start``."""
+    placed = _with_start(pieces, F.expr(f"interval {gap_minutes} minutes"))
+    return placed.groupBy("guid", "session_start").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
+def visit_pieces(visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Lines as pieces of visits (``guid, first, last, n``), which ``join_pieces`` puts together."""
+    return _as_pieces(_in_pieces(visits, F.expr(f"interval {gap_minutes} minutes"))).select("guid", "first", "last", "n")
+
+
+def sessions(visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Cut each guid's lines wherever more than ``gap_minutes`` pass between two of them."""
+    return join_pieces(visit_pieces(visits, gap_minutes), gap_minutes).select(
         "guid",
-        F.col("first.at").alias("session_start"),
+        "session_start",
         F.col("last.at").alias("session_end"),
-        "views",
+        F.col("n").alias("views"),
         F.col("first.url").alias("entry_url"),
         F.col("last.url").alias("exit_url"),
     )
 
 
+def funnel(visits: DataFrame, kinds: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits that reach each step of a sequence of page kinds: ``day, step, visits``.
+
+    A kind is a text that the url contains. A visit reaches a step when it has
+    a page of each kind up to it, each on a later line than the one before;
+    other lines may lie between. ``day`` is that of the visit's start.
+
+    Each step looks for the first fitting line after the one that reached the
+    step before, with a join and a minimum, so no visit is held as a whole.
+    """
+    gap = F.expr(f"interval {gap_minutes} minutes")
+    fitting = F.array_compact(F.array(*[F.when(F.col("url").contains(kind), F.lit(i)) for i, kind in enumerate(kinds, 1)]))
+    lines = cut_lineage(_in_pieces(visits.select("guid", "at", "line_id", fitting.alias("url")), gap))
+    placed = _with_start(_as_pieces(lines), gap).select("guid", "hour", "piece", "session_start")
+    steps = lines.where(F.size("url") > 0).join(placed, ["guid", "hour", "piece"])
+    steps = cut_lineage(steps.select("guid", "session_start", F.struct("at", "line_id").alias("place"), F.explode("url").alias("step")))
+    visit = ["guid", "session_start"]
+    reached, every = None, None
+    for step in range(1, len(kinds) + 1):
+        here = steps.where(F.col("step") == step)
+        if reached is not None:
+            here = here.join(reached, visit).where(F.col("place") > F.col("reached"))
+        reached = cut_lineage(here.groupBy(*visit).agg(F.min("place").alias("reached")))
+        counted = reached.groupBy(F.to_date("session_start").alias("day")).agg(F.count(F.lit(1)).alias("visits"))
+        counted = counted.select("day", F.lit(step).alias("step"), "visits")
+        every = counted if every is None else every.unionByName(counted)
+    return every
+
+
 def retention(visits: DataFrame) -> DataFrame:
     """Visitors active n days after their first day, beside all who came first on that day."""
     days = visits.select("guid", F.to_date("at").alias("day")).distinct()
@@ -111,6 +166,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(visits_of(_validated(spark, data_dir, "line_id", "line")))
 
 
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far visits get on the way from a search over a product page to the cart."""
+    return funnel(visits_of(_validated(spark, data_dir, "line_id", "line")), FUNNEL)
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """New visitors who come back on later days, by the day of their first visit."""
     return retention(visits_of(_validated(spark, data_dir, "line_id", "line")))
