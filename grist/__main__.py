@@ -47,6 +47,7 @@ _JOBS = {
     "stream-page-views": (jobs.page_views_stream_job, ["input", "output"]),
     "stream-hourly-views": (jobs.hourly_views_stream_job, ["input", "output"]),
     "stream-daily-traffic": (jobs.daily_traffic_stream_job, ["input", "output"]),
+    "stream-visits": (jobs.visits_stream_job, ["input", "output"]),
     "stream-mutations": (jobs.mutations_stream_job, ["cells", "input", "output"]),
     "ingest-log": (jobs.ingest_log_job, ["input", "table"]),
 }

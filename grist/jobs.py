@@ -30,7 +30,7 @@ from grist.sources.sinks import OutputExistsError, path_exists, replace_table, w
 from grist.sources.text import read_lines
 from grist.session import cut_lineage
 from grist.streaming import cells as cell_stream
-from grist.streaming import counts, hourly, traffic
+from grist.streaming import counts, hourly, traffic, visits
 from grist.streaming.common import file_stream, run_until_caught_up
 from grist.streaming.ingest import ingest_run
 
@@ -301,6 +301,11 @@ def daily_traffic_stream_job(spark: SparkSession, input_path: str, output: str,
     _follow(spark, input_path, output, once, traffic.start_daily_traffic)
 
 
+def visits_stream_job(spark: SparkSession, input_path: str, output: str, once: bool = False) -> None:
+    """Hand on visits as they end, while tracking-log lines arrive."""
+    _follow(spark, input_path, output, once, visits.start_visits)
+
+
 def mutations_stream_job(spark: SparkSession, cells_path: str, input_path: str, output: str, once: bool = False) -> None:
     """Keep a cell store, which starts as the one at ``cells_path``, current while mutations arrive."""
     initial = spark.read.parquet(cells_path)

@@ -26,8 +26,8 @@ SESSION_GAP_MINUTES = 30
 FUNNEL = ("/search?", "/item/", "/cart")
 
 
-def visits_of(validated: DataFrame) -> DataFrame:
-    """Valid lines with a guid and a readable event time: ``line_id, guid, at, url, province_id``."""
+def visits_of(validated: DataFrame, *also: str) -> DataFrame:
+    """Valid lines with a guid and a readable event time: ``line_id, guid, at, url, province_id`` and ``also``."""
     guid = field("_f", GUID_AT)
     seen = keep_rows(validated, F.col("reason").isNull() & ~is_blank(guid)).select(
         "line_id",
@@ -35,6 +35,7 @@ def visits_of(validated: DataFrame) -> DataFrame:
         parse_event_time(field("_f", EVENT_TIME_AT)).alias("at"),
         field("_f", URL_AT).alias("url"),
         "province_id",
+        *also,
     )
     return keep_rows(seen, F.col("at").isNotNull())
 

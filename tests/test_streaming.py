@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from grist import jobs
 from grist.operators import cells as ops
-from grist.plans import text, weblog
+from grist.plans import text, visitors, weblog
 from grist.streaming import cells as cell_stream
-from grist.streaming import counts, hourly, ingest, traffic
+from grist.streaming import counts, hourly, ingest, traffic, visits
 from grist.streaming.common import file_stream, run_until_caught_up
 from grist.streaming.parts import PartTable
 
@@ -212,6 +212,22 @@ def test_daily_traffic_does_not_depend_on_cuts_and_restarts(spark, sf001, scratc
     assert {k: v for k, (_, v) in got.items()} == {k: len(v) for k, v in guids.items()}
 
 
+def test_visits_are_handed_on_once(spark, sf001, scratch):
+    src, out = os.path.join(scratch, "log"), os.path.join(scratch, "visits")
+    _, paths = _slices(f"{sf001}/access_log.parquet", src, ["received_at", "line_id"], 4)
+    later = _hide(paths[2:])
+    jobs.visits_stream_job(spark, src, out, once=True)
+    early = {tuple(r) for r in visits.read_visits(spark, out).collect()}
+    _arrive(later)
+    jobs.visits_stream_job(spark, src, out, once=True)
+    ended = [tuple(r) for r in visits.read_visits(spark, out).collect()]
+    assert early and early < set(ended) and len(ended) == len(set(ended))
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    columns = ["guid", "session_start", "session_end", "views", "exit_url"]
+    expected = collections.Counter(tuple(r) for r in visitors.sessions(visits.on_time(log)).select(*columns).collect())
+    assert collections.Counter(tuple(r) for r in visits.read_visits(spark, out, include_open=True).collect()) == expected
+
+
 def test_hourly_stream_closes_each_hour_once_and_final(spark, sf001, scratch):
     schema = _spark_schema(spark, f"{sf001}/access_log.parquet")
     src = os.path.join(scratch, "log")
