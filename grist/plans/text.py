@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from grist.functions.case import convert_case
 from grist.functions.text import space_words, whitespace_tokens
 from grist.operators.aggregates import approx_heavy_hitters, count_by_key
-from grist.operators.joins import exclude_listed
+from grist.operators.joins import broadcast_if_bounded, exclude_listed
 from grist.plans import sqlbits as q
+from grist.session import cut_lineage
 from grist.sources.tables import read_table
 from grist.sources.text import read_word_list
 
 CORPUS_TABLE = "corpus_lines"
 WORD_LIST_TABLE = "stop_words"
+#: Pairs in the list of common phrases.
+PHRASES = 100
 
 
 def count_space_words(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -93,6 +96,36 @@ def word_count_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def phrases(lines: DataFrame, top: int = PHRASES) -> DataFrame:
+    """Neighbouring tokens that stand together far more often than chance: ``rank, first_word, second_word, n, score``.
+
+    The score is the log-likelihood ratio of the pair's counts against those
+    expected if its words were independent. Case doesn't matter.
+    """
+    tokens = lines.select(F.transform(whitespace_tokens("line"), lambda t: convert_case(t)).alias("t"))
+    rest = F.greatest(F.size("t") - 1, F.lit(0))
+    pair = F.zip_with(F.slice("t", 1, rest), F.slice("t", 2, rest), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = cut_lineage(tokens.select(F.explode(pair).alias("p")).groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("n")))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("b"))
+    known = pairs.join(broadcast_if_bounded(firsts), "first_word").join(broadcast_if_bounded(seconds), "second_word")
+
+    n, a, b, every = F.col("n"), F.col("a").cast("double"), F.col("b").cast("double"), F.lit(float(total))
+    groups = [(n, a, b), (a - n, a, every - b), (b - n, every - a, b), (every - a - b + n, every - a, every - b)]
+    parts = [F.when(o > 0, o * F.ln(o * every / (x * y))).otherwise(0.0) for o, x, y in groups]
+    scored = known.where(n * every > a * b).withColumn("score", F.round(2 * (parts[0] + parts[1] + parts[2] + parts[3]), 3))
+    order = [F.col("score").desc(), "first_word", "second_word"]
+    best = scored.orderBy(*order).limit(top)
+    # The window sees the best pairs only.
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "first_word", "second_word", "n", "score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred word pairs that are fixed phrases, names or boilerplate rather than chance."""
+    return phrases(_corpus(spark, data_dir, "line"))
+
+
 def stop_word_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side-list entries that take effect, with how many list rows hold each."""
     kept = read_word_list(read_table(spark, data_dir, WORD_LIST_TABLE))

@@ -1,8 +1,12 @@
 """Word-count queries without reference SQL, against Python or their laws."""
 
+import math
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from grist.plans import text
 
 
@@ -50,3 +54,27 @@ def test_counts_per_file_sum_to_total(spark, sf001):
     for r in text.word_count_by_file(spark, sf001).collect():
         per_file[r.word] += r.n
     assert per_file == Counter({r.word: r.n for r in text.word_count(spark, sf001).collect()})
+
+
+def test_common_phrases_match_plain_python(spark, odd):
+    pairs = Counter()
+    for (line,) in spark.read.parquet(f"{odd}/corpus_lines.parquet").select(F.lower("line")).collect():
+        tokens = re.findall(r"[^ \t\n\r\f]+", line)
+        pairs.update(zip(tokens, tokens[1:]))
+    total, firsts, seconds = pairs.total(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        firsts[a] += n
+        seconds[b] += n
+    scores = {}
+    for (a, b), n in pairs.items():
+        x, y = firsts[a], seconds[b]
+        if n * total > x * y:
+            groups = [(n, x, y), (x - n, x, total - y), (y - n, total - x, y), (total - x - y + n, total - x, total - y)]
+            scores[a, b] = 2 * sum(o * math.log(o * total / (p * q)) for o, p, q in groups if o)
+    got = text.common_phrases(spark, odd).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 101))
+    assert [r.score for r in got] == pytest.approx(sorted(scores.values(), reverse=True)[:100], abs=2e-3)
+    for r, after in zip(got, [*got[1:], None]):
+        pair = r.first_word, r.second_word
+        assert r.n == pairs[pair] and abs(r.score - scores[pair]) < 2e-3
+        assert after is None or (-r.score, *pair) < (-after.score, after.first_word, after.second_word)
