@@ -137,8 +137,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity_percent: i
     Equal sets are one class from the start, so exact copies cost no
     comparison. Within a key, classes are first compared only with the one
     that shares its keys with most others, which is the likely original of a
-    group of edited copies. Then those in other components are compared, so no
-    link is lost and a large group of near copies doesn't meet all against all.
+    group of edited copies. Then those in other components are compared, so a
+    large group of near copies doesn't meet all against all. Keys find every
+    pair up to a signature distance of 15; of the links at exactly 80 %, fewer
+    than 1 in 10,000 are further apart and may be lost.
 
     Raises ``ValueError`` for a ``similarity_percent`` under 80, where the
     signature would miss links.
