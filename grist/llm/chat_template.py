@@ -63,78 +63,103 @@ def format_turn(role: str, text: str) -> tuple[str, int, int]:
     raise ValueError(f"a turn of role {role!r} can't be written so that it reads back")
 
 
+_FORMATTED = pa.schema(
+    [("conv_id", pa.int64()), ("turn", pa.int64()), ("formatted", pa.string()), ("loss_begin", pa.int64()), ("loss_end", pa.int64())]
+)
+_READ = pa.schema(
+    [("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string()), ("loss", pa.string()), ("chars", pa.int64())]
+)
+_DIGESTS = pa.schema(
+    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """Format all turns: ``conv_id``, ``place`` (from 0), ``formatted``, ``loss_begin``, ``loss_end``.
-
-    A conversation's text is its rows' ``formatted`` joined in order of
-    ``place``, which follows ``turn`` (then role and text, where turns repeat);
-    so a conversation of any length is never held whole. The loss span, in
-    characters of the row, covers what an assistant says and is null for other
-    roles. A null text or role is empty; a null conversation id is one
-    conversation. Every row gives one turn, repeated rows too.
+    """Format all turns: ``conv_id``, ``turn``, ``formatted``, ``loss_begin``, ``loss_end``.
+
+    Every turn is formatted by itself, where its row lies, so a conversation of
+    any length is never gathered. Its text is its rows' ``formatted`` joined in
+    order of ``turn``, null first. The loss span, in characters of the row,
+    covers what an assistant says and is null for other roles. A null text or
+    role is empty. Every row gives one turn, repeated rows too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, place = (), 0
         for batch in batches:
             out = []
-            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text")), strict=True):
-                place = place + 1 if current == (conv_id,) else 0
-                current = (conv_id,)
+            for conv_id, turn, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 formatted, begin, end = format_turn(role, text)
-                out.append((conv_id, place, formatted, *((begin, end) if role == "assistant" else (None, None))))
-            yield pa.RecordBatch.from_pylist([dict(zip(_FORMATTED.names, r, strict=True)) for r in out], _FORMATTED)
+                out.append((conv_id, turn, formatted, *((begin, end) if role == "assistant" else (None, None))))
+            yield _batch(out, _FORMATTED)
 
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")],
     )
-    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return in_order.mapInArrow(run, "conv_id long, place long, formatted string, loss_begin long, loss_end long")
+    return rows.mapInArrow(run, "conv_id long, turn long, formatted string, loss_begin long, loss_end long")
 
 
-_FORMATTED = pa.schema(
-    [("conv_id", pa.int64()), ("place", pa.int64()), ("formatted", pa.string()), ("loss_begin", pa.int64()), ("loss_end", pa.int64())]
-)
-_DIGESTS = pa.schema(
-    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
-     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
-)
+def read_turns(formatted: DataFrame) -> DataFrame:
+    """Parse formatted conversations: ``conv_id``, ``turn``, ``role``, ``text``, ``loss``, ``chars``.
+
+    ``loss`` is the text under the row's loss span, null without one, and
+    ``chars`` the length of the formatted row.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for conv_id, turn, text, begin, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                [(role, said)] = parse(text)
+                loss = None if begin is None else _ESCAPED.sub(r"\1\2", text[begin:end])
+                out.append((conv_id, turn, role, said, loss, len(text)))
+            yield _batch(out, _READ)
+
+    columns = formatted.select("conv_id", "turn", "formatted", "loss_begin", "loss_end")
+    return columns.mapInArrow(run, "conv_id long, turn long, role string, text string, loss string, chars long")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Parse formatted conversations and digest their turns and all text under the loss spans."""
+    """Digest the turns of formatted conversations, and all text under their loss spans.
+
+    Turns of equal number follow each other by role and text; a null
+    conversation id is one conversation. Only the digests, which depend on the
+    order, take a conversation's turns one after the other; they are streamed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = (), None
 
-        def row() -> dict:
+        def row() -> tuple:
             n, turns, loss_chars, loss, chars = state
-            return dict(zip(_DIGESTS.names, (*current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars), strict=True))
+            return *current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
         for batch in batches:
             out = []
-            for conv_id, text, begin, end in zip(
-                *(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_begin", "loss_end")), strict=True
-            ):
+            columns = (batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "loss", "chars"))
+            for conv_id, role, text, loss, chars in zip(*columns, strict=True):
                 if current != (conv_id,):
                     if current:
                         out.append(row())
                     current, state = (conv_id,), [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, said in parse(text):
-                    state[0] += 1
-                    state[1].update(f"{role}\n{said}\n".encode())
-                if begin is not None:
-                    said = _ESCAPED.sub(r"\1\2", text[begin:end])
-                    state[2] += len(said)
-                    state[3].update(said.encode())
-                state[4] += len(text)
-            yield pa.RecordBatch.from_pylist(out, _DIGESTS)
+                state[0] += 1
+                state[1].update(f"{role}\n{text}\n".encode())
+                if loss is not None:
+                    state[2] += len(loss)
+                    state[3].update(loss.encode())
+                state[4] += chars
+            yield _batch(out, _DIGESTS)
         if current:
-            yield pa.RecordBatch.from_pylist([row()], _DIGESTS)
+            yield _batch([row()], _DIGESTS)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    in_order = read_turns(formatted).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return in_order.mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

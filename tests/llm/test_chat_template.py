@@ -31,3 +31,13 @@ def test_digests(spark):
     lengths = format_conversations(df).selectExpr("conv_id", "length(formatted) n").groupBy("conv_id").sum("n")
     assert {r.conv_id: r.formatted_chars for r in got.values()} == dict(map(tuple, lengths.collect()))
     assert formatted_conversation_digests(df.limit(0)).collect() == []
+
+
+def test_turns_of_one_conversation_are_formatted_in_many_tasks(spark):
+    df = spark.range(0, 4000, 1, 8).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "concat('said ', id) text")
+    formatted = format_conversations(df)
+    assert "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+    assert formatted.selectExpr("spark_partition_id() p").distinct().count() == 8
+    (got,) = formatted_conversation_digests(df).collect()
+    turns = "".join(f"{'assistant' if i % 2 else 'user'}\nsaid {i}\n" for i in range(4000))
+    assert (got.n_turns, got.turns_sha256) == (4000, hashlib.sha256(turns.encode()).hexdigest())

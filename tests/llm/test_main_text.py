@@ -19,6 +19,7 @@ PAGES = {
         f"<div><p>{LONG}</p><p>{LONG}</p></div></div></div><div id=comments><p>First! {LONG}</div>",
         f"Title\n{TEXT}\n{TEXT}",
     ),
+    "comments as a list": (f"<article><p>{LONG}</article><ol class=commentlist><li>{LONG}</ol>", TEXT),
     "links without a class": (f"<div>{MENU * 9}</div><div><p>{LONG}<p>{LONG}</div>", f"{TEXT}\n{TEXT}"),
     "scripts with tags, comments, references": (
         f"<title>No</title><script>x='</p><p>No'</script><!-- <p>No --><p>1 &lt; 2 &amp;amp; caf&eacute;&#33; &am a<b>b</b>c {LONG}",
