@@ -1,6 +1,7 @@
 """Shards of equal counts that match the mixture of sources."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 from grist.llm.mixture_shards import mixture_shards
 
@@ -26,3 +27,16 @@ def test_few_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a", "s"), (2, "b", "s")], "doc_id long, text string, source string")
     assert sorted(r.slot for r in mixture_shards(df).collect()) == [0, 0]
     assert mixture_shards(df.limit(0)).collect() == []
+
+
+def test_sizes_checksums_and_order(spark):
+    texts = ["", None, "é", "日本 \U0001f600", "x" * 5000]
+    rows = [(i, texts[i % 5], f"s{i % 7 % 3}") for i in range(400)]
+    got = mixture_shards(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5), shards=7).collect()
+    data = {i: (t or "").encode() for i, t, _ in rows}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in got} == {i: (len(b) + 1, zlib.crc32(b)) for i, b in data.items()}
+    # Up to any place in the order, every source has had its share of the rows.
+    of, so_far = Counter(s for _, _, s in rows), defaultdict(int)
+    for place, r in enumerate(sorted(got, key=lambda r: (r.shard, r.slot)), 1):
+        so_far[r.source] += 1
+        assert all(abs(so_far[s] - place * n / len(rows)) <= 2 for s, n in of.items())
