@@ -11,7 +11,7 @@ so very common words cost one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grist.functions.case import convert_case
@@ -27,6 +27,8 @@ CORPUS_TABLE = "corpus_lines"
 WORD_LIST_TABLE = "stop_words"
 #: Pairs in the list of common phrases.
 PHRASES = 100
+#: Pairs listed for each file.
+FILE_PHRASES = 20
 
 
 def count_space_words(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -96,25 +98,36 @@ def word_count_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _pair_counts(lines: DataFrame, *by: str) -> DataFrame:
+    """``first_word, second_word, n`` (plus ``by`` columns) over neighbouring tokens of ``line``, case folded."""
+    tokens = lines.select(*by, F.transform(whitespace_tokens("line"), lambda t: convert_case(t)).alias("t"))
+    rest = F.greatest(F.size("t") - 1, F.lit(0))
+    pair = F.zip_with(F.slice("t", 1, rest), F.slice("t", 2, rest), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = tokens.select(*by, F.explode(pair).alias("p"))
+    return cut_lineage(pairs.groupBy(*by, "p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _likelihood_ratio(n: Column, a: Column, b: Column, every: Column) -> Column:
+    """How far ``n`` joint cases of two traits, held by ``a`` and ``b`` of ``every`` case, are from independence."""
+    groups = [(n, a, b), (a - n, a, every - b), (b - n, every - a, b), (every - a - b + n, every - a, every - b)]
+    parts = [F.when(o > 0, o * F.ln(o * every / (x * y))).otherwise(0.0) for o, x, y in groups]
+    return F.round(2 * (parts[0] + parts[1] + parts[2] + parts[3]), 3)
+
+
 def phrases(lines: DataFrame, top: int = PHRASES) -> DataFrame:
     """Neighbouring tokens that stand together far more often than chance: ``rank, first_word, second_word, n, score``.
 
     The score is the log-likelihood ratio of the pair's counts against those
     expected if its words were independent. Case doesn't matter.
     """
-    tokens = lines.select(F.transform(whitespace_tokens("line"), lambda t: convert_case(t)).alias("t"))
-    rest = F.greatest(F.size("t") - 1, F.lit(0))
-    pair = F.zip_with(F.slice("t", 1, rest), F.slice("t", 2, rest), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
-    pairs = cut_lineage(tokens.select(F.explode(pair).alias("p")).groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("n")))
+    pairs = _pair_counts(lines)
     total = pairs.agg(F.sum("n")).first()[0] or 0
     firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("a"))
     seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("b"))
     known = pairs.join(broadcast_if_bounded(firsts), "first_word").join(broadcast_if_bounded(seconds), "second_word")
 
     n, a, b, every = F.col("n"), F.col("a").cast("double"), F.col("b").cast("double"), F.lit(float(total))
-    groups = [(n, a, b), (a - n, a, every - b), (b - n, every - a, b), (every - a - b + n, every - a, every - b)]
-    parts = [F.when(o > 0, o * F.ln(o * every / (x * y))).otherwise(0.0) for o, x, y in groups]
-    scored = known.where(n * every > a * b).withColumn("score", F.round(2 * (parts[0] + parts[1] + parts[2] + parts[3]), 3))
+    scored = known.where(n * every > a * b).withColumn("score", _likelihood_ratio(n, a, b, every))
     order = [F.col("score").desc(), "first_word", "second_word"]
     best = scored.orderBy(*order).limit(top)
     # The window sees the best pairs only.
@@ -126,6 +139,34 @@ def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases(_corpus(spark, data_dir, "line"))
 
 
+def file_phrases(lines: DataFrame, top: int = FILE_PHRASES) -> DataFrame:
+    """The word pairs that mark each file: ``file_name, rank, first_word, second_word, n, n_elsewhere, score``.
+
+    They are more frequent in the file than in all others; the score is the
+    log-likelihood ratio of the pair's count there against an even spread over
+    the files. Lines without a file name form a file of their own. A corpus of
+    one file has no such pairs.
+    """
+    pairs = _pair_counts(lines, "file_name")
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    files = pairs.groupBy(F.col("file_name").alias("file")).agg(F.sum("n").alias("a"))
+    overall = pairs.groupBy("first_word", "second_word").agg(F.sum("n").alias("b"))
+    known = pairs.join(overall, ["first_word", "second_word"])
+    known = known.join(broadcast_if_bounded(files), F.col("file_name").eqNullSafe(F.col("file")))
+
+    n, a, b, every = F.col("n"), F.col("a").cast("double"), F.col("b").cast("double"), F.lit(float(total))
+    scored = known.where(n * every > a * b).withColumn("score", _likelihood_ratio(n, a, b, every))
+    # Tasks keep only their own best pairs of a file before these meet.
+    order = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "first_word", "second_word")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.select("file_name", "rank", "first_word", "second_word", "n", (F.col("b") - n).alias("n_elsewhere"), "score")
+
+
+def common_phrases_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty word pairs that set each file apart from the others, such as boilerplate of a single source."""
+    return file_phrases(_corpus(spark, data_dir, "file_name", "line"))
+
+
 def stop_word_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side-list entries that take effect, with how many list rows hold each."""
     kept = read_word_list(read_table(spark, data_dir, WORD_LIST_TABLE))

@@ -78,3 +78,31 @@ def test_common_phrases_match_plain_python(spark, odd):
         pair = r.first_word, r.second_word
         assert r.n == pairs[pair] and abs(r.score - scores[pair]) < 2e-3
         assert after is None or (-r.score, *pair) < (-after.score, after.first_word, after.second_word)
+
+
+def test_phrases_of_each_file_match_plain_python(spark):
+    # Lines made up for the test: a notice repeated in one file, a saying shared by all, one line without a file.
+    lines = [("a", "All rights reserved"), ("a", "all  RIGHTS reserved by us"), ("a", "time will tell"), ("b", "time will tell"),
+             ("b", "one\ttwo one two"), ("b", ""), ("c", "word"), (None, "time will tell"), (None, "no file here"), ("a", None)]
+    pairs = Counter()
+    for name, line in lines:
+        tokens = re.findall(r"[^ \t\n\r\f]+", (line or "").lower())
+        pairs.update((name, *p) for p in zip(tokens, tokens[1:], strict=False))
+    every, files, overall = sum(pairs.values()), Counter(), Counter()
+    for (name, *p), n in pairs.items():
+        files[name] += n
+        overall[tuple(p)] += n
+    expected = {}
+    for (name, *p), n in pairs.items():
+        a, b = files[name], overall[tuple(p)]
+        table = [(n, a * b), (a - n, a * (every - b)), (b - n, (every - a) * b), (every - a - b + n, (every - a) * (every - b))]
+        if n * every > a * b:
+            score = 2 * sum(o * math.log(o * every / e) for o, e in table if o)
+            expected.setdefault(name, []).append((-round(score, 3), *p, n, b - n))
+    df = spark.createDataFrame(lines, "file_name string, line string").repartition(3)
+    got = {}
+    for r in text.file_phrases(df, top=3).orderBy("file_name", "rank").collect():
+        got.setdefault(r.file_name, []).append((-r.score, r.first_word, r.second_word, r.n, r.n_elsewhere))
+        assert r.rank == len(got[r.file_name])
+    assert got == {name: sorted(found)[:3] for name, found in expected.items()}
+    assert text.file_phrases(df.where("file_name = 'a'")).collect() == []
