@@ -185,7 +185,7 @@ def write_token_files(docs: DataFrame, folder: Folder, vocabulary: str, file_tok
             folder.write(name, build(np.frombuffer(b"".join(ids), "<u4"), names, [len(x) // 4 for x in ids]))
             return pa.RecordBatch.from_pydict({"file": [name], "part": [part], "number": [number], "tokens": [size // 4]})
 
-        for batch in wordhash.in_slices(batches, "text"):
+        for batch in wordhash.in_slices(batches, "text", 8_000_000):
             texts = encoder.encode(batch.column("text").cast(pa.large_binary()).to_pylist())
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 ids.append(text + end)

@@ -2,6 +2,7 @@
 
 import io
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -46,6 +47,25 @@ def test_ids_do_not_depend_on_earlier_texts():
                 assert np.frombuffer(ids, "<u4").tolist() == plain.encode(word, add_special_tokens=False).ids, word
 
 
+def test_new_words_reach_the_tokenizer_together():
+    quick = tokens.WordEncoder(tokens.vocabulary_path())
+    rng = np.random.default_rng(3)
+    # Made-up words of plain and accented letters.
+    texts = [" ".join("".join(rng.choice([*"aeinorst\u00e9"], 7)) for _ in range(500)).encode() for _ in range(4)]
+    calls = []
+
+    def note(_frame, event, called):
+        if event == "c_call" and type(getattr(called, "__self__", None)).__module__.startswith("tokenizers"):
+            calls.append(called.__name__)
+
+    sys.setprofile(note)
+    try:
+        quick.encode(texts)
+    finally:
+        sys.setprofile(None)
+    assert 0 < len(calls) < 10
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 2), (1000, 1), (70_000, 49_000), (140_000, 90_000)])
 def test_access_count_and_locate(n, top):
     rng = np.random.default_rng(n)
