@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from grist.operators.companions import top_companions
-from grist.operators.similar import similar_pairs
+from grist.operators.similar import shared_keys, similar_pairs
 from grist.plans import customers, shop
 
 
@@ -66,6 +66,30 @@ def test_similar_texts_match_all_pairs(spark, distance):
     assert {tuple(r) for r in got} == _near(texts, distance) and len(got) == len(set(got))
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_similar_long_texts_match_all_pairs(spark, distance):
+    """Texts just short enough to be looked up by what remains of them, beside longer ones."""
+    rng = random.Random(distance)
+    texts = ["", "a"]
+    for _ in range(30):
+        text = [rng.choice("abc é") for _ in range(64 // distance + rng.randrange(-3, 4))]
+        for _ in range(5):
+            texts.append("".join(text))
+            place = rng.randrange(len(text))
+            text[place : place + rng.randrange(2)] = rng.choice(["", "x", "日"])
+    got = similar_pairs(spark.createDataFrame([(t,) for t in texts], "name string"), "name", distance).collect()
+    assert {tuple(r) for r in got} == _near(texts, distance) and len(got) == len(set(got))
+
+
+def test_texts_of_the_same_syllables_are_hardly_compared(spark):
+    rng = random.Random(5)
+    syllables = ["an", "bel", "cor", "dun", "fen", "gil", "hul", "jor", "kel", "lum", "mar", "nor"]
+    texts = {" ".join("".join(rng.choices(syllables, k=3)) for _ in range(2)) for _ in range(3000)}
+    values = spark.createDataFrame([(t,) for t in texts], "text string")
+    sizes = Counter(r.key for r in shared_keys(values, 2).collect())
+    assert sum(n * (n - 1) // 2 for n in sizes.values()) < len(texts)
+
+
 def test_similar_customer_names(spark, odd):
     latest = shop.latest_customer_per_id(spark, odd).select("name").collect()
     names = Counter(r.name.lower() for r in latest if r.name)
