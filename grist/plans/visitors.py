visit_funnel: shuffle the lines of visits once

Symptom: The funnel shuffled nearly three times as much data as it read.
Evidence: On 0.08 GB of log it wrote 232 MB of shuffle data: the lines by visitor and hour, then the same lines again in groups, the groups by visitor, and both once more to join them.
Fix: Both uses of the lines now share one shuffle. Only the groups that carry on a visit from an hour before are joined back to the lines, by visitor and hour, as the lines already lie; all others start a visit of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 661 s, shuffle 2.45 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 168 -> 268 MB; at 6 GB of input CPU 2294 -> 2056 s, shuffle 15.08 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.55 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 201 -> 336 MB; with hot keys, at 1 GB of input CPU 714 -> 684 s, shuffle 2.45 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 168 -> 268 MB.

@@ -61,12 +61,12 @@ def people(sightings: DataFrame) -> DataFrame:
 def _in_pieces(visits: DataFrame, gap: F.Column) -> DataFrame:
     """Lines with ``hour`` and ``piece``: each guid's lines of one hour, cut at the gaps between them.
 
-    This spreads a guid with a large share of the log over many tasks.
+    A piece is named by the time of its first line. This spreads a guid with a large share of the log over many tasks.
     """
     in_hour = Window.partitionBy("guid", "hour").orderBy("at", "line_id")
-    fresh = F.coalesce(F.col("at") > F.lag("at").over(in_hour) + gap, F.lit(True)).cast("int")
+    fresh = F.coalesce(F.col("at") > F.lag("at").over(in_hour) + gap, F.lit(True))
     lines = visits.withColumn("hour", F.date_trunc("hour", "at")).withColumn("fresh", fresh)
-    return lines.withColumn("piece", F.sum("fresh").over(in_hour)).drop("fresh")
+    return lines.withColumn("piece", F.max(F.when(F.col("fresh"), F.col("at"))).over(in_hour)).drop("fresh")
 
 
 def _as_pieces(lines: DataFrame) -> DataFrame:
@@ -111,6 +111,27 @@ def sessions(visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
     )
 
 
+def kinds_in_visits(visits: DataFrame, kinds: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """``guid, session_start, place, step``: each line whose url fits a kind, once for every kind that it fits.
+
+    A visit that goes on from an hour before can only do so with the first
+    piece of the hour. Only these pieces are joined to the lines, by guid and
+    hour, as the lines lie already; any other piece starts its own visit.
+    """
+    gap = F.expr(f"interval {gap_minutes} minutes")
+    fitting = F.array_compact(F.array(*[F.when(F.col("url").contains(kind), F.lit(i)) for i, kind in enumerate(kinds, 1)]))
+    # Parsed lines are kept, as filters that Spark moves down to them would parse each line again.
+    lines = _in_pieces(cut_lineage(visits.select("guid", "at", "line_id", fitting.alias("url"))), gap)
+    # The join needs this on one side. Said here, it leaves both uses of the lines alike, so that they are shuffled only once.
+    lines = lines.where("guid is not null and hour is not null")
+    pieces = _as_pieces(lines).withColumns({end: F.struct(f"{end}.at", f"{end}.line_id") for end in ("first", "last")})
+    going_on = _with_start(pieces, gap).where(F.col("session_start") < F.col("piece"))
+    going_on = going_on.select("guid", "hour", F.col("piece").alias("first_piece"), F.col("session_start").alias("before"))
+    steps = lines.where(F.size("url") > 0).join(going_on, ["guid", "hour"], "left")
+    start = F.when(F.col("piece") == F.col("first_piece"), F.col("before")).otherwise(F.col("piece"))
+    return steps.select("guid", start.alias("session_start"), F.struct("at", "line_id").alias("place"), F.explode("url").alias("step"))
+
+
 def funnel(visits: DataFrame, kinds: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Visits that reach each step of a sequence of page kinds: ``day, step, visits``.
 
@@ -121,12 +142,7 @@ def funnel(visits: DataFrame, kinds: Sequence[str], gap_minutes: int = SESSION_G
     Each step looks for the first fitting line after the one that reached the
     step before, with a join and a minimum, so no visit is held as a whole.
     """
-    gap = F.expr(f"interval {gap_minutes} minutes")
-    fitting = F.array_compact(F.array(*[F.when(F.col("url").contains(kind), F.lit(i)) for i, kind in enumerate(kinds, 1)]))
-    lines = cut_lineage(_in_pieces(visits.select("guid", "at", "line_id", fitting.alias("url")), gap))
-    placed = _with_start(_as_pieces(lines), gap).select("guid", "hour", "piece", "session_start")
-    steps = lines.where(F.size("url") > 0).join(placed, ["guid", "hour", "piece"])
-    steps = cut_lineage(steps.select("guid", "session_start", F.struct("at", "line_id").alias("place"), F.explode("url").alias("step")))
+    steps = cut_lineage(kinds_in_visits(visits, kinds, gap_minutes))
     visit = ["guid", "session_start"]
     reached, every = None, None
     for step in range(1, len(kinds) + 1):

@@ -51,6 +51,25 @@ def test_funnel_of_equal_kinds_over_midnight(spark):
         assert got == [(start.date(), i + 1, n) for i, n in enumerate(steps)]
 
 
+def test_funnel_of_long_visits_and_lines_without_visitor(spark):
+    start = datetime(2026, 3, 1, 9, 50)
+    rows = [(i, "g", start + timedelta(minutes=25 * i), url) for i, url in enumerate(["/a", "x", None, "x", "x", "/b"])]
+    rows += [(7, "h", start, "/a"), (8, "h", start + timedelta(minutes=31), "/b"), (8, "h", start + timedelta(minutes=31), "/a")]
+    rows += [(9, None, start, "/a"), (10, None, start, "/b"), (11, "g", None, "/a"), (12, "k", None, "/a")]
+    visits = spark.createDataFrame(rows, "line_id long, guid string, at timestamp_ntz, url string")
+    assert sorted(map(tuple, visitors.funnel(visits, ("/a", "/b")).collect())) == [(start.date(), 1, 3), (start.date(), 2, 1)]
+
+
+def test_funnel_shuffles_the_lines_once(spark):
+    rows = [(i, f"g{i // 60}", datetime(2026, 3, 1) + timedelta(minutes=20 * (i % 60)), "/a") for i in range(500)]
+    visits = spark.createDataFrame(rows, "line_id long, guid string, at timestamp_ntz, url string")
+    found = visitors.kinds_in_visits(visits, ["/a"])
+    assert len(found.collect()) == 500
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The lines are used twice: for the bounds of visits, and to find the fitting ones.
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_audiences(spark, odd, lines):
     seen = defaultdict(lambda: (set(), set()))
     for r in lines:
