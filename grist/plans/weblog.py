@@ -127,11 +127,15 @@ def log_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_lines(validated: DataFrame) -> DataFrame:
-    """Valid validated lines as typed rows of the page-view table."""
+def typed_lines(validated: DataFrame, *also: Column | str, rejected: bool = False) -> DataFrame:
+    """Valid validated lines as typed rows of the page-view table, with the columns ``also``.
+
+    ``rejected`` keeps the other lines too, for a job that stores both and
+    should split each line once. Their typed columns mean nothing.
+    """
     f = F.col("_f")
     event_time = parse_event_time(field(f, EVENT_TIME_AT))
-    return keep_rows(validated, _valid()).select(
+    return (validated if rejected else keep_rows(validated, _valid())).select(
         "line_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         field(f, URL_AT).alias("url"),
@@ -141,6 +145,7 @@ def typed_lines(validated: DataFrame) -> DataFrame:
         parse_int32(field(f, CITY_AT)).alias("city_id"),
         event_time.alias("event_time"),
         F.to_date(event_time).alias("event_date"),
+        *also,
     )
 
 

@@ -59,9 +59,11 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
     if until is not None:
         new = new.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
     # One snapshot of the slice feeds the mark and both outputs, so lines that
-    # arrive while the run is writing cannot slip between them.
-    new = cut_lineage(new)
-    validated = validate_lines(new)
+    # arrive while the run is writing cannot slip between them. It is taken of
+    # parsed lines, so each is split once; only rejected ones keep their text.
+    rejected = F.col("reason").isNotNull()
+    texts = [F.when(rejected, F.col(name)).alias(name) for name in ("file_name", "line")]
+    new = cut_lineage(typed_lines(validate_lines(new), "reason", *texts, rejected=True))
     high = new.agg(F.max(F.struct("received_at", "line_id")).alias("m"), F.count(F.lit(1)).alias("n")).first()
     if high["n"] == 0:
         return 0
@@ -69,8 +71,9 @@ def ingest_run(spark: SparkSession, log: DataFrame, table: str, until=None) -> i
     data = os.path.join(table, "data", f"load={tag}")
     quarantine = os.path.join(table, "quarantine", tag)
     # Rebalancing gives a small day one file and splits a large one over several tasks.
-    typed_lines(validated).hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(data)
-    keep_rows(validated, F.col("reason").isNotNull()).select(
+    typed = keep_rows(new, ~rejected).drop("reason", "file_name", "line")
+    typed.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(data)
+    keep_rows(new, rejected).select(
         "line_id", "file_name", "received_at", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
     record = spark.createDataFrame(

@@ -1,6 +1,7 @@
 """Streaming jobs over inputs cut into increments, stopped and restarted."""
 
 import collections
+import datetime
 import os
 
 import pyarrow as pa
@@ -132,6 +133,24 @@ def test_incremental_ingest_runs(spark, sf001, scratch):
     )
 
 
+def test_ingest_parses_each_line_once(spark, scratch, monkeypatch):
+    # Log lines made up for the test, among them one without a line and a repeated one.
+    good = "\t".join("7" if i in (23, 24) else "2026-03-02 10:15:00" if i == 17 else f"f{i}" for i in range(30))
+    at = datetime.datetime(2026, 3, 2, 11)
+    rows = [(1, "a", at, good), (1, "a", at, good), (2, "a", at, "too\tshort"), (3, "b", at, ""), (4, "b", at, None), (5, "b", None, good)]
+    log = spark.createDataFrame(rows, "line_id long, file_name string, received_at timestamp_ntz, line string")
+    kept, cut_lineage = [], ingest.cut_lineage
+    monkeypatch.setattr(ingest, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    table = os.path.join(scratch, "table")
+    assert ingest.ingest_run(spark, log, table) == len(rows)
+    # Both outputs come from parsed lines; the text of a line is only kept where it is rejected.
+    assert {(r.line_id, r.url, r.line) for r in kept[0].where("reason is null and line_id < 4").collect()} == {(1, "f1", None)}
+    validated = weblog.validate_lines(log)
+    loaded, rejected = weblog.typed_lines(validated), validated.where("reason is not null").select("line_id", "file_name", "received_at", "line", "reason")
+    for got, expected in ((ingest.read_loaded(spark, table), loaded), (ingest.read_quarantine(spark, table), rejected)):
+        assert collections.Counter(map(tuple, got.select(*expected.columns).collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
 def test_hourly_lateness_rule(spark):
     # Log lines made up for the test: only fields 1 (url), 17 (event time) and 23 (province) matter.
     def line(event_time, province="7"):
